@@ -20,16 +20,34 @@ def two_decimals(number: Column) -> Column:
     """A double with two decimals and no grouping, rounding its binary value half to even.
 
     ``format_string`` would round the shortest decimal form half up, turning 0.125 into 0.13.
+    ``format_number`` rounds correctly but knows only 17 digits, so it is given the fraction alone.
     """
-    return (
-        F.when(number.isNull() | F.isnan(number), "nan")
-        .when(number == math.inf, "inf")
-        .when(number == -math.inf, "-inf")
-        .otherwise(F.call_function("format_number", number, F.lit("0.00")))
-    )
+    size = F.abs(number)
+    cents = F.call_function("format_number", size % 1, F.lit("0.00"))
+    whole = F.when(size < 2.0**62, (F.floor(size) + cents.substr(1, 1).cast("int")).cast("string"))
+    digits = F.concat(whole.otherwise(_digits_beyond_bigint(size)), cents.substr(2, 3))
+    sign = F.when(number.cast("string").startswith("-"), "-").otherwise("")
+    signed = F.concat(sign, F.when(size == math.inf, "inf").otherwise(digits))
+    return F.when(number.isNull() | F.isnan(number), "nan").otherwise(signed)
 
 
 def product_name() -> Column:
     """The display name of a catalogue row, such as ``Drimzo | CITRUS SODA RESERVE | CAN 0.35L``."""
     words = [F.coalesce(name, F.lit("None")) for name in ("brand", "sub_category", "segment", "package")]
     return F.format_string("%s | %s %s | %s %sL", *words, two_decimals(F.col("size")))
+
+
+def _digits_beyond_bigint(size: Column) -> Column:
+    """Halve a huge double until it fits a bigint, then double it back in 18 groups of 18 digits."""
+    group, halvings = 10**18, F.floor(F.log2(size)) - 55
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def carry(position: Column) -> Column:
+            return F.when(F.get(groups, position + 1) >= group // 2, 1).otherwise(0)
+
+        return F.transform(groups, lambda value, position: value * 2 % group + carry(position))
+
+    start = F.array_append(F.array_repeat(F.lit(0).cast("bigint"), 17), (size / F.pow(2, halvings)).cast("bigint"))
+    groups = F.aggregate(F.sequence(F.lit(1), halvings), start, doubled)
+    text = F.array_join(F.transform(groups, lambda value: F.lpad(value.cast("string"), 18, "0")), "")
+    return F.ltrim(text, F.lit("0"))

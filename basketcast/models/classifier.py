@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model, classification
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.models.base import PurchaseModel
@@ -14,7 +15,7 @@ from basketcast.models.learners import ClassBalance, Learner
 from basketcast.models.preparation import FeaturePreparation
 from basketcast.operators.dimensions import Dimensions
 from basketcast.operators.panels import Panel, unfold
-from basketcast.runtime import materialise, task_count
+from basketcast.runtime import before_fan_out, materialise
 from basketcast.sources import files
 from basketcast.sources.schemas import PAIR
 
@@ -23,6 +24,22 @@ VECTORS_PER_TASK = 500_000
 # Tells MLlib the number of classes, which it would otherwise find with a pass over the rows.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+_MODEL_CLASSES = {
+    model_class.__name__: model_class
+    for model_class in (
+        classification.LogisticRegressionModel,
+        classification.GBTClassificationModel,
+        classification.DecisionTreeClassificationModel,
+        classification.RandomForestClassificationModel,
+        DecisionTreeRegressionModel,
+    )
+}
+
+
+def leaf_share(mean_label: Column) -> Column:
+    """A leaf's mean label to nine decimals, so that rounding noise neither breaks ties nor leaves 0 to 1."""
+    return F.least(F.abs(F.rint(mean_label * 1e9) / 1e9), F.lit(1.0))
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -39,6 +56,8 @@ class Classifier:
         """Add ``probability`` and ``prediction`` to rows that have ``features``."""
         if isinstance(self.model, float):
             scored = rows.withColumn("probability", F.lit(self.model))
+        elif isinstance(self.model, DecisionTreeRegressionModel):
+            scored = self.model.transform(rows).withColumn("probability", leaf_share(F.col("prediction")))
         else:
             scored = self.model.transform(rows).withColumn("probability", vector_to_array(F.col("probability"))[1])
         return scored.select(*rows.columns, "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
@@ -58,7 +77,7 @@ class Classifier:
         preparation = FeaturePreparation.load(spark, path)
         if "class" not in record:
             return cls(preparation, record["probability"])
-        return cls(preparation, getattr(classification, record["class"]).load(f"{path}/classifier"))
+        return cls(preparation, _MODEL_CLASSES[record["class"]].load(f"{path}/classifier"))
 
 
 @dataclass(frozen=True)
@@ -108,8 +127,7 @@ def pooled_model_rows(panel: Panel, dimensions: Dimensions) -> DataFrame:
 
 
 def _in_fixed_order(pairs: DataFrame, n_vectors: int, *then_by: str) -> DataFrame:
-    n_tasks = task_count(pairs.sparkSession, n_vectors, VECTORS_PER_TASK)
-    return pairs.repartition(n_tasks, *PAIR).sortWithinPartitions(*PAIR, *then_by)
+    return before_fan_out(pairs, PAIR, n_vectors, VECTORS_PER_TASK).sortWithinPartitions(*PAIR, *then_by)
 
 
 @dataclass(frozen=True)

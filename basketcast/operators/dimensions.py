@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.text import product_name
 from basketcast.operators.joins import KeySet, lookup
+from basketcast.runtime import before_fan_out
 
 
 @dataclass(frozen=True)
@@ -26,8 +27,9 @@ class Dimensions:
 
     def all_pairs(self) -> DataFrame:
         """Every listed customer with every catalogue product, and the attributes of both."""
-        pairs = KeySet(self.products.select("product_id")).spread(self.customers)
-        return pairs.join(self.products, "product_id")
+        catalogue = KeySet(self.products.select("product_id"))
+        customers = before_fan_out(self.customers, ["customer_id"], self.customers.count() * catalogue.size)
+        return catalogue.spread(customers).join(self.products, "product_id")
 
     def describe(self, rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
         """In rows aggregated by one id, replace the id by each ``attribute`` of it and that ``value`` as text.

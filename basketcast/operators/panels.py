@@ -21,7 +21,7 @@ from basketcast.operators.dimensions import Dimensions
 from basketcast.operators.joins import KeySet
 from basketcast.operators.sales import sales
 from basketcast.operators.splits import DEFAULT_CUTS, TimeSplit
-from basketcast.runtime import constant, materialise, small_frame, task_count
+from basketcast.runtime import before_fan_out, constant, materialise, small_frame
 from basketcast.sources.schemas import PAIR
 
 
@@ -123,11 +123,10 @@ class Panel:
         return unfold(self.grid(dimensions))
 
     def _by_product(self, customers: DataFrame, dimensions: Dimensions | None) -> DataFrame:
-        customers = customers.repartition(task_count(customers.sparkSession, self.n_rows), "customer_id")
-        if dimensions is None:
-            return self.products.spread(customers)
-        described = customers.join(dimensions.customers, "customer_id", "left")
-        return self.products.spread(described).join(dimensions.products, "product_id", "left")
+        if dimensions:
+            customers = customers.join(dimensions.customers, "customer_id", "left")
+        pairs = self.products.spread(before_fan_out(customers, ["customer_id"], self.n_rows))
+        return pairs.join(dimensions.products, "product_id", "left") if dimensions else pairs
 
 
 def each_block(weeks: Iterable[int]) -> Column:

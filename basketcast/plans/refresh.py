@@ -112,8 +112,8 @@ def refresh_replay(
         models, folder = store.new_folder(), f"{output_folder(spark, out_dir)}/{PREDICTIONS}"
         n_pairs = _fit_and_score(data, pending, store.path_of(models), folder)
         for decision in pending:
-            number = decision.batch_no
-            if decision.retrains:
+            number, standing = decision.batch_no, store.current()
+            if decision.retrains and not (standing and standing.batch_no == number):
                 model = pair_rate.version_path(models, number)
                 store.promote(Release(pair_rate.PairRateModel.kind, model, baselines[number], number))
             finished.add(str(number), asdict(decision) | {"n_pairs": n_pairs.get(number, 0)})

@@ -65,10 +65,18 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
-    """How many tasks should produce ``n_rows`` rows. Spark cannot tell when a small input fans out."""
+    """How many tasks should share ``n_rows`` rows."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
 
 
+def before_fan_out(rows: DataFrame, keys: Sequence[str], n_out: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Partition rows by the ``n_out`` rows that they will become; Spark would go by their present size.
+
+    The keys are hashed first, or Spark could take an earlier shuffle on them for this one and coalesce it.
+    """
+    return rows.repartition(task_count(rows.sparkSession, n_out, rows_per_task), F.xxhash64(*keys))
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A list or dictionary as a single literal; ``lit`` would make one JVM call per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

@@ -37,3 +37,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not left.equals(right):
             row = next(n for n, (one, other) in enumerate(zip(left, right)) if one != other)
             raise AssertionError(f"{field.name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Rows as plain tuples, sorted with nulls first."""
+    collected = (rows.select(*columns) if columns else rows).collect()
+    return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])

@@ -97,16 +97,18 @@ def worked_example() -> Tables:
 
 
 def habit_tables(seed: int = 1) -> Tables:
-    """A rule to learn: kiosks mostly buy cans and diners mostly bottles. Customer 25 is a kiosk without history."""
+    """A rule to learn: little is bought but cans, and those by kiosks. Kiosk 13 has no history."""
     chance = random.Random(seed)
     customers = [(n, n % 3, "KIOSK" if n % 2 else "DINER", chance.random(), chance.random(), 2, 1) for n in range(1, 26)]
     products = [(n, f"Brand {n % 3}", "FIZZY", None, "DAILY", "CAN" if n % 2 else "GLASS", 0.5) for n in range(101, 109)]
     customers[4] = (5, None, "KIOSK", NAN, INF, None, None)
+    buyers = [n for n in range(1, 26) if n != 13]
 
     def lines(week: int, items: float) -> list[tuple]:
         day = at("2024-01-03T10:00") + timedelta(weeks=week)
-        pairs = [(c, p) for c in range(1, 25) for p in range(101, 109)]
-        return [(c, p, week, day, items) for c, p in pairs if chance.random() < (0.8 if c % 2 == p % 2 else 0.02)]
+        pairs = [(c, p) for c in buyers for p in range(101, 109)]
+        bought = [(c, p, week, day, items) for c, p in pairs if chance.random() < (0.9 if c % 2 and p % 2 else 0.02)]
+        return bought + [(c, 101, week, day, 0.0) for c in buyers]
 
     def batch(number: int, items: float) -> list[tuple]:
         return [(f"batch_t{number}.parquet", c, p, o, millis(d), n) for c, p, o, d, n in lines(15 + number, items)]
@@ -119,9 +121,9 @@ def habit_tables(seed: int = 1) -> Tables:
         "purchases": [line for week in range(16) for line in lines(week, 2.0)] + odd_lines,
         "purchase_batches": batch(1, 2.0) + batch(2, 3.0) + odd_deliveries,
         "service_requests": [
-            (1, at("2024-05-01"), "predict_single", "25", "101", None),
-            (2, at("2024-05-01"), "predict_single", "25", "102", None),
-            (3, at("2024-05-01"), "recommend_products", "25", None, 2),
+            (1, at("2024-05-01"), "predict_single", "13", "101", None),
+            (2, at("2024-05-01"), "predict_single", "13", "102", None),
+            (3, at("2024-05-01"), "recommend_products", "13", None, 2),
             (4, at("2024-05-01"), "buyers_for_product", None, "102", None),
         ],
         "drift_baseline": [("items", 2.0)],
