@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 ID_DIGITS = "[0-9]{1,18}"
 
 
-def parse_id(text: Column | str) -> Column:
+def parse_id(name: str) -> Column:
     """The key that an id text names, ignoring surrounding spaces and leading zeros; null for any other text."""
-    return F.regexp_extract(text, rf"\A *({ID_DIGITS}) *\z", 1).try_cast("bigint")
+    text = F.col(name)
+    return F.when(text.rlike(rf"\A *+{ID_DIGITS} *+\z"), text.try_cast("bigint"))
 
 
 def two_decimals(number: Column) -> Column:

@@ -18,9 +18,9 @@ def is_positive(value: Column) -> Column:
     return (value > 0) & (value < math.inf)
 
 
-def finite_or_null(name: str) -> Column:
+def finite_or_null(column: Column | str) -> Column:
     """The column as a double, with NaN and the infinities turned to null."""
-    value = F.col(name).cast("double")
+    value = (F.col(column) if isinstance(column, str) else column).cast("double")
     return F.when(is_finite(value), value)
 
 

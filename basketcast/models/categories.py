@@ -45,7 +45,8 @@ class Vocabulary:
         encoded = {}
         for name, value in filled.items():
             known = [slot for slot in self.slots if slot["feature"] == name]
-            encoded[f"slot_{name}"] = F.map_from_entries(constant(known, "array<struct<value string, slot int>>"))[value]
+            slot_of = F.map_from_entries(constant(known, "array<struct<value string, slot int>>"))
+            encoded[f"slot_{name}"] = slot_of[value]
         return rows.withColumns(encoded)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -91,10 +92,15 @@ class CategoryCounts:
         n_values = sum(row.n_values for row in self._totals)
         needed = {row.feature: math.ceil(row.n_rows * Fraction(str(min_frequency))) for row in self._totals}
         filled = self._counts.withColumn("value", F.coalesce("value", constant(fills, "map<string, string>")[feature]))
-        flagged = _sum_weights(filled).withColumn("rare", F.col("weight") < constant(needed, "map<string, bigint>")[feature])
+        is_rare = F.col("weight") < constant(needed, "map<string, bigint>")[feature]
         # Rare values sort last and add nothing, so they all get the slot after the frequent ones.
         slots = with_total_before(
-            flagged, "slot", (~F.col("rare")).cast("int"), group_by=["feature"], order_by=["rare", "value"], n_rows=n_values
+            _sum_weights(filled).withColumn("rare", is_rare),
+            "slot",
+            (~F.col("rare")).cast("int"),
+            group_by=["feature"],
+            order_by=["rare", "value"],
+            n_rows=n_values,
         ).select("feature", "value", F.col("slot").cast("int"))
 
         widths = dict.fromkeys(self.features, 0)

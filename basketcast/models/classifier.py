@@ -1,133 +1,69 @@
-"""Training sets, and fitted classifiers that carry their feature preparation with them."""
+"""Fitted classifiers that carry their feature preparation with them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.ml import Model, classification
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.models.base import PurchaseModel
-from basketcast.models.learners import ClassBalance, Learner
+from basketcast.models.full_tree import FullTreeModel
 from basketcast.models.preparation import FeaturePreparation
+from basketcast.models.training import TrainingSet
 from basketcast.operators.dimensions import Dimensions
-from basketcast.operators.panels import Panel, unfold
-from basketcast.runtime import before_fan_out, materialise
 from basketcast.sources import files
-from basketcast.sources.schemas import PAIR
 
-VECTORS_PER_TASK = 500_000
 
-# Tells MLlib the number of classes, which it would otherwise find with a pass over the rows.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-_MODEL_CLASSES = {
-    model_class.__name__: model_class
-    for model_class in (
-        classification.LogisticRegressionModel,
-        classification.GBTClassificationModel,
-        classification.DecisionTreeClassificationModel,
-        classification.RandomForestClassificationModel,
-        DecisionTreeRegressionModel,
-    )
-}
-
-
-def leaf_share(mean_label: Column) -> Column:
-    """A leaf's mean label to nine decimals, so that rounding noise neither breaks ties nor leaves 0 to 1."""
-    return F.least(F.abs(F.rint(mean_label * 1e9) / 1e9), F.lit(1.0))
+class Learner(Protocol):
+    def fit(self, training: TrainingSet) -> Model | FullTreeModel: ...
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """``model`` is a fitted MLlib model, or a fixed probability if training saw fewer than two classes."""
+    """An MLlib model or a fully grown tree, with the preparation of its features."""
 
     preparation: FeaturePreparation
-    model: Model | float
+    model: Model | FullTreeModel
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``prediction`` to rows that have their attributes."""
-        return self.score_vectors(self.preparation.transform(rows)).select(*rows.columns, "probability", "prediction")
-
-    def score_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``prediction`` to rows that have ``features``."""
-        if isinstance(self.model, float):
-            scored = rows.withColumn("probability", F.lit(self.model))
-        elif isinstance(self.model, DecisionTreeRegressionModel):
-            scored = self.model.transform(rows).withColumn("probability", leaf_share(F.col("prediction")))
-        else:
-            scored = self.model.transform(rows).withColumn("probability", vector_to_array(F.col("probability"))[1])
-        return scored.select(*rows.columns, "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.preparation.save(spark, path)
-        if isinstance(self.model, float):
-            record = {"probability": self.model}
-        else:
-            self.model.save(f"{path}/classifier")
-            record = {"class": type(self.model).__name__}
-        files.write_record(spark, f"{path}/classifier.json", record)
+    @classmethod
+    def fit(cls, learner: Learner, training: TrainingSet) -> Classifier:
+        """With fewer than two classes there is nothing to learn, and every row gets the same probability."""
+        if training.balance.n_classes < 2:
+            probability = float(training.balance.n_positive > 0)
+            return cls(training.preparation, FullTreeModel.single_leaf(training.rows.sparkSession, probability))
+        return cls(training.preparation, learner.fit(training))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
-        record = files.read_record(spark, f"{path}/classifier.json")
         preparation = FeaturePreparation.load(spark, path)
-        if "class" not in record:
-            return cls(preparation, record["probability"])
-        return cls(preparation, _MODEL_CLASSES[record["class"]].load(f"{path}/classifier"))
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Prepared training rows: ``features``, ``target``, and ``n``, the number of panel rows that each stands for.
-
-    They are stored, because MLlib reads its input several times and ships its lineage with every task.
-    """
+        if files.exists(spark, f"{path}/nodes"):
+            return cls(preparation, FullTreeModel.load(spark, f"{path}/nodes"))
+        return cls(preparation, PipelineModel.load(f"{path}/mllib").stages[0])
 
-    preparation: FeaturePreparation
-    vectors: DataFrame
-    balance: ClassBalance
-
-    @classmethod
-    def of_rows(cls, preparation: FeaturePreparation, rows: DataFrame, balance: ClassBalance) -> TrainingSet:
-        counted = rows if "n" in rows.columns else rows.withColumn("n", F.lit(1))
-        return cls(preparation, materialise(preparation.transform(counted).select("features", "target", "n")), balance)
-
-    def fit(self, learner: Learner) -> Classifier:
-        if self.balance.n_classes < 2:
-            return Classifier(self.preparation, float(self.balance.n_positive > 0))
-        weighted = self.vectors.select(
-            "features",
-            F.col("target").cast("double").alias("label", metadata=_TWO_CLASSES),
-            (F.col("n") * self.balance.weight(learner.weighting)).alias("weight"),
-        )
-        return Classifier(self.preparation, learner.estimator(self.balance).setWeightCol("weight").fit(weighted))
-
-
-def model_rows(panel: Panel, dimensions: Dimensions) -> DataFrame:
-    """A panel's rows with attributes, in even tasks and a fixed order, so that a seeded fit is repeatable."""
-    return unfold(_in_fixed_order(panel.grid(dimensions), panel.n_rows, "block"))
-
-
-def pooled_model_rows(panel: Panel, dimensions: Dimensions) -> DataFrame:
-    """A panel's rows with the weeks pooled: at most two rows per pair, each with its count ``n``.
-
-    Without calendar features this is the same training set, smaller by the number of weeks.
-    """
-    n_positive = F.sum(F.bit_count(F.col("bought").bitwiseAND(F.col("weeks"))))
-    n_by_target = F.array(F.sum(F.bit_count("weeks")) - n_positive, n_positive)
-    pairs = panel.grid(dimensions)
-    described = [name for name in pairs.columns if name not in ("block", "weeks", "bought")]
-    n_pairs = max(panel.week_sizes.values(), default=0) * panel.products.size
-    pairs = _in_fixed_order(pairs.groupBy(*described).agg(n_by_target.alias("n")), 2 * n_pairs)
-    return pairs.select(*described, F.posexplode("n").alias("target", "n")).where(F.col("n") > 0)
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.preparation.save(spark, path)
+        if isinstance(self.model, FullTreeModel):
+            self.model.save(f"{path}/nodes")
+        else:
+            PipelineModel([self.model]).save(f"{path}/mllib")
 
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` of rows that have their attributes, with ``probability`` and ``prediction``."""
+        return self.score_encoded(self.preparation.encode(rows), keep)
 
-def _in_fixed_order(pairs: DataFrame, n_vectors: int, *then_by: str) -> DataFrame:
-    return before_fan_out(pairs, PAIR, n_vectors, VECTORS_PER_TASK).sortWithinPartitions(*PAIR, *then_by)
+    def score_encoded(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """As ``score``, for rows that the preparation has encoded already."""
+        if isinstance(self.model, FullTreeModel):
+            scored = self.model.transform(encoded.select(*keep, self.preparation.inputs()))
+        else:
+            scored = self.model.transform(self.preparation.assemble(encoded).select(*keep, "features"))
+            scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+        return scored.select(*keep, "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
 
 @dataclass(frozen=True)
@@ -150,7 +86,7 @@ class LearnedModel(PurchaseModel):
         return ["week_start"] if self.classifier.preparation.uses_calendar else []
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return self.classifier.score(self.dimensions.enrich(rows)).select(*rows.columns, "probability", "prediction")
+        return self.classifier.score(self.dimensions.enrich(rows), rows.columns)
 
     def save(self, path: str) -> None:
         spark = self.dimensions.customers.sparkSession

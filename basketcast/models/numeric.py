@@ -32,8 +32,8 @@ class Scaling:
     centre: float = 0.0
     spread: float = 1.0
 
-    def apply(self, name: str) -> Column:
-        return (F.coalesce(finite_or_null(name), F.lit(self.fill)) - self.centre) / self.spread
+    def apply(self, value: Column | str) -> Column:
+        return (F.coalesce(finite_or_null(value), F.lit(self.fill)) - self.centre) / self.spread
 
 
 @dataclass(frozen=True)

@@ -128,7 +128,8 @@ def fit_versions(calendar: GrowingCalendar, versions: Sequence[int]) -> DataFram
     each_version = F.posexplode(constant(list(versions), "array<int>")).alias("position", "version")
     known = calendar.bitmaps.repartition(*PAIR).select("*", each_version).where(F.col("arrival") <= F.col("version"))
     n_positive = F.sum(F.bit_count(weekbits.between("bought", rule["start"], rule["stop"])))
-    return _rates(known.groupBy(*PAIR, "position", "version").agg(n_positive.alias("n_positive")), rule).drop("position")
+    counts = known.groupBy(*PAIR, "position", "version").agg(n_positive.alias("n_positive"))
+    return _rates(counts, rule).drop("position")
 
 
 def save_versions(calendar: GrowingCalendar, versions: Sequence[int], path: str) -> DataFrame:

@@ -9,9 +9,10 @@ from itertools import accumulate
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketcast.functions.dates import calendar_parts
 from basketcast.functions.values import bigint, finite_or_null
@@ -29,9 +30,6 @@ CALENDAR_FEATURES = ("year", "week", "month", "dayofweek")
 # The label, the quantity that gives it away, and bookkeeping columns.
 NEVER_FEATURES = ("target", "items", "split", "weight")
 
-# Vectors up to this width are dense, which is several times faster to build; wider ones are sparse.
-DENSE_WIDTH = 200
-
 
 @dataclass(frozen=True)
 class PreparationSettings:
@@ -71,22 +69,66 @@ class FeaturePreparation(Transformer):
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``z_<feature>``, a scaled number, and ``hot_<feature>``, the vector position of a category's 1."""
-        dated = rows.withColumns(calendar_parts(self.date_column)) if self.uses_calendar else rows
+        return self.encode_calendar(self.encode_attributes(rows))
+
+    def encode_attributes(self, rows: DataFrame) -> DataFrame:
+        """The part of ``encode`` that needs no date."""
         blocks = self.blocks
-        return self.vocabulary.encode(dated).select(
+        numbers = {name: scaling for name, scaling in self.scalings.items() if name not in CALENDAR_FEATURES}
+        return self.vocabulary.encode(rows).select(
             *rows.columns,
-            *(scaling.apply(name).alias(f"z_{name}") for name, scaling in self.scalings.items()),
+            *(scaling.apply(name).alias(f"z_{name}") for name, scaling in numbers.items()),
             *((F.col(f"slot_{name}") + blocks[name].start).alias(f"hot_{name}") for name in self.vocabulary.widths),
         )
 
+    def encode_calendar(self, rows: DataFrame) -> DataFrame:
+        """The part of ``encode`` that needs only the date."""
+        parts = {name: part for name, part in calendar_parts(self.date_column).items() if name in self.scalings}
+        return rows.select("*", *(self.scalings[name].apply(part).alias(f"z_{name}") for name, part in parts.items()))
+
+    def inputs(self) -> Column:
+        """The codes of an encoded row as the array ``inputs``, with one entry per feature."""
+        return F.array(*self.code_columns.values()).cast("array<double>").alias("inputs")
+
     def assemble(self, encoded: DataFrame) -> DataFrame:
-        """Add the vector ``features`` to the output of ``encode``."""
-        numbers = [f"z_{name}" for name in self.scalings]
-        blocks = {f"hot_{name}": block for name, block in self.blocks.items() if name not in self.scalings}
-        if self.width > DENSE_WIDTH:
-            return _with_sparse_vector(encoded, numbers, blocks)
-        flags = [F.expr(f"double(`{name}` <=> {position})") for name, block in blocks.items() for position in block]
-        return encoded.withColumn("features", array_to_vector(F.array(*numbers, *flags)))
+        """Add the vector ``features`` to encoded rows.
+
+        An unseen value takes one extra slot, which the encoder drops. Declared sizes spare it a pass.
+        """
+        numbers, blocks = [f"z_{name}" for name in self.scalings], self._one_hot_blocks
+        slots, vectors = [f"_slot_{name}" for name in blocks], [f"_vector_{name}" for name in blocks]
+        if blocks:
+            indices = [
+                F.coalesce(F.col(name) - block.start, F.lit(len(block))).alias(
+                    slot, metadata={"ml_attr": {"type": "nominal", "num_vals": len(block) + 1}}
+                )
+                for slot, (name, block) in zip(slots, blocks.items())
+            ]
+            encoded = encoded.select("*", *indices)
+            encoded = OneHotEncoder(inputCols=slots, outputCols=vectors, dropLast=True).fit(encoded).transform(encoded)
+        assembler = VectorAssembler(inputCols=numbers + vectors, outputCol="features")
+        return assembler.transform(encoded).drop(*slots, *vectors)
+
+    def write_vectors(self, encoded: DataFrame, keep: Sequence[str], path: str) -> DataFrame:
+        """Store the columns ``keep`` and the vectors of ``assemble`` as a table, and return it.
+
+        A sparse vector is stored as a plain struct, which is several times faster to build than the vector.
+        """
+        blocks = self._one_hot_blocks
+        positions = [F.coalesce(name, F.lit(block.start)) for name, block in blocks.items()]
+        ones = [F.isnotnull(name).cast("double") for name in blocks]
+        vector = F.struct(
+            F.lit(0).cast("tinyint").alias("type"),
+            F.lit(self.width).alias("size"),
+            F.array(*map(F.lit, range(len(self.scalings))), *positions).alias("indices"),
+            F.array(*(f"z_{name}" for name in self.scalings), *ones).alias("values"),
+        )
+        encoded.select(*keep, vector.alias("features")).write.mode("overwrite").parquet(path)
+        return read_vectors(encoded.sparkSession, path)
+
+    @property
+    def _one_hot_blocks(self) -> dict[str, range]:
+        return {f"hot_{name}": block for name, block in self.blocks.items() if block and name not in self.scalings}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.assemble(self.encode(dataset))
@@ -120,7 +162,9 @@ class TrainingProfile:
         self.categorical_features = [name for name in names if roles[name] == "categorical"]
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, exclude: Collection[str] = (), date_column: str = "week_start") -> TrainingProfile:
+    def of_rows(
+        cls, rows: DataFrame, exclude: Collection[str] = (), date_column: str = "week_start"
+    ) -> TrainingProfile:
         """The profile of any table of training rows."""
         calendar = calendar_parts(date_column) if date_column in rows.columns else {}
         return cls([rows.withColumns(calendar | {"weight": bigint(1)})], exclude, date_column)
@@ -162,18 +206,7 @@ class TrainingProfile:
         return union_all(part.select(F.inline(cells(part)), "weight") for part in self._parts)
 
 
-def _with_sparse_vector(encoded: DataFrame, numbers: list[str], blocks: dict[str, range]) -> DataFrame:
-    """An unseen value takes one extra slot, which the encoder drops. Declared sizes spare it a pass."""
-    slots = [f"_slot_{name}" for name in blocks]
-    vectors = [f"_vector_{name}" for name in blocks]
-    indexed = encoded.select(
-        "*",
-        *(
-            F.coalesce(F.col(name) - block.start, F.lit(len(block))).alias(
-                slot, metadata={"ml_attr": {"type": "nominal", "num_vals": len(block) + 1}}
-            )
-            for slot, (name, block) in zip(slots, blocks.items())
-        ),
-    )
-    one_hot = OneHotEncoder(inputCols=slots, outputCols=vectors, dropLast=True).fit(indexed).transform(indexed)
-    return VectorAssembler(inputCols=numbers + vectors, outputCol="features").transform(one_hot).drop(*slots, *vectors)
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """A table of ``FeaturePreparation.write_vectors``, with ``features`` as MLlib vectors."""
+    others = spark.read.parquet(path).drop("features").schema
+    return spark.read.schema(T.StructType([*others, T.StructField("features", VectorUDT())])).parquet(path)

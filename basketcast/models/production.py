@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from basketcast.functions.dates import monday_of
 from basketcast.models.base import PurchaseModel, predicted
-from basketcast.models.classifier import LearnedModel, TrainingSet, model_rows, pooled_model_rows
-from basketcast.models.experiment import SCORED_COLUMNS
-from basketcast.models.learners import ClassBalance, DecisionTree
+from basketcast.models.classifier import Classifier, LearnedModel
+from basketcast.models.full_tree import FullTree
 from basketcast.models.preparation import CALENDAR_FEATURES, TrainingProfile
+from basketcast.models.training import ClassBalance, TrainingSet, encoded_grid, encoded_rows
 from basketcast.operators.calendars import PurchaseCalendar
 from basketcast.operators.dimensions import Dimensions
-from basketcast.operators.panels import Panel, unfold
+from basketcast.operators.panels import GRID_COLUMNS, Panel, unfold
+from basketcast.sources.schemas import LABELLED
 
 
 @dataclass(frozen=True)
@@ -22,12 +23,12 @@ class ProductionFit:
     """A fitted tree with the settings and the panel behind it."""
 
     model: LearnedModel
-    tree: DecisionTree
+    tree: FullTree
     panel: Panel
 
     @classmethod
     def of(
-        cls, lines: DataFrame, dimensions: Dimensions, tree: DecisionTree = DecisionTree(), calendar: bool = False
+        cls, lines: DataFrame, dimensions: Dimensions, calendar: bool = False, tree: FullTree = FullTree()
     ) -> ProductionFit:
         """Fit on ids and attributes, and on calendar parts too if ``calendar`` is set.
 
@@ -40,16 +41,16 @@ class ProductionFit:
         n_positive = purchases.extent.n_positive(panel.time_split.weeks("train"))
         balance = ClassBalance(train.n_rows - n_positive, n_positive)
         profile = TrainingProfile.of_panel(train, dimensions, exclude=() if calendar else CALENDAR_FEATURES)
-        # MLlib would count a pooled row as one towards a leaf's minimum.
-        can_pool = not calendar and tree.min_samples_leaf == 1
-        rows = pooled_model_rows(train, dimensions) if can_pool else model_rows(train, dimensions)
-        classifier = TrainingSet.of_rows(profile.gathered().fit(), rows, balance).fit(tree)
+        training_set = TrainingSet.of_panel if calendar else TrainingSet.of_pooled_weeks
+        classifier = Classifier.fit(tree, training_set(profile.gathered().fit(), train, dimensions, balance))
         return cls(LearnedModel(classifier, dimensions, purchases.extent.next_week), tree, panel)
 
     def validation(self) -> DataFrame:
         """The scored rows of the validation weeks. A model that ignores the week scores before they unfold."""
-        grid, score = self.panel.split("valid").grid(self.model.dimensions), self.model.classifier.score
-        return (score(unfold(grid)) if self.model.date_keys else unfold(score(grid))).select(*SCORED_COLUMNS)
+        classifier, valid, dimensions = self.model.classifier, self.panel.split("valid"), self.model.dimensions
+        if self.model.date_keys:
+            return classifier.score_encoded(encoded_rows(classifier.preparation, valid, dimensions), LABELLED)
+        return unfold(classifier.score_encoded(encoded_grid(classifier.preparation, valid, dimensions), GRID_COLUMNS))
 
 
 def forecast(model: PurchaseModel, panel: Panel) -> DataFrame:

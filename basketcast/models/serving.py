@@ -15,6 +15,7 @@ from basketcast.functions.text import parse_id
 from basketcast.models.base import PurchaseModel
 from basketcast.operators.dimensions import product_names
 from basketcast.operators.joins import lookup
+from basketcast.runtime import materialise
 from basketcast.sources.schemas import PAIR
 
 DEFAULT_LIST_LENGTH = 5
@@ -63,9 +64,9 @@ def likely_buyers(model: PurchaseModel, asked: DataFrame, customers: DataFrame)
 def with_buyer_counts(answers: DataFrame, buyers: DataFrame) -> DataFrame:
     """Add ``n_buyers`` and ``n_other_buyers``. Counting first avoids pairing each request with each buyer."""
     product = [name for name in buyers.columns if name != "customer_id"]
-    counted = lookup(answers, buyers.groupBy(*product).agg(F.count("*").alias("n_buyers")), product)
-    counted = lookup(counted, buyers.withColumn("is_buyer", F.lit(1)), buyers.columns)
-    counted = counted.fillna(0, ["n_buyers", "is_buyer"])
+    counts = buyers.groupBy(*product).agg(F.count("*").alias("n_buyers"))
+    flagged = lookup(materialise(answers), buyers.withColumn("is_buyer", F.lit(1)), buyers.columns)
+    counted = lookup(flagged, counts, product).fillna(0, ["n_buyers", "is_buyer"])
     return counted.select(*answers.columns, "n_buyers", (F.col("n_buyers") - F.col("is_buyer")).alias("n_other_buyers"))
 
 
@@ -82,14 +83,16 @@ def recommend(model: PurchaseModel, log: DataFrame, products: DataFrame, order:
     likely = model.likely_partners(requests.select(*asker).distinct(), products.select("product_id"))
     ranked = likely.select(*asker, "product_id", _rank(asker, order))
     offers = lookup(requests, ranked, asker, "inner").where(F.col("rank") <= F.col("top_k"))
-    return offers.join(product_names(products), "product_id").select("request_id", "rank", *PAIR, "product_name", "week_start")
+    named = offers.join(product_names(products), "product_id")
+    return named.select("request_id", "rank", *PAIR, "product_name", "week_start")
 
 
 def top_offers(scored: DataFrame, products: DataFrame, length: int = DEFAULT_LIST_LENGTH) -> DataFrame:
     """Each customer's likeliest catalogue products by name. Every task cuts its lists before the shuffle."""
     listed = scored.select(*PAIR, "probability").join(products, "product_id", "left_semi")
     best = listed.select("*", _rank(["customer_id"], "probability")).where(F.col("rank") <= length)
-    return best.join(product_names(products), "product_id").select("customer_id", "rank", "product_id", "product_name", "probability")
+    named = best.join(product_names(products), "product_id")
+    return named.select("customer_id", "rank", "product_id", "product_name", "probability")
 
 
 def _rank(owner: list[str], order: str) -> Column:

@@ -98,7 +98,8 @@ class RunLog:
         variant = f"{release.kind}-{'history' if release.batch_no is None else release.batch_no}"
         run = {"run_name": run_name, "variant": variant, "model_path": self.store.path_of(release.folder)}
         entries = [run | {"kind": "metric", "name": "f1_score_val", "metric_value": validation_f1}]
-        entries += [run | {"kind": "param", "name": key, "param_value": str(value)} for key, value in parameters.items()]
+        for name, value in parameters.items():
+            entries.append(run | {"kind": "param", "name": name, "param_value": str(value)})
         replace_partitions(small_frame(self.store.spark, entries, ddl(RUN_TABLE)), self.path, ["run_name", "variant"])
         return self.read().where((F.col("run_name") == run_name) & (F.col("variant") == variant))
 

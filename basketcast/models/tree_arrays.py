@@ -1,0 +1,127 @@
+"""A tree, or one branch of it, as NumPy arrays. This is the part of a fully grown tree that runs in tasks."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+
+@dataclass(frozen=True)
+class TreeArrays:
+    """One entry per node. A row goes ``inside`` if its ``feature`` lies from ``low`` to ``high``, else ``outside``.
+
+    A number is tested with no lower end and a category with both ends at its slot, which is the same as a
+    test of its one-hot position. Leaves have a feature below 0.
+    """
+
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    inside: np.ndarray
+    outside: np.ndarray
+    probability: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table) -> TreeArrays:
+        """Join the rows of a trunk and some of its branches: each branch takes the place of its trunk leaf."""
+        nodes = nodes.sort_by([("branch", "ascending"), ("node", "ascending")])
+        columns = {name: nodes[name].to_numpy().copy() for name in nodes.column_names}
+        branch, number = columns.pop("branch"), columns.pop("node")
+        for side in ("inside", "outside"):
+            columns[side] += np.arange(len(number)) - number
+        is_graft = (number == 0) & (branch >= 0)
+        for values in columns.values():
+            values[branch[is_graft]] = values[is_graft]
+        return cls(**columns)
+
+    def child(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
+        return np.where((self.low[node] <= value) & (value <= self.high[node]), self.inside[node], self.outside[node])
+
+    def leaves(self, matrix: np.ndarray) -> np.ndarray:
+        """The leaf that each row ends in."""
+        node, row = np.zeros(len(matrix), np.int32), np.arange(len(matrix))
+        while len(row := row[self.feature[node[row]] >= 0]):
+            node[row] = self.child(node[row], matrix[row, self.feature[node[row]]])
+        return node
+
+
+@dataclass(frozen=True)
+class BranchGrower:
+    """Splits the rows of one branch by Gini impurity until every leaf is pure or its rows cannot be told apart."""
+
+    class_weights: tuple[float, float]
+    is_category: tuple[bool, ...]
+    max_depth: int
+    seed: int
+
+    def grow(self, matrix: np.ndarray, counts: np.ndarray) -> TreeArrays:
+        """Grow level by level. ``counts`` holds how many negatives and how many positives each row stands for."""
+        columns = [np.unique(values, return_inverse=True) for values in matrix.T]
+        chance = np.random.default_rng(self.seed)
+        row, node = np.arange(len(matrix)), np.zeros(len(matrix), np.int64)
+        levels, n_nodes = [], 0
+        while len(row):
+            _, totals = _sum_by(node, counts[:, row])
+            is_open = totals.all(axis=0) & (len(levels) < self.max_depth)
+            row, node = row[is_open[node]], node[is_open[node]]
+            open_counts, open_totals = counts[:, row], totals * is_open
+
+            feature, (best, low, high) = np.full(len(is_open), -1), np.zeros((3, len(is_open)))
+            # Equally good splits are common in small nodes; a random order favours no feature.
+            for number in chance.permutation(len(columns)):
+                values, rank = columns[number]
+                cells, cell_counts = _sum_by(node * len(values) + rank[row], open_counts)
+                owner, value = cells // len(values), values[cells % len(values)]
+                purity, lows, highs = self._splits(owner, value, cell_counts, open_totals, self.is_category[number])
+                improves = purity > best[owner]
+                np.maximum.at(best, owner, purity)
+                won = improves & (purity == best[owner])
+                feature[owner[won]], low[owner[won]], high[owner[won]] = number, lows[won], highs[won]
+
+            n_nodes += len(feature)
+            first_child = 2 * np.cumsum(feature >= 0) - 2
+            levels.append((feature, low, high, n_nodes + first_child, n_nodes + first_child + 1, self._share(totals)))
+            row, node = row[feature[node] >= 0], node[feature[node] >= 0]
+            value = matrix[row, feature[node]]
+            node = first_child[node] + ((value < low[node]) | (value > high[node]))
+        return TreeArrays(*map(np.concatenate, zip(*levels)))
+
+    def _splits(
+        self, owner: np.ndarray, value: np.ndarray, inside: np.ndarray, totals: np.ndarray, is_category: bool
+    ) -> tuple[np.ndarray, ...]:
+        """Purity, ``low`` and ``high`` of a split at each sorted node and value; purity is 0 if a side is empty."""
+        low = high = value
+        if not is_category:
+            inside = inside.cumsum(axis=1) - (totals.cumsum(axis=1) - totals)[:, owner]
+            following = np.roll(value, -1)
+            middle = value / 2 + following / 2
+            low, high = np.full(len(value), -np.inf), np.where(middle < following, middle, value)
+        outside = totals[:, owner] - inside
+        purity = inside[1] * self._share(inside) + outside[1] * self._share(outside)
+        return purity * outside.any(axis=0), low, high
+
+    def _share(self, counts: np.ndarray) -> np.ndarray:
+        """The positives' share of the weight."""
+        negative, positive = counts[0] * self.class_weights[0], counts[1] * self.class_weights[1]
+        return np.divide(positive, positive + negative, out=np.zeros(len(positive)), where=positive > 0)
+
+
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """Equally long lists of doubles as the rows of a matrix; null becomes NaN, which passes no test."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values)
+
+
+def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys with both classes' counts. Keys that lie close together need no sort."""
+    if keys.max(initial=0) < 4 * len(keys):
+        sums = np.array([np.bincount(keys, of_class) for of_class in counts])
+        distinct = np.flatnonzero(sums[0] + sums[1])
+        return distinct, sums[:, distinct]
+    distinct, position = np.unique(keys, return_inverse=True)
+    return distinct, np.array([np.bincount(position, of_class) for of_class in counts])

@@ -1,4 +1,7 @@
-"""Buying patterns: how much, how often and how regularly customers buy."""
+"""Buying patterns: how much, how often and how regularly customers buy.
+
+``bought`` is always the bitmaps of ``calendars.bought_weeks``.
+"""
 
 from __future__ import annotations
 
@@ -15,26 +18,26 @@ from basketcast.sources.schemas import PAIR
 SKETCH_BITS = 15
 
 
-def catalogue_purchases(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each distinct customer, catalogue product and ``week_start`` with a sale."""
-    bitmaps = bought_weeks(lines).join(catalogue, "product_id", "left_semi")
-    return weekbits.unpack(bitmaps, "bought").select(*PAIR, monday_of(F.col("week_no")).alias("week_start"))
+def catalogue_purchases(bought: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The bitmaps of catalogue products as one row per ``week_start`` with a sale."""
+    weeks = weekbits.unpack(bought.join(catalogue.select("product_id"), "product_id"), "bought")
+    return weeks.withColumn("week_start", monday_of(F.col("week_no"))).drop("block", "bought", "week_no")
 
 
-def weekly_breadth(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+def weekly_breadth(bought: DataFrame, catalogue: DataFrame) -> DataFrame:
     """How many different catalogue products each customer bought in each ISO week."""
-    baskets = catalogue_purchases(lines, catalogue).groupBy("customer_id", "week_start").count()
+    baskets = catalogue_purchases(bought, catalogue).groupBy("customer_id", "week_start").count()
     baskets = baskets.withColumns(iso_year_week("week_start"))
     return baskets.select("customer_id", "year", "week", F.col("count").alias("n_products"))
 
 
-def selling_weeks(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+def selling_weeks(bought: DataFrame, catalogue: DataFrame) -> DataFrame:
     """In how many ISO years, week numbers and weeks each catalogue product sold.
 
     ``activity_key`` orders products by years and then by week numbers; ``n_weeks`` is the true count.
     """
-    weeks = sales(lines).select("product_id", week_start("purchase_date").alias("week_start")).distinct()
-    weeks = weeks.join(catalogue.select("product_id"), "product_id").withColumns(iso_year_week("week_start"))
+    by_product = bought.groupBy("product_id", "block").agg(F.bit_or("bought").alias("bought"))
+    weeks = catalogue_purchases(by_product, catalogue).withColumns(iso_year_week("week_start"))
     counts = weeks.groupBy("product_id").agg(
         F.count_distinct("year").alias("n_years"),
         F.count_distinct("week").alias("n_week_numbers"),

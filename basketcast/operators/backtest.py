@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.values import ratio
 from basketcast.operators.sales import sales
+from basketcast.runtime import materialise
 from basketcast.sources.schemas import BATCH_PAIR, PAIR
 
 PAIR_COUNTS = ["n_predicted", "n_realised_pairs", "n_hits"]
@@ -44,7 +45,11 @@ def count_pairs(matched: DataFrame) -> DataFrame:
 def pair_scores(recall: str = "recall_pairs") -> dict[str, Column]:
     """Precision, recall and F1 over the pair counts; an empty denominator gives 0."""
     predicted, realised, hits = map(F.col, PAIR_COUNTS)
-    return {"precision": ratio(hits, predicted), recall: ratio(hits, realised), "f1": ratio(2 * hits, predicted + realised)}
+    return {
+        "precision": ratio(hits, predicted),
+        recall: ratio(hits, realised),
+        "f1": ratio(2 * hits, predicted + realised),
+    }
 
 
 def backtest(predicted: DataFrame, batches: DataFrame, batch_list: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def backtest(predicted: DataFrame, batches: DataFrame, batch_list: DataFrame) ->
 
 def offer_hit_rates(offers: DataFrame, batches: DataFrame, batch_list: DataFrame, length: int) -> DataFrame:
     """Per batch and list position: the offers, those to customers who bought anything, and those taken up."""
-    bought = sales(batches).select(*BATCH_PAIR).distinct()
+    bought = materialise(sales(batches).select(*BATCH_PAIR).distinct())
     buyers = bought.select("batch_no", "customer_id").distinct()
     cell = ["batch_no", "rank"]
     made = offers.groupBy("rank").agg(F.count("*").alias("n_offers"))

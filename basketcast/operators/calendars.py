@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from basketcast.functions import weekbits
@@ -20,18 +20,19 @@ from basketcast.sources.schemas import PAIR
 HISTORY = -1
 
 
-def week_bitmaps(lines: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The weeks in which each key has a line: one row per key and ``block``, with the bitmap in ``name``."""
+def week_bitmaps(lines: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
+    """One row per key and ``block``. Each named bitmap holds the weeks with a line that meets its condition."""
     week = F.col("week_no")
     by_block = lines.withColumn("week_no", week_number("purchase_date")).groupBy(
         *keys, weekbits.block_of(week).alias("block")
     )
-    return by_block.agg(F.bit_or(weekbits.bit_of(week)).alias(name))
+    bits = {name: F.when(condition, weekbits.bit_of(week)).otherwise(0) for name, condition in conditions.items()}
+    return by_block.agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items()))
 
 
-def bought_weeks(lines: DataFrame) -> DataFrame:
-    """``customer_id``, ``product_id``, ``block`` and the bitmap ``bought`` of every pair with a sale."""
-    return week_bitmaps(sales(lines), PAIR, "bought")
+def bought_weeks(lines: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """The keys with a sale, by default the pairs, with ``block`` and the bitmap ``bought``."""
+    return week_bitmaps(sales(lines), keys, bought=F.lit(True))
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,10 @@ class PurchaseCalendar:
 
     @classmethod
     def of(cls, lines: DataFrame) -> PurchaseCalendar:
-        bitmaps = materialise(bought_weeks(lines))
+        return cls.of_bitmaps(materialise(bought_weeks(lines)))
+
+    @classmethod
+    def of_bitmaps(cls, bitmaps: DataFrame) -> PurchaseCalendar:
         growth = _measure_growth(bitmaps.withColumn("arrival", F.lit(HISTORY)))
         return cls(bitmaps, _extent_through(growth, HISTORY))
 
@@ -95,10 +99,10 @@ class GrowingCalendar:
     @classmethod
     def of(cls, transactions: DataFrame) -> GrowingCalendar:
         """``transactions`` are order lines with a ``batch_no``, which is null for the history."""
-        lines = sales(transactions).withColumn("arrival", F.coalesce("batch_no", F.lit(HISTORY)))
+        lines = transactions.withColumn("arrival", F.coalesce("batch_no", F.lit(HISTORY)))
         earlier = Window.partitionBy(*PAIR, "block").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
         unseen = F.bitwise_not(F.coalesce(F.bit_or("bought").over(earlier), F.lit(0)))
-        delivered = week_bitmaps(lines, [*PAIR, "arrival"], "bought")
+        delivered = bought_weeks(lines, [*PAIR, "arrival"])
         bitmaps = materialise(delivered.withColumn("bought", F.col("bought").bitwiseAND(unseen)))
         return cls(bitmaps, _measure_growth(bitmaps))
 

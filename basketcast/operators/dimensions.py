@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.text import product_name
 from basketcast.operators.joins import KeySet, lookup
-from basketcast.runtime import before_fan_out
+from basketcast.runtime import before_fan_out, task_count
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,8 @@ class Dimensions:
     def all_pairs(self) -> DataFrame:
         """Every listed customer with every catalogue product, and the attributes of both."""
         catalogue = KeySet(self.products.select("product_id"))
-        customers = before_fan_out(self.customers, ["customer_id"], self.customers.count() * catalogue.size)
+        n_tasks = task_count(self.customers.sparkSession, self.customers.count() * catalogue.size)
+        customers = before_fan_out(self.customers, ["customer_id"], n_tasks)
         return catalogue.spread(customers).join(self.products, "product_id")
 
     def describe(self, rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

@@ -97,8 +97,10 @@ def mix_shift(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def _attribute_counts(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Sales per batch and attribute value. They are counted per id before any attribute is attached."""
+    by_id = sales(transactions).groupingSets([["batch_no", key] for key in MIX_ATTRIBUTES], "batch_no", *MIX_ATTRIBUTES)
+    counts = materialise(by_id.count())
     values = union_all(
-        dimensions.describe(sales(transactions).groupBy("batch_no", key).count(), key, attributes)
+        dimensions.describe(counts.where(F.isnotnull(key)).select("batch_no", key, "count"), key, attributes)
         for key, attributes in MIX_ATTRIBUTES.items()
     )
     return values.groupBy("batch_no", "attribute", "is_missing", "value").agg(F.sum("count").alias("n"))

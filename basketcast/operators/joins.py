@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.runtime import constant
+from basketcast.runtime import before_fan_out, constant, materialise, small_frame
 
 HOT_KEY_SHARE = 0.002
 INLINE_KEYS = 10_000
@@ -36,15 +36,23 @@ class KeySet:
     """Distinct ``bigint`` keys that form one side of a grid, such as the catalogue."""
 
     def __init__(self, keys: DataFrame):
-        self.keys = keys
+        self._source = keys
         (self.name,) = keys.columns
 
     @cached_property
     def _inline(self) -> list[int] | None:
         """The keys themselves if there are at most ``INLINE_KEYS``, else None."""
-        head = self.keys.take(INLINE_KEYS + 1)
+        head = self._source.take(INLINE_KEYS + 1)
         return sorted(row[0] for row in head) if len(head) <= INLINE_KEYS else None
 
+    @cached_property
+    def keys(self) -> DataFrame:
+        """The keys as a table that is cheap to read again."""
+        if self._inline is None:
+            return materialise(self._source)
+        records = [{self.name: key} for key in self._inline]
+        return small_frame(self._source.sparkSession, records, f"{self.name} bigint")
+
     @cached_property
     def size(self) -> int:
         return self.keys.count() if self._inline is None else len(self._inline)
@@ -65,6 +73,22 @@ class KeySet:
         chunks = chunks.withColumn("_stripe", _each_below(n_stripes))
         return stripes.join(chunks, ["_stripe", "_chunk"]).drop("_stripe", "_chunk")
 
+    def fill_grid(self, rows: DataFrame, cells: DataFrame, n_tasks: int) -> DataFrame:
+        """As ``spread``, in ``n_tasks`` tasks, with the number that ``cells`` holds for a row and key, or else 0.
+
+        The columns of ``cells`` are those that identify a row, then the key, then the number. With a small set
+        the cells join their row before it multiplies, as a map no larger than the set: the grid is not shuffled.
+        """
+        *owner, _, number = cells.columns
+        if self._inline is None:
+            grid = self.spread(rows).join(cells, [*owner, self.name], "left")
+            return before_fan_out(grid.fillna(0, [number]), [*owner, self.name], n_tasks)
+        members = cells.where(f"{self.name} IN ({', '.join(map(str, self._inline)) or 'NULL'})")
+        by_key = F.map_from_entries(F.collect_list(F.struct(self.name, number)))
+        maps = members.groupBy(*owner).agg(by_key.alias(number))
+        grid = self.spread(before_fan_out(rows.join(maps, owner, "left"), owner, n_tasks))
+        return grid.withColumn(number, F.coalesce(F.col(number)[F.col(self.name)], F.lit(0)))
+
 
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))

@@ -15,7 +15,7 @@ from basketcast.functions import weekbits
 from basketcast.functions.dates import monday_of, week_number
 from basketcast.operators.calendars import PurchaseCalendar
 from basketcast.operators.joins import KeySet
-from basketcast.operators.panels import attach_labels, each_block, unfold
+from basketcast.operators.panels import each_block, label_cells, unfold
 from basketcast.operators.sales import weekly_totals
 from basketcast.runtime import materialise, task_count, union_all
 from basketcast.sources.schemas import PAIR, PANEL_KEY, Schema
@@ -53,7 +53,8 @@ def loaded(rows: DataFrame, load: int = INITIAL_LOAD) -> DataFrame:
 
 def merge_action(load: int | None, changed: str) -> Column:
     """What a load did to a row: ``inserted``, the word given as ``changed``, or ``unchanged``."""
-    return F.when(F.col("first_load") == load, "inserted").when(F.col("last_load") == load, changed).otherwise("unchanged")
+    is_inserted, is_changed = F.col("first_load") == load, F.col("last_load") == load
+    return F.when(is_inserted, "inserted").when(is_changed, changed).otherwise("unchanged")
 
 
 def add_to_weekly_totals(stored: DataFrame, lines: DataFrame, load: int) -> DataFrame:
@@ -83,22 +84,21 @@ def _missing_rows(stored: DataFrame, old_weeks: set[int], calendar: PurchaseCale
     one_week = _in_weeks(stored, sorted(old_weeks)[:1])
     buyers, products = (_old_and_new(one_week, calendar.bitmaps, key) for key in PAIR)
     all_weeks = old_weeks | calendar.extent.week_positives.keys()
-    n_tasks = task_count(stored.sparkSession, buyers.count() * products.count())
+    n_buyers = dict(buyers.groupBy("is_old").count().collect())
 
-    def block(buyer_filter: Column, product_filter: Column, weeks: set[int]) -> DataFrame:
-        customers = buyers.where(buyer_filter).repartition(n_tasks, "customer_id")
+    def block(old_buyers: bool, product_filter: Column, weeks: set[int]) -> DataFrame:
+        spans = buyers.where(F.col("is_old") == old_buyers).select("customer_id", each_block(weeks))
         keys = KeySet(products.where(product_filter).select("product_id"))
-        return keys.spread(customers.select("customer_id", each_block(weeks)))
-
-    is_old = F.col("is_old")
-    grid = union_all(
-        [
-            block(~is_old, F.lit(True), all_weeks),
-            block(is_old, ~is_old, all_weeks),
-            block(is_old, is_old, all_weeks - old_weeks),
-        ]
-    )
-    return unfold(attach_labels(grid, calendar.bitmaps))
+        n_rows = n_buyers.get(old_buyers, 0) * keys.size * len(weeks)
+        grid = keys.fill_grid(spans, label_cells(calendar.bitmaps), task_count(stored.sparkSession, n_rows))
+        return grid if n_rows else grid.limit(0)
+
+    blocks = [
+        block(False, F.lit(True), all_weeks),
+        block(True, ~F.col("is_old"), all_weeks),
+        block(True, F.col("is_old"), all_weeks - old_weeks),
+    ]
+    return unfold(union_all(blocks))
 
 
 def _old_and_new(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -112,8 +112,9 @@ def _relabelled_partitions(stored: DataFrame, calendar: PurchaseCalendar, load:
     flips = F.isnotnull("sold") & (F.col("target") == 0)
     marked = stored.join(sold, PANEL_KEY, "left")
     changed = marked.join(marked.where(flips).select(*PANEL_PARTITIONS).distinct(), PANEL_PARTITIONS, "left_semi")
-    updates = {"target": 1, "last_load": load}
-    return changed.withColumns({name: F.when(flips, new).otherwise(F.col(name)) for name, new in updates.items()}).drop("sold")
+    relabelled = {"target": 1, "last_load": load}
+    updates = {name: F.when(flips, value).otherwise(F.col(name)) for name, value in relabelled.items()}
+    return changed.withColumns(updates).drop("sold")
 
 
 def _weeks_of(rows: DataFrame) -> set[int]:

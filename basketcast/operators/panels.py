@@ -2,7 +2,7 @@
 
 A panel is many times larger than the order lines behind it and nearly all zeros, so it is kept as its
 factors. Sizes, splits and training statistics are worked out from those. Where the rows themselves are
-wanted, all joins happen per pair and the weeks are unfolded last: panel rows are never shuffled.
+wanted, labels and attributes are joined per customer, and products and weeks are unfolded after the last shuffle.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ from basketcast.operators.dimensions import Dimensions
 from basketcast.operators.joins import KeySet
 from basketcast.operators.sales import sales
 from basketcast.operators.splits import DEFAULT_CUTS, TimeSplit
-from basketcast.runtime import before_fan_out, constant, materialise, small_frame
+from basketcast.runtime import ROWS_PER_TASK, before_fan_out, constant, materialise, small_frame, task_count
 from basketcast.sources.schemas import PAIR
 
+GRID_COLUMNS = [*PAIR, "block", "weeks", "bought"]
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -52,13 +54,25 @@ class Panel:
         return cls(spans, products, calendar.bitmaps, week_sizes, TimeSplit.of_weeks(week_sizes, cuts))
 
     @classmethod
-    def active(cls, lines: DataFrame, catalogue: DataFrame, cuts: tuple[float, float] = DEFAULT_CUTS) -> Panel:
-        """The experiment panel: the weeks in which a customer bought or cancelled, by the whole catalogue."""
+    def active(
+        cls, lines: DataFrame, catalogue: DataFrame, cuts: tuple[float, float] = DEFAULT_CUTS, lazy_labels: bool = False
+    ) -> Panel:
+        """The experiment panel: the weeks in which a customer bought or cancelled, by the whole catalogue.
+
+        One pass over the lines stores both weeks and labels. ``lazy_labels`` makes that pass cheaper for jobs
+        that never look at the target.
+        """
         products = KeySet(catalogue.select("product_id"))
-        orders = sales(lines if products.size else lines.limit(0), keep_zero=True)
-        spans = materialise(week_bitmaps(orders, ["customer_id"], "weeks"))
+        orders, always = sales(lines, keep_zero=True), F.lit(True)
+        if lazy_labels:
+            spans, bought = week_bitmaps(orders, ["customer_id"], weeks=always), bought_weeks(lines)
+        else:
+            by_pair = materialise(week_bitmaps(orders, PAIR, weeks=always, bought=F.col("items") > 0))
+            spans = by_pair.groupBy("customer_id", "block").agg(F.bit_or("weeks").alias("weeks"))
+            bought = by_pair.where(F.col("bought") != 0).drop("weeks")
+        spans = materialise(spans if products.size else spans.limit(0))
         week_sizes = dict(weekbits.unpack(spans, "weeks").groupBy("week_no").count().collect())
-        return cls(spans, products, bought_weeks(lines), week_sizes, TimeSplit.of_weeks(week_sizes, cuts))
+        return cls(spans, products, bought, week_sizes, TimeSplit.of_weeks(week_sizes, cuts))
 
     @property
     def n_customer_weeks(self) -> int:
@@ -74,10 +88,6 @@ class Panel:
         spans = self.spans.withColumn("weeks", weekbits.within("weeks", weeks)).where(F.col("weeks") != 0)
         return replace(self, spans=spans, week_sizes={w: n for w, n in self.week_sizes.items() if w in weeks})
 
-    def stored(self) -> Panel:
-        """The same panel with its labels computed once, for jobs that go over the rows several times."""
-        return replace(self, bought=materialise(self.bought))
-
     def customers(self) -> DataFrame:
         """Each ``customer_id`` of the panel with its number of weeks, ``n_weeks``."""
         return self.spans.groupBy("customer_id").agg(F.sum(F.bit_count("weeks")).alias("n_weeks"))
@@ -112,20 +122,36 @@ class Panel:
 
     def pairs(self, dimensions: Dimensions | None = None) -> DataFrame:
         """The distinct pairs of the panel, with their attributes if ``dimensions`` are given."""
-        return self._by_product(self.spans.select("customer_id").distinct(), dimensions)
+        return self._by_product(self.spans.select("customer_id").distinct(), None, dimensions, self._pair_tasks)
 
-    def grid(self, dimensions: Dimensions | None = None) -> DataFrame:
-        """One row per pair and block, with the bitmaps ``weeks`` and ``bought``."""
-        return attach_labels(self._by_product(self.spans, dimensions), self.bought)
+    def pair_totals(self, dimensions: Dimensions | None = None) -> DataFrame:
+        """One row per pair, with its number of rows, ``n_weeks``, and of those with target 1, ``n_positive``."""
+        positives = self.positives().groupBy(*PAIR).agg(F.sum("n_positive").alias("n_positive"))
+        return self._by_product(self.customers(), positives, dimensions, self._pair_tasks)
+
+    def grid(self, dimensions: Dimensions | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+        """One row per pair and block, with the bitmaps ``weeks`` and ``bought``, in tasks sized for ``unfold``."""
+        n_tasks = task_count(self.spans.sparkSession, self.n_rows, rows_per_task)
+        return self._by_product(self.spans, label_cells(self.bought), dimensions, n_tasks)
 
     def rows(self, dimensions: Dimensions | None = None) -> DataFrame:
         """``customer_id``, ``product_id``, ``week_start`` and ``target``, then any attributes."""
         return unfold(self.grid(dimensions))
 
-    def _by_product(self, customers: DataFrame, dimensions: Dimensions | None) -> DataFrame:
+    @property
+    def _pair_tasks(self) -> int:
+        """Sized by the busiest week, with room for the customers that it lacks."""
+        return task_count(self.spans.sparkSession, 4 * max(self.week_sizes.values(), default=0) * self.products.size)
+
+    def _by_product(
+        self, customers: DataFrame, cells: DataFrame | None, dimensions: Dimensions | None, n_tasks: int
+    ) -> DataFrame:
         if dimensions:
             customers = customers.join(dimensions.customers, "customer_id", "left")
-        pairs = self.products.spread(before_fan_out(customers, ["customer_id"], self.n_rows))
+        if cells is None:
+            pairs = self.products.spread(before_fan_out(customers, ["customer_id"], n_tasks))
+        else:
+            pairs = self.products.fill_grid(customers, cells, n_tasks)
         return pairs.join(dimensions.products, "product_id", "left") if dimensions else pairs
 
 
@@ -135,14 +161,14 @@ def each_block(weeks: Iterable[int]) -> Column:
     return F.inline(constant(blocks, "array<struct<block int, weeks bigint>>"))
 
 
-def attach_labels(grid: DataFrame, bought: DataFrame) -> DataFrame:
-    """Add the bitmap ``bought`` to rows of pair and block; it is empty for a pair without sales."""
-    return grid.join(bought, [*PAIR, "block"], "left").withColumn("bought", F.coalesce("bought", F.lit(0)))
+def label_cells(bought: DataFrame) -> DataFrame:
+    """Purchase bitmaps in the form that ``KeySet.fill_grid`` takes."""
+    return bought.select("customer_id", "block", "product_id", "bought")
 
 
 def unfold(grid: DataFrame) -> DataFrame:
     """Turn the bitmaps ``weeks`` and ``bought`` into one labelled row per week."""
-    carried = [name for name in grid.columns if name not in (*PAIR, "block", "weeks", "bought")]
+    carried = [name for name in grid.columns if name not in GRID_COLUMNS]
     week = F.col("week_no")
     return weekbits.unpack(grid, "weeks").select(
         *PAIR, monday_of(week).alias("week_start"), weekbits.holds("bought", week).alias("target"), *carried

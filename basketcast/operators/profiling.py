@@ -86,7 +86,8 @@ def split_histogram(panel: Panel, bins: int = 50) -> DataFrame:
             "split_rows": F.sum("n_rows").over(period),
         }
     )
-    position = F.try_divide(F.datediff("week_start", "first_week") * bigint(bins), F.datediff("last_week", "first_week"))
+    days_in, span = F.datediff("week_start", "first_week"), F.datediff("last_week", "first_week")
+    position = F.try_divide(days_in * bigint(bins), span)
     bin_no = F.least(F.coalesce(F.floor(position), F.lit(0)) + 1, F.lit(bins)).cast("int")
     by_bin = weeks.groupBy("split", bin_no.alias("bin"), "first_week", "last_week", "split_rows")
     return by_bin.agg(F.sum("n_rows").alias("n_rows"))

@@ -56,7 +56,7 @@ def delivery_report(deliveries: DataFrame, dimensions: Dimensions) -> DataFrame:
     busiest_first = Window.partitionBy("file_name").orderBy(F.isnull("week_start"), F.desc("n_rows"), "week_start")
     by_file = by_week.withColumn("main_week", F.first("week_start").over(busiest_first)).groupBy("file_name")
     return by_file.agg(
-        BATCH_FILE.number("file_name").alias("batch_no"),
+        BATCH_FILE.number_or_null(F.col("file_name")).alias("batch_no"),
         *map(_sum, [*counts, "n_unknown"]),
         F.max("main_week").alias("main_week"),
         _lines_where(F.col("week_start") < F.col("main_week")).alias("n_late"),

@@ -13,7 +13,7 @@ from basketcast.operators import backtest, metrics
 from basketcast.operators.calendars import HISTORY, GrowingCalendar, PurchaseCalendar
 from basketcast.operators.sales import sales
 from basketcast.plans.scoring import history_offers
-from basketcast.runtime import materialise, small_frame, union_all
+from basketcast.runtime import materialise, small_frame, stack, union_all
 from basketcast.sources.inputs import DataFolder
 from basketcast.sources.pair_files import parse_pair_lines
 from basketcast.sources.schemas import BATCH_PAIR, PAIR
@@ -24,7 +24,7 @@ SEGMENTS = {"customer_id": ["customer_type", "region_id"], "product_id": ["brand
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall and F1 of the pair-rate model on the validation and on the test weeks."""
     calendar = PurchaseCalendar.of(DataFolder(spark, data_dir).purchases)
-    counts = union_all(holdout_confusion(calendar, split).withColumn("split", F.lit(split)) for split in ("valid", "test"))
+    counts = stack("split", {split: holdout_confusion(calendar, split) for split in ("valid", "test")})
     return metrics.class_report(counts.where(metrics.row_count() > 0))
 
 
@@ -38,9 +38,8 @@ def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     segments = described.groupBy("attribute", F.col("value").alias("attribute_value"), "is_missing")
     counts = segments.agg(*(F.sum(cell).alias(cell) for cell in metrics.CELLS)).where(metrics.row_count() > 0)
-    scores = metrics.class_scores(1)
     predicted_rate = ratio(F.col("tp") + F.col("fp"), metrics.row_count())
-    return counts.withColumns({"precision": scores["precision"], "recall": scores["recall"], "predicted_rate": predicted_rate})
+    return counts.withColumns(metrics.class_scores(1) | {"predicted_rate": predicted_rate}).drop("f1")
 
 
 def realised_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

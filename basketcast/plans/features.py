@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from basketcast.functions import weekbits
 from basketcast.models.categories import CATEGORY_FILLS
-from basketcast.models.learners import ClassBalance
 from basketcast.models.numeric import NUMERIC_FILLS, approximate_quantiles
 from basketcast.models.preparation import TrainingProfile
+from basketcast.models.training import ClassBalance, encoded_rows
 from basketcast.operators.panels import Panel
 from basketcast.runtime import output_folder, union_all
 from basketcast.sources.inputs import DataFolder
 from basketcast.sources.schemas import NUMERIC_ATTRIBUTES, PAIR, PANEL_KEY, TEXT_ATTRIBUTES
-from basketcast.sources.tables import write_table
 
 
 def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def one_hot_infrequent(spark: SparkSession, data_dir: str, min_frequency: float
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the experiment panel as vectors in the table ``feature_matrix``.
+    """Store the experiment panel as vectors in the table ``feature_matrix``, to be read with ``read_vectors``.
 
     The fitted preparation is kept for new rows in the table's folder ``_preparation``. The result describes
     each row's vector: ``z_`` columns are its scaled numbers, ``hot_`` columns the positions of its ones.
@@ -82,18 +81,18 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     data, out_dir = DataFolder(spark, data_dir), output_folder(spark, out_dir)
     panel = Panel.active(data.purchases, data.products)
     preparation = TrainingProfile.of_panel(panel.split("train"), data.dimensions).gathered().fit()
-    rows = panel.rows(data.dimensions).withColumn("split", panel.time_split.label("week_start"))
+    rows = encoded_rows(preparation, panel, data.dimensions)
+    rows = rows.withColumn("split", panel.time_split.label("week_start"))
     keys = [*PANEL_KEY, "split", "target"]
-    encoded = preparation.encode(rows).select(*keys, *preparation.code_columns.values())
-    write_table(preparation.assemble(encoded).select(*keys, "features"), f"{out_dir}/feature_matrix")
+    preparation.write_vectors(rows, keys, f"{out_dir}/feature_matrix")
     preparation.save(spark, f"{out_dir}/feature_matrix/_preparation")
-    return encoded.withColumn("width", F.lit(preparation.width))
+    return rows.select(*keys, *preparation.code_columns.values(), F.lit(preparation.width).alias("width"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the training rows so as to offset the rarity of purchases, and report the weights by class."""
     data = DataFolder(spark, data_dir)
-    train = Panel.active(data.purchases, data.products).stored().split("train")
+    train = Panel.active(data.purchases, data.products).split("train")
     balance = ClassBalance.of(train)
     weights = {f"{scheme}_weight": balance.weight(scheme) for scheme in ("balanced", "boost")}
     by_class = train.rows().withColumns(weights).groupBy("target")
@@ -103,17 +102,17 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched training quartiles of the numeric attributes, from one pass and without a sort."""
     data = DataFolder(spark, data_dir)
-    train = Panel.active(data.purchases, data.products).split("train")
+    train = Panel.active(data.purchases, data.products, lazy_labels=True).split("train")
     customer_weeks = weekbits.unpack(train.spans.join(data.customers, "customer_id"), "weeks")
-    factors = [(customer_weeks, train.products.size), (data.products, train.n_customer_weeks)]
-    return union_all(
-        approximate_quantiles(rows.select(*(name for name in NUMERIC_ATTRIBUTES if name in rows.columns)), copies=copies)
-        for rows, copies in factors
-    )
+    estimates = []
+    for rows, copies in ((customer_weeks, train.products.size), (data.products, train.n_customer_weeks)):
+        numbers = [name for name in NUMERIC_ATTRIBUTES if name in rows.columns]
+        estimates.append(approximate_quantiles(rows.select(*numbers), copies=copies))
+    return union_all(estimates)
 
 
 def _pairs_and_profile(data: DataFolder) -> tuple[DataFrame, TrainingProfile]:
-    panel = Panel.active(data.purchases, data.products)
+    panel = Panel.active(data.purchases, data.products, lazy_labels=True)
     return panel.pairs(data.dimensions), TrainingProfile.of_panel(panel.split("train"), data.dimensions, exclude=PAIR)
 
 

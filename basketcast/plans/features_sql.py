@@ -51,14 +51,16 @@ def _slots(min_percent: int) -> str:
     return f"""
     seen AS (SELECT *, 100 * n < {min_percent} * (SELECT count(*) FROM train) AS rare FROM ({counts})),
     slots AS (
-        SELECT *, (dense_rank() OVER (PARTITION BY feature ORDER BY rare, if(rare, '', text)) - 1)::INT AS slot FROM seen),
+        SELECT *, (dense_rank() OVER (PARTITION BY feature ORDER BY rare, if(rare, '', text)) - 1)::INT AS slot
+        FROM seen),
     widths AS (SELECT feature, max(slot) + 1 AS width FROM slots GROUP BY 1)
     """
 
 
 def _encoded_pairs(min_percent: int) -> str:
     cells = " UNION ALL ".join(
-        f"SELECT customer_id, product_id, '{name}' AS feature, {_filled_text(name)} AS text FROM pairs" for name in _TEXTS
+        f"SELECT customer_id, product_id, '{name}' AS feature, {_filled_text(name)} AS text FROM pairs"
+        for name in _TEXTS
     )
     return f"""
     WITH {_ROWS}, {_slots(min_percent)}

@@ -11,7 +11,7 @@ from basketcast.operators import quality
 from basketcast.operators.dimensions import product_names
 from basketcast.operators.profiling import column_profile
 from basketcast.operators.sales import non_sales, sales
-from basketcast.runtime import output_folder, union_all
+from basketcast.runtime import output_folder, stack, union_all
 from basketcast.sources.inputs import DataFolder
 from basketcast.sources.pair_files import parse_pair_lines, unusable_lines
 from basketcast.sources.schemas import ATTRIBUTES, BATCH_PAIR, PAIR, PURCHASES
@@ -21,7 +21,7 @@ from basketcast.sources.tables import write_table
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that history, customers and products are there, and give each column's role and missing values."""
     tables = DataFolder(spark, data_dir).core_tables()
-    return union_all(column_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    return stack("table_name", {name: column_profile(rows) for name, rows in tables.items()})
 
 
 def preview_purchases(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
@@ -32,7 +32,9 @@ def preview_purchases(spark: SparkSession, data_dir: str, n_rows: int = 5) -> Da
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), *PURCHASES)
 
 
-def clean_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_zero: bool = False) -> DataFrame:
+def clean_purchases(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_zero: bool = False
+) -> DataFrame:
     """Store the history's sales as the table ``sales``, by week, and all other lines as ``rejected_lines``."""
     out_dir = output_folder(spark, out_dir)
     lines = DataFolder(spark, data_dir).purchases.select(*PURCHASES)

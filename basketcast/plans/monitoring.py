@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketcast.operators import drift
-from basketcast.runtime import union_all
+from basketcast.runtime import stack
 from basketcast.sources.inputs import DataFolder
 
 
@@ -14,7 +13,7 @@ def detect_drift(spark: SparkSession, data_dir: str, threshold: float = drift.DR
     """Compare the mean quantity of the history and of the newest batch with the baseline: is retraining due?"""
     data = DataFolder(spark, data_dir)
     scopes = {"history": data.purchases, "latest_batch": data.latest_batch}
-    means = union_all(drift.quantity_means(lines).select(F.lit(name).alias("scope"), "*") for name, lines in scopes.items())
+    means = stack("scope", {name: drift.quantity_means(lines) for name, lines in scopes.items()})
     return drift.with_verdict(means, data.baseline_mean, threshold)
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from basketcast.functions.dates import iso_year_week, next_week_window
 from basketcast.operators import merges
 from basketcast.operators.calendars import PurchaseCalendar
-from basketcast.operators.panels import Panel, unfold
+from basketcast.operators.panels import Panel
 from basketcast.operators.sales import last_sale_day, weekly_totals
 from basketcast.operators.sampling import draw_exactly, share_of
-from basketcast.runtime import DEFAULT_SEED, concurrently, materialise, output_folder, union_all
+from basketcast.runtime import DEFAULT_SEED, concurrently, output_folder, stack, union_all
 from basketcast.sources.inputs import DataFolder
 from basketcast.sources.schemas import ATTRIBUTES, PAIR, PANEL_KEY
 from basketcast.sources.tables import MergedTable
@@ -28,8 +28,8 @@ def weekly_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_purchases_iso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by ISO week that keep cancelled lines; ``target`` says whether anything was bought."""
     totals = weekly_totals(DataFolder(spark, data_dir).purchases, keep_zero=True)
-    target = (F.col("items") > 0).cast("int").alias("target")
-    return totals.withColumns(iso_year_week("week_start")).select(*PAIR, "year", "week", "items", "first_purchase", target)
+    labelled = totals.withColumns(iso_year_week("week_start") | {"target": (F.col("items") > 0).cast("int")})
+    return labelled.select(*PAIR, "year", "week", "items", "first_purchase", "target")
 
 
 def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,9 @@ def sample_exact(
 ) -> DataFrame:
     """Two repeatable draws of exact size from the experiment panel: training rows, and a few rows to look at."""
     data = DataFolder(spark, data_dir)
-    panel = Panel.active(data.purchases, data.products).stored()
+    panel = Panel.active(data.purchases, data.products)
     draws = {"train": _draw(panel.split("train"), n_train, seed), "display": _draw(panel, n_display, seed)}
-    return union_all(rows.select(F.lit(name).alias("draw"), "*") for name, rows in draws.items())
+    return stack("draw", draws)
 
 
 def sample_fraction(
@@ -106,10 +106,7 @@ def update_dense_panel(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _draw(panel: Panel, size: int, seed: int) -> DataFrame:
-    """A draw goes over its source several times, so the pairs are stored and only the weeks are unfolded anew."""
-    if size >= panel.n_rows:
-        return panel.rows()
-    return draw_exactly(unfold(materialise(panel.grid())), PANEL_KEY, size, seed)
+    return panel.rows() if size >= panel.n_rows else draw_exactly(panel.rows(), PANEL_KEY, size, seed)
 
 
 def _catch_up(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.dates import monday_of, week_start
 from basketcast.models.classifier import LearnedModel
-from basketcast.models.learners import DecisionTree
 from basketcast.models.production import ProductionFit, forecast
 from basketcast.models.serving import DEFAULT_LIST_LENGTH, top_offers
 from basketcast.models.store import ModelStore, Release, RunLog
@@ -28,18 +27,17 @@ def train_production_tree(
     model_dir: str | None = None,
     out_dir: str | None = None,
     calendar: bool = False,
-    min_leaf_share: float = 0.0,
 ) -> DataFrame:
     """Train on history and all batches, log and release the model, and write next week's pairs to ``forecasts``.
 
-    Returns the scored validation weeks. ``calendar`` adds calendar parts to the features; a positive
-    ``min_leaf_share`` bounds the size of the tree.
+    Returns the scored validation weeks. ``calendar`` adds calendar parts to the features.
     """
     data = DataFolder(spark, data_dir)
     data.core_tables()
-    fit = ProductionFit.of(data.transactions, data.dimensions, DecisionTree(min_weight_fraction_leaf=min_leaf_share), calendar)
+    fit = ProductionFit.of(data.transactions, data.dimensions, calendar)
     scored = validate_and_release(fit, data, ModelStore(spark, output_folder(spark, model_dir)))
-    write_pair_file(forecast(fit.model, fit.panel), f"{output_folder(spark, out_dir)}/{FORECASTS}", data.latest_batch_no or 0)
+    folder = f"{output_folder(spark, out_dir)}/{FORECASTS}"
+    write_pair_file(forecast(fit.model, fit.panel), folder, data.latest_batch_no or 0)
     return scored
 
 
@@ -72,7 +70,8 @@ def learned_priority_list(
     if release is None or release.kind != LearnedModel.kind:
         release = store.promote(_stage(ProductionFit.of(data.transactions, data.dimensions), data, store))
     model = LearnedModel.load(store.path_of(release.folder), data.dimensions)
-    scored = model.classifier.score(data.dimensions.all_pairs().withColumn("week_start", monday_of(model.next_week)))
+    candidates = data.dimensions.all_pairs().withColumn("week_start", monday_of(model.next_week))
+    scored = model.classifier.score(candidates, PAIR)
     table = f"{output_folder(spark, out_dir)}/learned_priority_lists"
     return publish_offers(top_offers(scored, data.products, length), model.next_week, table)
 

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.dates import iso_year_week
 from basketcast.functions.values import bigint
 from basketcast.operators import activity, distributions, profiling
-from basketcast.operators.calendars import PurchaseCalendar
+from basketcast.operators.calendars import PurchaseCalendar, bought_weeks
 from basketcast.operators.panels import Panel
-from basketcast.runtime import union_all
+from basketcast.runtime import materialise, stack, union_all
 from basketcast.sources.inputs import DataFolder
 
 
@@ -20,27 +18,25 @@ def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers and products are on file, in the experiment panel, and really buying or selling."""
     data = DataFolder(spark, data_dir)
     panel = Panel.active(data.purchases, data.products)
-    entities = {
-        "customer": (data.customers, panel.spans),
-        "product": (data.products, data.products.where(F.lit(panel.n_rows > 0))),
+    products = data.products.where(F.lit(panel.n_rows > 0))
+    coverage = {
+        "customer": profiling.id_coverage("customer_id", data.customers, panel.spans, panel.positives()),
+        "product": profiling.id_coverage("product_id", data.products, products, panel.positives()),
     }
-    return union_all(
-        profiling.id_coverage(f"{entity}_id", listed, in_panel, panel.positives()).select(F.lit(entity).alias("entity"), "*")
-        for entity, (listed, in_panel) in entities.items()
-    )
+    return stack("entity", coverage)
 
 
 def weekly_positive_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand over time: how many pairs of customer and catalogue product bought in each week."""
     data = DataFolder(spark, data_dir)
-    purchases = activity.catalogue_purchases(data.purchases, data.products)
+    purchases = activity.catalogue_purchases(bought_weeks(data.purchases), data.products)
     return purchases.groupBy("week_start").agg(F.count("*").alias("n_positive"))
 
 
 def panel_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many rows of the experiment panel each column is missing."""
     data = DataFolder(spark, data_dir)
-    customers, products, weeks = Panel.active(data.purchases, data.products).factors(data.dimensions)
+    customers, products, weeks = Panel.active(data.purchases, data.products, lazy_labels=True).factors(data.dimensions)
     weeks = weeks.withColumns(iso_year_week("week_start") | {"target": bigint(0)})
     profiles = (profiling.column_profile(factor, weight="weight") for factor in (customers, products, weeks))
     return union_all(profiles).drop("role")
@@ -49,30 +45,27 @@ def panel_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes, class balance and date range of the experiment panel and of the production panel."""
     data = DataFolder(spark, data_dir)
-    calendar = PurchaseCalendar.of(data.purchases)
-    panels = {
-        "active": replace(Panel.active(data.purchases, data.products), bought=calendar.bitmaps),
-        "dense": Panel.dense(calendar),
-    }
-    return union_all(profiling.summarise_panel(panel).select(F.lit(name).alias("panel"), "*") for name, panel in panels.items())
+    active = Panel.active(data.purchases, data.products)
+    panels = {"active": active, "dense": Panel.dense(PurchaseCalendar.of_bitmaps(active.bought))}
+    return stack("panel", {name: profiling.summarise_panel(panel) for name, panel in panels.items()})
 
 
 def split_distribution(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The size and date histogram of the experiment panel's train, validation and test sets."""
     data = DataFolder(spark, data_dir)
-    return profiling.split_histogram(Panel.active(data.purchases, data.products), bins)
+    return profiling.split_histogram(Panel.active(data.purchases, data.products, lazy_labels=True), bins)
 
 
 def basket_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different catalogue products each customer buys in a week."""
     data = DataFolder(spark, data_dir)
-    return activity.weekly_breadth(data.purchases, data.products)
+    return activity.weekly_breadth(bought_weeks(data.purchases), data.products)
 
 
 def product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many weeks each catalogue product sold."""
     data = DataFolder(spark, data_dir)
-    return activity.selling_weeks(data.purchases, data.products)
+    return activity.selling_weeks(bought_weeks(data.purchases, ["product_id"]), data.products)
 
 
 def profile_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
@@ -102,9 +95,10 @@ def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measure_counts(data: DataFolder) -> DataFrame:
+    bought = materialise(bought_weeks(data.purchases))
     return distributions.value_counts(
         {
-            "basket_breadth": activity.weekly_breadth(data.purchases, data.products).select("n_products"),
-            "product_activity": activity.selling_weeks(data.purchases, data.products).select("activity_key"),
+            "basket_breadth": activity.weekly_breadth(bought, data.products).select("n_products"),
+            "product_activity": activity.selling_weeks(bought, data.products).select("activity_key"),
         }
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from basketcast.models import pair_rate
 from basketcast.models.base import PurchaseModel, predicted
-from basketcast.models.learners import DecisionTree
 from basketcast.models.production import ProductionFit, forecast
 from basketcast.models.store import ModelStore, Release
 from basketcast.operators.calendars import HISTORY, GrowingCalendar, PurchaseCalendar
@@ -41,7 +40,12 @@ class Decision:
 
     @classmethod
     def take(
-        cls, batch_no: int | None, old_mean: float | None, new_mean: float | None, model_batch: int | None, threshold: float
+        cls,
+        batch_no: int | None,
+        old_mean: float | None,
+        new_mean: float | None,
+        model_batch: int | None,
+        threshold: float,
     ) -> Decision:
         if has_drifted(old_mean, new_mean, threshold):
             return cls(batch_no, old_mean, new_mean, "retrain", batch_no)
@@ -58,7 +62,6 @@ def daily_refresh(
     model_dir: str | None = None,
     out_dir: str | None = None,
     threshold: float = DRIFT_THRESHOLD,
-    min_leaf_share: float = 0.0,
 ) -> DataFrame:
     """Test the newest batch for drift, retrain the tree only then, and write the batch's pairs to ``predictions``.
 
@@ -68,15 +71,14 @@ def daily_refresh(
     data = DataFolder(spark, data_dir)
     data.core_tables()
     store, folder = ModelStore(spark, output_folder(spark, model_dir)), f"{output_folder(spark, out_dir)}/{PREDICTIONS}"
-    tree = DecisionTree(min_weight_fraction_leaf=min_leaf_share)
 
     decision, is_pending = _decide_once(data, store, threshold)
     if decision.retrains and is_pending:
-        fit = ProductionFit.of(data.transactions, data.dimensions, tree)
+        fit = ProductionFit.of(data.transactions, data.dimensions)
         validate_and_release(fit, data, store)
         model = fit.model
     else:
-        model = _standing_model(data, store, tree, decision.old_mean)
+        model = _standing_model(data, store, decision.old_mean)
 
     scored = materialise(model.predict_lines(data.latest_batch))
     if decision.batch_no is None:
@@ -138,12 +140,12 @@ def _decide_once(data: DataFolder, store: ModelStore, threshold: float) -> tuple
     return Decision(**record), against == standing.folder
 
 
-def _standing_model(data: DataFolder, store: ModelStore, tree: DecisionTree, baseline: float | None) -> PurchaseModel:
+def _standing_model(data: DataFolder, store: ModelStore, baseline: float | None) -> PurchaseModel:
     """The model in use. An empty store first gets a tree of the history alone, under the existing baseline."""
     release = store.current()
     if release is not None:
         return store.load(release, data)
-    model = ProductionFit.of(data.purchases, data.dimensions, tree).model
+    model = ProductionFit.of(data.purchases, data.dimensions).model
     store.promote(store.stage(model, baseline))
     return model
 
@@ -169,6 +171,7 @@ def _fit_and_score(data: DataFolder, decisions: list[Decision], models: str, fol
     version_of = {each.batch_no: HISTORY if each.model_batch is None else each.model_batch for each in decisions}
     rates = pair_rate.save_versions(GrowingCalendar.of(data.transactions), sorted(set(version_of.values())), models)
     in_use = [{"batch_no": number, "version": version} for number, version in version_of.items()]
-    pairs = data.batches.select(*BATCH_PAIR).distinct().join(small_frame(data.spark, in_use, "batch_no int, version int"), "batch_no")
+    versions = small_frame(data.spark, in_use, "batch_no int, version int")
+    pairs = data.batches.select(*BATCH_PAIR).distinct().join(versions, "batch_no")
     write_pair_files(pairs.join(predicted(rates), ["version", *PAIR], "left_semi"), folder, list(version_of))
     return dict(read_pair_files(data.spark, folder, list(version_of)).groupBy("batch_no").count().collect())

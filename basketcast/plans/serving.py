@@ -30,7 +30,9 @@ def buyers_for_product(spark: SparkSession, data_dir: str, model_dir: str | None
     return serving.likely_buyers(saved_model(data, model_dir), asked, data.customers)
 
 
-def other_buyers(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+def other_buyers(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """With each single-pair answer, how many others are predicted to buy the product.
 
     The buyers themselves are stored once per product, in ``product_buyers``; see ``serving.other_buyers_of``.
@@ -43,7 +45,9 @@ def other_buyers(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     return serving.with_buyer_counts(serving.answer_pairs(model, data.requests), buyers).drop("week_start", "week_end")
 
 
-def recommend_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None, order: str = "catalog") -> DataFrame:
+def recommend_requests(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, order: str = "catalog"
+) -> DataFrame:
     """The products predicted for each request's customer, first by ``catalog`` order or by ``probability``."""
     data = DataFolder(spark, data_dir)
     return serving.recommend(saved_model(data, model_dir), data.requests, data.products, order)

@@ -6,7 +6,7 @@ import json
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any, TypeVar
@@ -31,7 +31,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The jobs plan many small queries; these three cut the fixed cost of each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("basketcast").config(map=recommended | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -69,12 +72,13 @@ def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = ROWS_PER_T
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
 
 
-def before_fan_out(rows: DataFrame, keys: Sequence[str], n_out: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Partition rows by the ``n_out`` rows that they will become; Spark would go by their present size.
+def before_fan_out(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """Share rows that are about to multiply among ``n_tasks`` tasks; Spark would go by their present size.
 
     The keys are hashed first, or Spark could take an earlier shuffle on them for this one and coalesce it.
+    Each task gets its rows in a fixed order, so that a seeded fit on them is repeatable.
     """
-    return rows.repartition(task_count(rows.sparkSession, n_out, rows_per_task), F.xxhash64(*keys))
+    return rows.repartition(n_tasks, F.xxhash64(*keys)).sortWithinPartitions(*keys)
 
 
 def constant(value: Any, data_type: str) -> Column:
@@ -92,6 +96,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def stack(column: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
+    """All rows of the frames, each with its frame's key in a new first ``column``."""
+    return union_all(rows.select(F.lit(key).alias(column), "*") for key, rows in frames.items())
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
 ) -> list[Result]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.values import nan_to_null
 from basketcast.operators.dimensions import Dimensions
-from basketcast.runtime import union_all
+from basketcast.runtime import small_frame, union_all
 from basketcast.sources import files, schemas
 from basketcast.sources.names import BATCH_FILE
 from basketcast.sources.pair_files import read_pair_lines
@@ -51,30 +52,31 @@ class DataFolder:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        """Every delivered order line with its ``file_name`` and ``batch_no``, which is null for a stray file.
+        """Every delivered order line with its ``file_name``, the lines of stray files included.
 
         Stray files that lie loose in the folder are never opened: they may be half written.
         """
         parts = [self._table("purchase_batches", schemas.DELIVERIES, optional=True)]
         for name in files.list_names(self.spark, self.path, BATCH_FILE.glob):
-            if BATCH_FILE.matches(name):
+            if BATCH_FILE.parse(name) is not None:
                 lines = schemas.conform(self.spark.read.parquet(f"{self.path}/{name}"), schemas.PURCHASES, name)
                 parts.append(lines.withColumn("file_name", F.lit(name)))
-        return with_batch_no(union_all(part.select(*schemas.DELIVERIES) for part in parts))
+        return union_all(part.select(*schemas.DELIVERIES) for part in parts)
 
     @property
     def batches(self) -> DataFrame:
         """The order lines of all batches, with ``batch_no``."""
-        return self.deliveries.where(F.col("batch_no").isNotNull()).drop("file_name")
-
-    @property
-    def batch_list(self) -> DataFrame:
-        """The ``batch_no`` of every delivered batch. Only the file name column is read."""
-        return with_batch_no(self.deliveries.select("file_name").distinct()).select("batch_no").dropna().distinct()
+        return BATCH_FILE.numbered(self.deliveries)
 
     @cached_property
     def batch_numbers(self) -> list[int]:
-        return sorted(row.batch_no for row in self.batch_list.collect())
+        """The number of every delivered batch, ascending. Only the file name column is read."""
+        names = self.deliveries.select("file_name").distinct().collect()
+        return sorted({BATCH_FILE.parse(row.file_name) for row in names} - {None})
+
+    @property
+    def batch_list(self) -> DataFrame:
+        return batch_frame(self.spark, self.batch_numbers)
 
     @property
     def latest_batch_no(self) -> int | None:
@@ -122,8 +124,8 @@ class DataFolder:
         raise InputError(f"the input table {name} is missing: {path}")
 
 
-def with_batch_no(deliveries: DataFrame) -> DataFrame:
-    return deliveries.select(BATCH_FILE.number("file_name").alias("batch_no"), "*")
+def batch_frame(spark: SparkSession, numbers: Sequence[int]) -> DataFrame:
+    return small_frame(spark, [{"batch_no": number} for number in numbers], "batch_no int")
 
 
 def _without_nan(rows: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_DIGITS = 9
@@ -18,10 +19,6 @@ class NumberedName:
     prefix: str
     suffix: str
 
-    @property
-    def _pattern(self) -> str:
-        return f"{re.escape(self.prefix)}([0-9]{{1,{MAX_DIGITS}}}){re.escape(self.suffix)}"
-
     @property
     def glob(self) -> str:
         """A path pattern that covers every such name, and a few strays."""
@@ -34,17 +31,36 @@ class NumberedName:
         """Every name of one number, with and without leading zeros: a filter that scans can push down."""
         return [f"{self.prefix}{number:0{width}d}{self.suffix}" for width in range(len(str(number)), MAX_DIGITS + 1)]
 
-    def matches(self, name: str) -> bool:
-        return re.fullmatch(self._pattern, name) is not None
+    def parse(self, name: str) -> int | None:
+        """The number in a name, or None for a stray."""
+        match = re.fullmatch(f"{re.escape(self.prefix)}([0-9]{{1,{MAX_DIGITS}}}){re.escape(self.suffix)}", name)
+        return int(match[1]) if match else None
+
+    def fits(self, name: Column) -> Column:
+        """True unless the name is a stray. It is tested on every order line, where a pattern would be slow."""
+        n_digits = F.octet_length(name) - len(self.prefix + self.suffix)
+        is_framed = name.startswith(self.prefix) & name.endswith(self.suffix) & n_digits.between(1, MAX_DIGITS)
+        return is_framed & (F.ltrim(self._middle(name), F.lit(string.digits)) == "")
 
-    def number(self, name: Column | str) -> Column:
-        """The number in a name, or null for a stray."""
-        return F.regexp_extract(name, rf"\A{self._pattern}\z", 1).try_cast("int")
+    def number(self, name: Column) -> Column:
+        """The number in a name that ``fits``."""
+        return self._middle(name).try_cast("int")
+
+    def number_or_null(self, name: Column) -> Column:
+        return F.when(self.fits(name), self.number(name))
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``file_name`` is no stray, with its ``batch_no`` in its place."""
+        name = F.col("file_name")
+        return rows.where(self.fits(name)).select(self.number(name).alias("batch_no"), "*").drop("file_name")
 
     def in_path(self, path: Column | str) -> Column:
         """The name within a file's path: that of the file itself, or of the folder holding a part file."""
         return F.regexp_extract(path, rf".*/({re.escape(self.prefix)}[^/]*)(/[^/]*)?\z", 1)
 
+    def _middle(self, name: Column) -> Column:
+        return F.substring(name, len(self.prefix) + 1, F.octet_length(name) - len(self.prefix + self.suffix))
+
 
 # The weekly order files, and the files of predicted pairs that are exchanged for them.
 BATCH_FILE = NumberedName("batch_t", ".parquet")

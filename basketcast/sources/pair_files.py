@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.text import ID_DIGITS
-from basketcast.runtime import concurrently, output_folder
+from basketcast.runtime import concurrently, output_folder, stack
 from basketcast.sources import files
 from basketcast.sources.names import PAIR_FILE
 from basketcast.sources.schemas import BATCH_PAIR, BATCH_PAIRS, PAIR, PAIRS, SUBMITTED_LINES, ddl, empty_frame
 from basketcast.sources.tables import write_table
 
-_FIELD = rf"[ \r]*({ID_DIGITS})[ \r]*"
+_FIELD = rf"[ \r]*+{ID_DIGITS}[ \r]*+"
 _PAIR_LINE = rf"\A{_FIELD},{_FIELD}\z"
 
 
@@ -41,14 +41,13 @@ def read_pair_files(spark: SparkSession, folder: str, batch_numbers: Sequence[in
     """Read back outputs written by this library, line for line, with their ``batch_no``."""
     if not batch_numbers:
         return empty_frame(spark, BATCH_PAIRS)
-    paths = [f"{folder}/{PAIR_FILE.format(number)}" for number in batch_numbers]
-    pairs = spark.read.csv(paths, schema=ddl(PAIRS), mode="FAILFAST")
-    return pairs.select(PAIR_FILE.number(PAIR_FILE.in_path("_metadata.file_path")).alias("batch_no"), *PAIR)
+    outputs = {n: spark.read.csv(f"{folder}/{PAIR_FILE.format(n)}", ddl(PAIRS), mode="FAILFAST") for n in batch_numbers}
+    return stack("batch_no", outputs)
 
 
 def read_pair_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The unparsed lines of the prediction files in a folder, as ``file_name`` and ``line_text``."""
-    names = [name for name in files.list_names(spark, folder, PAIR_FILE.glob) if PAIR_FILE.matches(name)]
+    names = [name for name in files.list_names(spark, folder, PAIR_FILE.glob) if PAIR_FILE.parse(name) is not None]
     if not names:
         return empty_frame(spark, SUBMITTED_LINES)
     lines = spark.read.text([f"{folder}/{name}" for name in names], lineSep="\n")
@@ -60,14 +59,15 @@ def parse_pair_lines(lines: DataFrame) -> DataFrame:
 
     The rule is stricter than the CSV reader's, which would accept signs and quotes.
     """
-    ids = [F.regexp_extract("line_text", _PAIR_LINE, n).try_cast("bigint").alias(key) for n, key in enumerate(PAIR, 1)]
-    numbered = lines.withColumn("batch_no", PAIR_FILE.number("file_name"))
-    return numbered.where(F.col("batch_no").isNotNull() & F.col("line_text").rlike(_PAIR_LINE)).select("batch_no", *ids)
+    ids = [F.substring_index("line_text", ",", end).try_cast("bigint").alias(key) for end, key in zip((1, -1), PAIR)]
+    return PAIR_FILE.numbered(lines).where(_is_well_formed()).select("batch_no", *ids)
 
 
 def unusable_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``parse_pair_lines`` leaves out, with their file name and a ``reason``."""
-    reason = F.when(PAIR_FILE.number("file_name").isNull(), "stray_file").when(
-        ~F.coalesce(F.col("line_text").rlike(_PAIR_LINE), F.lit(False)), "malformed_line"
-    )
+    reason = F.when(~PAIR_FILE.fits(F.col("file_name")), "stray_file").when(~_is_well_formed(), "malformed_line")
     return lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def _is_well_formed() -> Column:
+    return F.coalesce(F.col("line_text").rlike(_PAIR_LINE), F.lit(False))

@@ -52,6 +52,7 @@ BATCH_PAIRS: Schema = {"batch_no": "int"} | PAIRS
 PAIR = list(PAIRS)
 BATCH_PAIR = list(BATCH_PAIRS)
 PANEL_KEY = [*PAIR, "week_start"]
+LABELLED = [*PANEL_KEY, "target"]
 
 CUSTOMER_ATTRIBUTES = list(CUSTOMERS)[1:]
 PRODUCT_ATTRIBUTES = list(PRODUCTS)[1:]

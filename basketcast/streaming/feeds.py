@@ -5,11 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketcast.sources import schemas
-from basketcast.sources.inputs import DataFolder, with_batch_no
+from basketcast.sources.inputs import DataFolder
 from basketcast.sources.names import BATCH_FILE
 from basketcast.sources.schemas import Schema
 
@@ -34,10 +33,10 @@ class Feed:
         table = self._read("{purchase_batches.parquet}", schemas.DELIVERIES | _IN_MILLISECONDS)
         loose = self._read(BATCH_FILE.glob, schemas.PURCHASES | _IN_MILLISECONDS)
         loose = loose.withColumn("file_name", BATCH_FILE.in_path("_metadata.file_path"))
-        return with_batch_no(schemas.conform(table.unionByName(loose), schemas.DELIVERIES, "purchase_batches"))
+        return schemas.conform(table.unionByName(loose), schemas.DELIVERIES, "purchase_batches")
 
     def batches(self) -> DataFrame:
-        return self.deliveries().where(F.col("batch_no").isNotNull()).drop("file_name")
+        return BATCH_FILE.numbered(self.deliveries())
 
     def requests(self) -> DataFrame:
         return self._read("{service_requests.parquet}", schemas.SERVICE_REQUESTS)

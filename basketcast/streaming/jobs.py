@@ -18,8 +18,9 @@ from basketcast.models.base import predicted
 from basketcast.operators import backtest, drift, merges
 from basketcast.operators.sales import incomplete_reason, sales, weekly_totals
 from basketcast.plans.scoring import PREDICTIONS, saved_model
-from basketcast.runtime import concurrently, materialise, output_folder, small_frame
-from basketcast.sources.inputs import DataFolder
+from basketcast.runtime import concurrently, materialise, output_folder
+from basketcast.sources.inputs import DataFolder, batch_frame
+from basketcast.sources.names import BATCH_FILE
 from basketcast.sources.pair_files import parse_pair_lines, write_pair_file
 from basketcast.sources.schemas import BATCH_PAIR, BATCH_PAIRS, PAIRS, PANEL_KEY, PURCHASES, Schema
 from basketcast.sources.tables import MergedTable, read_table, replace_partitions, write_table
@@ -52,7 +53,8 @@ def stream_ingest_batches(
     """
     feed, folder = Feed(DataFolder(spark, data_dir), every, files_per_step), f"{output_folder(spark, out_dir)}/ingest"
     outcome = F.when(F.isnull("batch_no"), "stray_file").otherwise(F.coalesce(incomplete_reason(), F.lit(ACCEPTED)))
-    lines = feed.deliveries().withColumns({"week_start": week_start("purchase_date"), "outcome": outcome})
+    lines = feed.deliveries().withColumn("batch_no", BATCH_FILE.number_or_null(F.col("file_name")))
+    lines = lines.withColumns({"week_start": week_start("purchase_date"), "outcome": outcome})
     table = f"{folder}/lines"
     feed.run(lines.writeStream.format("parquet").option("path", table).partitionBy("outcome", "batch_no"), folder)
     landed = read_table(spark, table, dict(lines.dtypes))
@@ -163,8 +165,7 @@ def stream_backtest(
         touched = distinct_values(lines, "batch_no")
         realised.add(sales(lines).select(*BATCH_PAIR).distinct(), touched, step)
         matched = backtest.match_pairs(handed_in, realised.read()).where(F.col("batch_no").isin(touched))
-        batches = small_frame(spark, [{"batch_no": number} for number in touched], "batch_no int")
-        counts = batches.join(backtest.count_pairs(matched), "batch_no", "left").fillna(0)
+        counts = batch_frame(spark, touched).join(backtest.count_pairs(matched), "batch_no", "left").fillna(0)
         replace_partitions(counts.withColumns(backtest.pair_scores()), table, ["batch_no"])
 
     feed.run(feed.batches().writeStream.foreachBatch(rescore), folder)

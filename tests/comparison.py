@@ -9,13 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("purchases", "purchase_batches", "customers", "products", "submitted_lines", "service_requests", "drift_baseline")
+from tests.folders import STORED_SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run SQL over a data folder. Tables are loaded whole, because Parquet statistics say nothing about NaN."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in STORED_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.execute(f"CREATE TABLE {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
@@ -36,7 +36,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=field.name)
         elif not left.equals(right):
             row = next(n for n, (one, other) in enumerate(zip(left, right)) if one != other)
-            raise AssertionError(f"{field.name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+            found, wanted = (rows.slice(row, 1).to_pylist() for rows in (actual, expected))
+            raise AssertionError(f"{field.name}: {found} != {wanted}")
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

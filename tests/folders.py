@@ -99,8 +99,8 @@ def worked_example() -> Tables:
 def habit_tables(seed: int = 1) -> Tables:
     """A rule to learn: little is bought but cans, and those by kiosks. Kiosk 13 has no history."""
     chance = random.Random(seed)
-    customers = [(n, n % 3, "KIOSK" if n % 2 else "DINER", chance.random(), chance.random(), 2, 1) for n in range(1, 26)]
-    products = [(n, f"Brand {n % 3}", "FIZZY", None, "DAILY", "CAN" if n % 2 else "GLASS", 0.5) for n in range(101, 109)]
+    customers = [(n, n % 3, ("DINER", "KIOSK")[n % 2], chance.random(), chance.random(), 2, 1) for n in range(1, 26)]
+    products = [(n, f"Brand {n % 3}", "FIZZY", None, "DAILY", ("GLASS", "CAN")[n % 2], 0.5) for n in range(101, 109)]
     customers[4] = (5, None, "KIOSK", NAN, INF, None, None)
     buyers = [n for n in range(1, 26) if n != 13]
 
@@ -159,13 +159,26 @@ def awkward_tables(seed: int = 7) -> Tables:
         odd = (None, "", f" {key} ", f"00{key}", f"{key}.0", f"+{key}", f"{key}\n", f"\t{key}", "１", "9" * 19, "77")
         return pick(str(key), *odd, rate=0.35)
 
+    def latitude() -> float | None:
+        return pick(chance.uniform(-30, -20), NAN, None, INF, rate=0.3)
+
     def pair_line() -> str:
         c, p = chance.randrange(1, 17), chance.randrange(10, 15)
-        odd = ("", "customer_id,product_id", f"{c},{p},1", f"{c},", f'"{c}",{p}', f"-{c},{p}", f"{c}.0,{p}", f"{c},{p}\n")
-        return pick(f"{c},{p}", f" 0{c} ,\r{p}\r", f"{c},{'1' * 19}", *odd, rate=0.3)
+        odd = ("", "customer_id,product_id", f"{c},{p},1", f"{c},", f'"{c}",{p}', f"-{c},{p}", f"{c}.0,{p}")
+        return pick(f"{c},{p}", f" 0{c} ,\r{p}\r", f"{c},{'1' * 19}", *odd, f"{c},{p}\n", rate=0.3)
 
     numbers = ("0", "1", "2", "002", "10")
-    strays = ("batch_tx.parquet", "batch_t11.parquet\n", "Batch_t12.parquet", "batch_t1234567890.parquet", "batch_t3xparquet")
+    strays = (
+        "batch_tx.parquet",
+        "batch_t11.parquet\n",
+        "Batch_t12.parquet",
+        "batch_t1234567890.parquet",
+        "batch_t3xparquet",
+        "batch_t.parquet",
+        "batch_t+13.parquet",
+        "batch_t14 .parquet",
+        "batch_t1５.parquet",
+    )
     names = [f"batch_t{number}.parquet" for number in numbers] + list(strays)
     deliveries = [delivery(name, week) for week, name in enumerate(names) for _ in range(40)]
     deliveries += [
@@ -187,10 +200,7 @@ def awkward_tables(seed: int = 7) -> Tables:
         )
         for number in range(200)
     ]
-    customers = [
-        (n, pick(n % 3, None), text(), pick(chance.uniform(-30, -20), NAN, None, INF, rate=0.3), 0.1, pick(n % 4, None), None)
-        for n in (*range(1, 17), 18)
-    ]
+    customers = [(n, pick(n % 3, None), text(), latitude(), 0.1, pick(n % 4, None), None) for n in (*range(1, 17), 18)]
     sizes = (0.125, 0.355, 0.375, 1000.0, None, NAN, INF, -INF, -0.001, 2.675, 0.005)
     return {
         "purchases": purchases + purchases[:30],
@@ -198,7 +208,9 @@ def awkward_tables(seed: int = 7) -> Tables:
         "customers": [*customers, (17, 9, "LATE TYPE", 5.0, 7.0, 9, 2)],
         "products": [(n, text(), text(), text(), None, text(), size) for n, size in enumerate(sizes, 10)],
         "submitted_lines": [
-            (f"pares_pred_batch_t{number}.csv", pair_line()) for number in ("1", "01", "2", "5", "7", "2_old") for _ in range(25)
+            (f"pares_pred_batch_t{number}.csv", pair_line())
+            for number in ("1", "01", "2", "5", "7", "2_old")
+            for _ in range(25)
         ],
         "service_requests": requests + requests[::7],
         "drift_baseline": [("items", 4.4), ("Items", 1.0)],

@@ -16,7 +16,8 @@ def test_every_job_is_a_documented_command():
 
 
 def test_options_reach_the_job_with_their_types(spark, example_dir, tmp_path, capsys):
-    cli.main(["clean_purchases", example_dir, "--keep-zero", "--out-dir", str(tmp_path), "--save", f"{tmp_path}/result"])
+    options = ["--keep-zero", "--out-dir", str(tmp_path), "--save", f"{tmp_path}/result"]
+    cli.main(["clean_purchases", example_dir, *options])
     assert spark.read.parquet(f"{tmp_path}/result").count() == spark.read.parquet(f"{tmp_path}/sales").count() == 5
     cli.main(["detect_drift", example_dir, "--threshold", "0.6"])
     assert capsys.readouterr().out.count("false") == 2

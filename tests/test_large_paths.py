@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from basketcast.models import categories, preparation
+from basketcast.models import categories
 from basketcast.operators import joins, ordering
 from basketcast.plans import features, ingestion, monitoring, panels, serving
 from tests.comparison import assert_same_rows, run_sql, tuples
@@ -19,7 +19,6 @@ def everything_is_large(monkeypatch, no_broadcast):
     monkeypatch.setattr(joins, "INLINE_KEYS", 3)
     monkeypatch.setattr(ordering, "SINGLE_WINDOW_ROWS", 0)
     monkeypatch.setattr(categories, "INLINE_VALUES", 0)
-    monkeypatch.setattr(preparation, "DENSE_WIDTH", 0)
 
 
 @pytest.mark.parametrize(
@@ -60,7 +59,9 @@ def test_running_totals_carry_over_from_range_to_range(spark, everything_is_larg
         members = list(group)
         expected += [(*row, sum(weight for *_, weight in members[:n])) for n, row in enumerate(members)]
     frame = spark.createDataFrame(rows, "name string, position int, weight int").repartition(3)
-    totals = ordering.with_total_before(frame, "before", F.col("weight"), group_by=["name"], order_by=["position"], n_rows=500)
+    totals = ordering.with_total_before(
+        frame, "before", F.col("weight"), group_by=["name"], order_by=["position"], n_rows=500
+    )
     assert tuples(totals) == expected
 
 

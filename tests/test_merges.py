@@ -19,7 +19,8 @@ MERGES = {
 
 def awkward_without(folder, *batch_names):
     rows = awkward_tables()
-    return write_folder(folder, rows | {"purchase_batches": [r for r in rows["purchase_batches"] if r[0] not in batch_names]})
+    delivered = [row for row in rows["purchase_batches"] if row[0] not in batch_names]
+    return write_folder(folder, rows | {"purchase_batches": delivered})
 
 
 @pytest.mark.parametrize("job", MERGES)

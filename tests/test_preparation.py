@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketcast.models import categories, preparation
+from basketcast.models import categories
 from basketcast.models.categories import CategoryCounts
 from basketcast.models.numeric import NUMERIC_FILLS, SCALERS, summarise_numbers
-from basketcast.models.preparation import FeaturePreparation, TrainingProfile
+from basketcast.models.preparation import FeaturePreparation, TrainingProfile, read_vectors
 from basketcast.operators.panels import Panel
 from basketcast.plans import features
 from basketcast.runtime import small_frame
@@ -20,11 +20,12 @@ from tests.comparison import tuples
 
 def test_every_fill_and_scaler_agrees_with_numpy_on_weighted_values(spark):
     chance = random.Random(11)
-    columns = {
-        f"feature {n}": [(1e9 * (n % 2) + chance.randrange(8) ** 2, chance.randint(1, 4)) for _ in range(chance.randint(1, 6))]
-        + [(None, chance.randint(1, 12))] * chance.randint(0, 1)
-        for n in range(200)
-    }
+
+    def weighted_values(offset):
+        present = [(offset + chance.randrange(8) ** 2, chance.randint(1, 4)) for _ in range(chance.randint(1, 6))]
+        return present + [(None, chance.randint(1, 12))] * chance.randint(0, 1)
+
+    columns = {f"feature {n}": weighted_values(1e9 * (n % 2)) for n in range(200)}
     records = [{"feature": name, "value": v, "weight": w} for name, cells in columns.items() for v, w in cells]
     summaries = summarise_numbers(small_frame(spark, records, "feature string, value double, weight bigint"))
     for name, cells in columns.items():
@@ -63,18 +64,19 @@ def test_a_profile_from_the_factors_equals_one_from_the_rows(spark, awkward_dir)
 
 
 def test_features_are_chosen_by_type_unless_excluded(spark):
-    rows = small_frame(spark, [{}], "customer_id bigint, zone string, rating float, opened date, target int, items double")
+    columns = "customer_id bigint, zone string, rating float, opened date, target int, items double"
+    rows = small_frame(spark, [{}], columns)
     profile = TrainingProfile.of_rows(rows, exclude=["customer_id"])
     assert (profile.numeric_features, profile.categorical_features) == (["rating"], ["zone"])
 
 
-@pytest.mark.parametrize("is_wide", [False, True])
-def test_stored_vectors_match_their_description_and_the_saved_preparation(spark, habit_dir, tmp_path, monkeypatch, is_wide):
-    if is_wide:
-        monkeypatch.setattr(preparation, "DENSE_WIDTH", 0)
-        monkeypatch.setattr(categories, "INLINE_VALUES", 0)
-    described = features.feature_matrix(spark, habit_dir, tmp_path)
-    stored = spark.read.parquet(f"{tmp_path}/feature_matrix")
+@pytest.mark.parametrize("inline_values", [categories.INLINE_VALUES, 0])
+def test_stored_vectors_match_their_description_and_the_saved_preparation(
+    spark, awkward_dir, tmp_path, monkeypatch, inline_values
+):
+    monkeypatch.setattr(categories, "INLINE_VALUES", inline_values)
+    described = features.feature_matrix(spark, awkward_dir, tmp_path)
+    stored = read_vectors(spark, f"{tmp_path}/feature_matrix")
     vectors = {tuple(row[:3]): list(row.features.toArray()) for row in stored.collect()}
     assert len(vectors) == described.count()
     for row in described.collect():
@@ -82,5 +84,5 @@ def test_stored_vectors_match_their_description_and_the_saved_preparation(spark,
         assert vectors[row[:3]] == [*row[5:17], *(float(position in ones) for position in range(12, row.width))]
 
     reloaded = FeaturePreparation.load(spark, f"{tmp_path}/feature_matrix/_preparation")
-    again = reloaded.transform(DataFolder(spark, habit_dir).dimensions.enrich(stored.select(*PANEL_KEY)))
+    again = reloaded.transform(DataFolder(spark, awkward_dir).dimensions.enrich(stored.select(*PANEL_KEY)))
     assert {row[:3]: list(row[3].toArray()) for row in tuples(again, *PANEL_KEY, "features")} == vectors

@@ -37,7 +37,8 @@ def test_training_leaves_a_run_a_report_a_baseline_and_a_forecast(spark, habit_d
     folder, _ = trained
     store = ModelStore(spark, str(folder))
     release = store.current()
-    mean = run_sql(f"WITH {sql.BATCHES} SELECT avg(items) FROM transactions WHERE isfinite(items) AND items > 0", habit_dir)
+    statement = f"WITH {sql.BATCHES} SELECT avg(items) FROM transactions WHERE isfinite(items) AND items > 0"
+    mean = run_sql(statement, habit_dir)
     assert (release.batch_no, release.baseline_mean) == (2, pytest.approx(mean[0][0].as_py()))
     report = spark.read.parquet(f"{store.path_of(release.folder)}/validation/report")
     logged = tuples(RunLog(store).read(), "run_name", "name", "metric_value", "param_value")
@@ -59,9 +60,11 @@ def test_a_customer_without_history_is_offered_what_its_kind_buys(spark, habit_d
 
 def test_the_scoring_and_serving_jobs_accept_the_saved_tree(spark, habit_dir, trained):
     folder, _ = trained
-    answers = tuples(serving.other_buyers(spark, habit_dir, folder), "product_id", "prediction", "n_buyers", "n_other_buyers")
-    assert [(product, n_buyers - n_others) for product, _, n_buyers, n_others in answers] == [row[:2] for row in answers]
-    assert tuples(serving.predict_requests(spark, habit_dir, folder), "product_id", "prediction") == [row[:2] for row in answers]
+    counted = serving.other_buyers(spark, habit_dir, folder)
+    answers = tuples(counted, "product_id", "prediction", "n_buyers", "n_other_buyers")
+    predictions = [row[:2] for row in answers]
+    assert [(product, n_buyers - n_others) for product, _, n_buyers, n_others in answers] == predictions
+    assert tuples(serving.predict_requests(spark, habit_dir, folder), "product_id", "prediction") == predictions
     assert serving.buyers_for_product(spark, habit_dir, folder).count() == answers[1][2] < answers[0][2]
     recommended = serving.recommend_requests(spark, habit_dir, folder).collect()
     assert recommended and all(row.product_id in CANS for row in recommended)
@@ -81,6 +84,8 @@ def test_the_fully_grown_tree_predicts_known_pairs_as_the_pair_rate_model_does(s
     assert_same_rows(fit.model.score(pairs), rates.score(pairs))
 
 
-@pytest.mark.parametrize("job", [production.train_production_tree, production.model_roundtrip, production.learned_priority_list])
+@pytest.mark.parametrize(
+    "job", [production.train_production_tree, production.model_roundtrip, production.learned_priority_list]
+)
 def test_production_jobs_survive_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

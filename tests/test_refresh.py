@@ -14,11 +14,13 @@ from tests.stops import stopped_at
 
 def habit_through(folder, *batch_names):
     tables = habit_tables()
-    return write_folder(folder, tables | {"purchase_batches": [r for r in tables["purchase_batches"] if r[0] in batch_names]})
+    delivered = [row for row in tables["purchase_batches"] if row[0] in batch_names]
+    return write_folder(folder, tables | {"purchase_batches": delivered})
 
 
 def test_nothing_is_written_when_an_input_is_missing(spark, tmp_path):
-    folder = write_folder(tmp_path / "data", {name: rows for name, rows in habit_tables().items() if name != "customers"})
+    tables = {name: rows for name, rows in habit_tables().items() if name != "customers"}
+    folder = write_folder(tmp_path / "data", tables)
     with pytest.raises(InputError, match="customers"):
         refresh.daily_refresh(spark, folder, tmp_path / "models", tmp_path / "out")
     assert [path.name for path in tmp_path.iterdir()] == ["data"]
@@ -54,7 +56,8 @@ def test_a_stopped_refresh_is_finished_without_retraining_twice(spark, habit_dir
 
     finished = refresh.daily_refresh(spark, habit_dir, tmp_path, tmp_path)
     assert set(tuples(finished, "old_mean", "action")) == {(2.0, "retrain")}
-    assert csv_pairs(tmp_path / "predictions/pares_pred_batch_t2.csv") == tuples(finished.where("prediction = 1"), *PAIR)
+    written = csv_pairs(tmp_path / "predictions/pares_pred_batch_t2.csv")
+    assert written == tuples(finished.where("prediction = 1"), *PAIR)
     assert store.current() == released
     assert tuples(RunLog(store).read().where("kind = 'metric'"), "model_path") == [(store.path_of(released.folder),)]
     assert tuples(spark.read.json(f"{tmp_path}/decisions"), "batch_no", "action") == [(2, "retrain")]
@@ -62,7 +65,10 @@ def test_a_stopped_refresh_is_finished_without_retraining_twice(spark, habit_dir
 
 @pytest.mark.parametrize("journal", ["releases", "replayed"])
 def test_a_stopped_replay_resumes_with_the_same_result(spark, sample_dir, tmp_path, journal):
-    with stopped_at(Journal, "add", lambda self, name, record: self.folder.endswith(journal) and record["batch_no"] == 6):
+    def is_sixth_batch(self, name, record):
+        return self.folder.endswith(journal) and record["batch_no"] == 6
+
+    with stopped_at(Journal, "add", is_sixth_batch):
         refresh.refresh_replay(spark, sample_dir, tmp_path, tmp_path)
     finished_before = data_files(tmp_path / "predictions/pares_pred_batch_t5.csv")
 

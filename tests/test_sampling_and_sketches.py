@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketcast.operators import ordering, sampling
 from basketcast.plans import experiments, features, panels, panels_sql, profiles
 from basketcast.plans import shared_sql as sql
-from basketcast.sources.schemas import PANEL_KEY
+from basketcast.sources.schemas import PAIR, PANEL_KEY
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.folders import awkward_tables, write_folder
 
@@ -54,7 +54,8 @@ def test_thinning_keeps_exact_shares_and_favours_no_week(spark, sample_dir):
     drawn = panels.sample_fraction(spark, sample_dir).toArrow().to_pandas()
     sizes = panel.split.value_counts()
     assert len(drawn.drop_duplicates().merge(panel)) == len(drawn)
-    assert drawn.split.value_counts().to_dict() == {"train": sizes["train"] * 8 // 10, "valid": sizes["valid"] * 6 // 10}
+    expected = {"train": sizes["train"] * 8 // 10, "valid": sizes["valid"] * 6 // 10}
+    assert drawn.split.value_counts().to_dict() == expected
     weekly = drawn[drawn.split == "train"].week_start.value_counts()
     assert (abs(weekly - weekly.mean()) < 5 * math.sqrt(weekly.mean())).all()
 
@@ -92,11 +93,11 @@ def test_sketched_quantiles_are_within_one_percent_by_rank(request, spark, folde
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_weekly_reach_is_within_five_percent(request, spark, folder):
     folder = request.getfixturevalue(folder)
-    statement = f"WITH {sql.BATCHES} SELECT customer_id, product_id, {sql.MONDAY} AS week FROM transactions WHERE {sql.IS_SALE}"
+    statement = f"WITH {sql.BATCHES} SELECT *, {sql.MONDAY} AS week FROM transactions WHERE {sql.IS_SALE}"
     sold = run_sql(statement, folder).to_pandas()
     reach = profiles.approx_weekly_reach(spark, folder).collect()
     assert {row.week_start: row.n_lines for row in reach} == sold.week.value_counts().to_dict()
     for week, _, *estimates in reach:
         periods = (sold[sold.week == week], sold[sold.week <= week])
-        exact = [len(lines.drop_duplicates(keys)) for lines in periods for keys in (["customer_id"], ["customer_id", "product_id"])]
+        exact = [len(lines.drop_duplicates(keys)) for lines in periods for keys in (["customer_id"], PAIR)]
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)

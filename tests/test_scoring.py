@@ -2,9 +2,9 @@
 
 from datetime import date
 
+from basketcast.models.pair_rate import PairRateModel
 from basketcast.models.serving import other_buyers_of
 from basketcast.models.store import ModelStore, RunLog
-from basketcast.models.pair_rate import PairRateModel
 from basketcast.plans import scoring, serving
 from basketcast.sources.schemas import PAIR
 from tests.comparison import tuples
@@ -22,7 +22,8 @@ def test_scoring_loads_the_saved_model_and_needs_no_history(spark, example_dir,
 def test_a_forecast_is_numbered_by_the_newest_batch_and_kept_apart(spark, habit_dir, tmp_path):
     forecast = scoring.forecast_next_week(spark, habit_dir, tmp_path)
     assert csv_pairs(tmp_path / "forecasts/pares_pred_batch_t2.csv") == tuples(forecast, *PAIR) != []
-    scoring.forecast_next_week(spark, write_folder(tmp_path / "data", {"purchases": worked_example()["purchases"]}), tmp_path)
+    history_only = write_folder(tmp_path / "data", {"purchases": worked_example()["purchases"]})
+    scoring.forecast_next_week(spark, history_only, tmp_path)
     assert csv_pairs(tmp_path / "forecasts/pares_pred_batch_t0.csv") == [(1, 10)]
     assert not (tmp_path / "predictions").exists()
 

@@ -44,7 +44,8 @@ def test_a_missing_baseline_means_drift(spark, tmp_path):
 
 def test_loose_batch_files_are_read_whatever_their_layout(spark, tmp_path):
     folder, moment = example_without(tmp_path), at("2025-01-08T01:02:03.004")
-    write_rows(tmp_path / "batch_t2.parquet", schemas.PURCHASES | {"purchase_date": "bigint"}, [(2, 10, 1, millis(moment), 1.0)])
+    in_milliseconds = schemas.PURCHASES | {"purchase_date": "bigint"}
+    write_rows(tmp_path / "batch_t2.parquet", in_milliseconds, [(2, 10, 1, millis(moment), 1.0)])
     write_rows(tmp_path / "batch_t03.parquet", dict(reversed(schemas.PURCHASES.items())), [(1.0, moment, 1, 10, 3)])
     in_parts = tmp_path / "batch_t10.parquet" / "part-0.parquet"
     write_rows(in_parts, schemas.PURCHASES | {"purchase_date": "timestamp", "items": "int"}, [(10, 10, 1, moment, 1)])

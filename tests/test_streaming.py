@@ -19,14 +19,16 @@ class Arrivals:
 
     def __init__(self, folder):
         self.folder, self.tables = folder, awkward_tables()
-        self.path = write_folder(folder, {name: rows for name, rows in self.tables.items() if name not in STREAMED_TABLES})
+        at_rest = {name: rows for name, rows in self.tables.items() if name not in STREAMED_TABLES}
+        self.path = write_folder(folder, at_rest)
         for name in STREAMED_TABLES:
             random.Random(2).shuffle(self.tables[name])
 
     def deliver(self, *parts):
         for name in STREAMED_TABLES:
             for part in parts:
-                write_rows(self.folder / f"{name}.parquet/{part}.parquet", STORED_SCHEMAS[name], self.tables[name][part::3])
+                path = self.folder / f"{name}.parquet/{part}.parquet"
+                write_rows(path, STORED_SCHEMAS[name], self.tables[name][part::3])
 
 
 @pytest.mark.parametrize("job", STREAMING_JOBS)
@@ -56,7 +58,8 @@ def test_every_line_is_landed_or_set_aside_with_its_reason(spark, awkward_dir, t
     jobs.stream_ingest_batches(spark, awkward_dir, tmp_path)
     outcomes = dict(spark.read.parquet(f"{tmp_path}/ingest/lines").groupBy("outcome").count().collect())
     assert sum(outcomes.values()) == len(awkward_tables()["purchase_batches"])
-    assert set(outcomes) == {"accepted", "stray_file", *(f"missing_{part}" for part in ("customer", "product", "date", "items"))}
+    incomplete = {"missing_customer", "missing_product", "missing_date", "missing_items"}
+    assert set(outcomes) == {"accepted", "stray_file", *incomplete}
 
 
 def test_each_incomplete_request_is_refused_once(spark, awkward_dir, tmp_path):

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from basketcast.models.learners import ClassBalance
+from basketcast.models.training import ClassBalance
 from basketcast.operators.calendars import PurchaseCalendar
 from basketcast.operators.panels import Panel
 from basketcast.plans import evaluation, ingestion, monitoring, panels, scoring
@@ -14,7 +14,9 @@ from tests.comparison import tuples
 FIRST_WEEK, LAST_WEEK = date(2024, 12, 16), date(2024, 12, 30)
 
 
-@pytest.mark.parametrize(("keep_zero", "n_kept", "reasons"), [(False, 4, ["cancelled", "return"]), (True, 5, ["return"])])
+@pytest.mark.parametrize(
+    ("keep_zero", "n_kept", "reasons"), [(False, 4, ["cancelled", "return"]), (True, 5, ["return"])]
+)
 def test_cleaning_accounts_for_every_line(spark, example_dir, tmp_path, keep_zero, n_kept, reasons):
     assert ingestion.clean_purchases(spark, example_dir, tmp_path, keep_zero).count() == n_kept
     assert sorted(row.reason for row in spark.read.parquet(f"{tmp_path}/rejected_lines").collect()) == reasons
@@ -32,7 +34,8 @@ def test_a_cancelled_line_makes_a_week_active_but_not_a_sale_week(spark, example
     dense = panels.dense_panel(spark, example_dir)
     assert tuples(dense.groupBy("week_start").count()) == [(FIRST_WEEK, 4), (LAST_WEEK, 4)]
     active = panels.temporal_split(spark, example_dir)
-    assert tuples(active.groupBy("split", "target").count()) == [("test", 0, 4), ("test", 1, 2), ("train", 0, 5), ("train", 1, 1)]
+    counts = tuples(active.groupBy("split", "target").count())
+    assert counts == [("test", 0, 4), ("test", 1, 2), ("train", 0, 5), ("train", 1, 1)]
 
 
 def test_class_weights_even_out_the_classes(spark, example_dir):
