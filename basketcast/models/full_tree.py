@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.models import tree_arrays
@@ -108,17 +108,12 @@ class FullTreeModel:
         return nodes.sparkSession.sparkContext.broadcast(nodes.toArrow().cast(_ARROW_NODES))
 
     def _evaluate(self, rows: DataFrame, compute: TreeFunction, result_type: str, reach: TreeFunction) -> DataFrame:
-        """A large tree gives one row per branch reached. A branch with many visitors is copied to several tasks."""
+        """Replace ``inputs`` by ``result``. A large tree gives one row for each branch that a row can ``reach``."""
         shared = self._shared
         if self._is_small:
             return rows.withColumn("result", _apply(shared, compute, result_type)).drop("inputs")
 
-        routed = materialise(rows.withColumn("branch", F.explode(_apply(shared, reach, "array<int>"))))
-        # One row per trunk leaf, so smaller than the trunk, which every task has already.
-        crowds = F.broadcast(routed.groupBy("branch").agg(F.ceil(F.count("*") / ROWS_PER_VISIT).alias("n_visits")))
-        visitors = routed.join(crowds, "branch").withColumn("visit", F.pmod(F.xxhash64(*rows.columns), "n_visits"))
-        hosts = self.nodes.join(crowds, "branch")
-        hosts = hosts.withColumn("visit", F.explode(F.sequence(F.lit(0), F.col("n_visits") - 1)))
+        routed = rows.withColumn("branch", F.explode(_apply(shared, reach, "array<int>")))
         kept = rows.drop("inputs")
         names = kept.columns
 
@@ -127,8 +122,8 @@ class FullTreeModel:
             result = compute(tree, as_matrix(group["inputs"].combine_chunks()))
             return group.select(names).append_column("result", result)
 
-        meetings = visitors.groupBy("branch", "visit").cogroup(hosts.groupBy("branch", "visit"))
-        return meetings.applyInArrow(visit, kept.withColumn("result", F.lit(None).cast(result_type)).schema)
+        schema = kept.withColumn("result", F.lit(None).cast(result_type)).schema
+        return _with_their_branches(materialise(routed), self.nodes).applyInArrow(visit, schema)
 
 
 @dataclass(frozen=True)
@@ -147,7 +142,7 @@ class FullTree:
     def fit(self, training: TrainingSet) -> FullTreeModel:
         spark, preparation, balance = training.rows.sparkSession, training.preparation, training.balance
         is_category = tuple(name not in preparation.scalings for name in preparation.blocks)
-        grower = BranchGrower((balance.n_positive, balance.n_negative), is_category, self.max_branch_depth, self.seed)
+        grower = BranchGrower((balance.n_positive, balance.n_negative), is_category, self.max_branch_depth)
         rows = training.rows.select(preparation.inputs(), "target", "n")
         leaf_rows = min(max(16 * math.isqrt(training.max_rows), TRUNK_LEAF_ROWS[0]), TRUNK_LEAF_ROWS[1])
         if training.max_rows < 2 * leaf_rows:
@@ -224,6 +219,19 @@ def _branches(routed: DataFrame, grower: BranchGrower) -> DataFrame:
     return routed.groupBy("branch").applyInArrow(grow, ddl(NODE_TABLE))
 
 
+def _with_their_branches(routed: DataFrame, nodes: DataFrame) -> PandasCogroupedOps:
+    """Group rows with the nodes of their branch. A branch that many rows visit is copied to several groups."""
+    # One row per trunk leaf, so smaller than the trunk, which every task has already.
+    crowds = F.broadcast(routed.groupBy("branch").agg(F.ceil(F.count("*") / ROWS_PER_VISIT).alias("n_visits")))
+
+    def by_visit(table: DataFrame, visit: Column) -> GroupedData:
+        return table.join(crowds, "branch").withColumn("visit", visit).drop("n_visits").groupBy("branch", "visit")
+
+    one_visit = F.pmod(F.xxhash64(*routed.columns), "n_visits")
+    every_visit = F.explode(F.sequence(F.lit(0), F.col("n_visits") - 1))
+    return by_visit(routed, one_visit).cogroup(by_visit(nodes, every_visit))
+
+
 def _apply(nodes: Broadcast, function: TreeFunction, result_type: str) -> Column:
     """``function`` of some broadcast nodes and the column ``inputs``."""
 

@@ -54,12 +54,10 @@ class BranchGrower:
     class_weights: tuple[float, float]
     is_category: tuple[bool, ...]
     max_depth: int
-    seed: int
 
     def grow(self, matrix: np.ndarray, counts: np.ndarray) -> TreeArrays:
         """Grow level by level. ``counts`` holds how many negatives and how many positives each row stands for."""
         columns = [np.unique(values, return_inverse=True) for values in matrix.T]
-        chance = np.random.default_rng(self.seed)
         row, node = np.arange(len(matrix)), np.zeros(len(matrix), np.int64)
         levels, n_nodes = [], 0
         while len(row):
@@ -69,9 +67,8 @@ class BranchGrower:
             open_counts, open_totals = counts[:, row], totals * is_open
 
             feature, (best, low, high) = np.full(len(is_open), -1), np.zeros((3, len(is_open)))
-            # Equally good splits are common in small nodes; a random order favours no feature.
-            for number in chance.permutation(len(columns)):
-                values, rank = columns[number]
+            # Of equally good splits the first feature's wins, as in MLlib.
+            for number, (values, rank) in enumerate(columns):
                 cells, cell_counts = _sum_by(node * len(values) + rank[row], open_counts)
                 owner, value = cells // len(values), values[cells % len(values)]
                 purity, lows, highs = self._splits(owner, value, cell_counts, open_totals, self.is_category[number])

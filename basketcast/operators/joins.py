@@ -71,7 +71,8 @@ class KeySet:
         chunks = self.keys.withColumn("_chunk", F.pmod(F.xxhash64(self.name), n_chunks).cast("int"))
         stripes = stripes.withColumn("_chunk", _each_below(n_chunks))
         chunks = chunks.withColumn("_stripe", _each_below(n_stripes))
-        return stripes.join(chunks, ["_stripe", "_chunk"]).drop("_stripe", "_chunk")
+        # Size estimates ignore the copies, so Spark must not choose to broadcast either side.
+        return stripes.join(chunks.hint("merge"), ["_stripe", "_chunk"]).drop("_stripe", "_chunk")
 
     def fill_grid(self, rows: DataFrame, cells: DataFrame, n_tasks: int) -> DataFrame:
         """As ``spread``, in ``n_tasks`` tasks, with the number that ``cells`` holds for a row and key, or else 0.

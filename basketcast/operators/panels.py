@@ -122,30 +122,29 @@ class Panel:
 
     def pairs(self, dimensions: Dimensions | None = None) -> DataFrame:
         """The distinct pairs of the panel, with their attributes if ``dimensions`` are given."""
-        return self._by_product(self.spans.select("customer_id").distinct(), None, dimensions, self._pair_tasks)
+        return self._by_product(self.spans.select("customer_id").distinct(), dimensions)
 
     def pair_totals(self, dimensions: Dimensions | None = None) -> DataFrame:
         """One row per pair, with its number of rows, ``n_weeks``, and of those with target 1, ``n_positive``."""
         positives = self.positives().groupBy(*PAIR).agg(F.sum("n_positive").alias("n_positive"))
-        return self._by_product(self.customers(), positives, dimensions, self._pair_tasks)
+        return self._by_product(self.customers(), dimensions, positives)
 
     def grid(self, dimensions: Dimensions | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
         """One row per pair and block, with the bitmaps ``weeks`` and ``bought``, in tasks sized for ``unfold``."""
-        n_tasks = task_count(self.spans.sparkSession, self.n_rows, rows_per_task)
-        return self._by_product(self.spans, label_cells(self.bought), dimensions, n_tasks)
+        return self._by_product(self.spans, dimensions, label_cells(self.bought), rows_per_task)
 
     def rows(self, dimensions: Dimensions | None = None) -> DataFrame:
         """``customer_id``, ``product_id``, ``week_start`` and ``target``, then any attributes."""
         return unfold(self.grid(dimensions))
 
-    @property
-    def _pair_tasks(self) -> int:
-        """Sized by the busiest week, with room for the customers that it lacks."""
-        return task_count(self.spans.sparkSession, 4 * max(self.week_sizes.values(), default=0) * self.products.size)
-
     def _by_product(
-        self, customers: DataFrame, cells: DataFrame | None, dimensions: Dimensions | None, n_tasks: int
+        self,
+        customers: DataFrame,
+        dimensions: Dimensions | None,
+        cells: DataFrame | None = None,
+        rows_per_task: int = ROWS_PER_TASK,
     ) -> DataFrame:
+        n_tasks = task_count(self.spans.sparkSession, self.n_rows, rows_per_task)
         if dimensions:
             customers = customers.join(dimensions.customers, "customer_id", "left")
         if cells is None:
