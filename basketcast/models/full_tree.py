@@ -118,6 +118,8 @@ class FullTreeModel:
         names = kept.columns
 
         def visit(group: pa.Table, nodes: pa.Table) -> pa.Table:
+            if not group.num_rows:
+                return pa.table({})
             tree = TreeArrays.of(pa.concat_tables([shared.value, nodes.select(_ARROW_NODES.names).cast(_ARROW_NODES)]))
             result = compute(tree, as_matrix(group["inputs"].combine_chunks()))
             return group.select(names).append_column("result", result)
@@ -144,13 +146,13 @@ class FullTree:
         is_category = tuple(name not in preparation.scalings for name in preparation.blocks)
         grower = BranchGrower((balance.n_positive, balance.n_negative), is_category, self.max_branch_depth)
         rows = training.rows.select(preparation.inputs(), "target", "n")
-        leaf_rows = min(max(16 * math.isqrt(training.max_rows), TRUNK_LEAF_ROWS[0]), TRUNK_LEAF_ROWS[1])
-        if training.max_rows < 2 * leaf_rows:
+        leaf_rows = min(max(16 * math.isqrt(training.n_rows), TRUNK_LEAF_ROWS[0]), TRUNK_LEAF_ROWS[1])
+        if training.n_rows < 2 * leaf_rows:
             top, routed = _leaves(spark, {TRUNK: 0.0}), rows.withColumn("branch", F.lit(0))
         else:
             trunk = self._trunk(training, leaf_rows)
             top = _with_closed_branches(trunk)
-            routed = _to_open_leaves(rows, trunk).repartition(task_count(spark, training.max_rows, leaf_rows), "branch")
+            routed = _to_open_leaves(rows, trunk).repartition(task_count(spark, training.n_rows, leaf_rows), "branch")
         return FullTreeModel(materialise(top.unionByName(_branches(routed, grower)).hint("rebalance", "branch")))
 
     def _trunk(self, training: TrainingSet, leaf_rows: int) -> DataFrame:

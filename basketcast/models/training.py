@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketcast.models.preparation import FeaturePreparation
 from basketcast.operators.dimensions import Dimensions
 from basketcast.operators.panels import GRID_COLUMNS, Panel, unfold
-from basketcast.runtime import output_folder
+from basketcast.runtime import materialise, output_folder
 
 ENCODED_ROWS_PER_TASK = 500_000
 
@@ -58,13 +58,13 @@ class ClassBalance:
 class TrainingSet:
     """Encoded training rows with their ``target`` and ``n``, the number of panel rows that each stands for.
 
-    ``max_rows`` is an upper bound on the size of ``rows``.
+    ``balance`` counts panel rows, and ``n_rows`` those of ``rows``.
     """
 
     preparation: FeaturePreparation
     rows: DataFrame
     balance: ClassBalance
-    max_rows: int
+    n_rows: int
     vectors: DataFrame | None = None
 
     @classmethod
@@ -88,8 +88,8 @@ class TrainingSet:
         pairs = preparation.encode_attributes(panel.pair_totals(dimensions))
         n_by_target = F.array(F.col("n_weeks") - F.col("n_positive"), "n_positive")
         rows = pairs.select(*preparation.code_columns.values(), F.posexplode(n_by_target).alias("target", "n"))
-        max_rows = 2 * panel.customers().count() * panel.products.size
-        return cls(preparation, rows.where(F.col("n") > 0), balance, max_rows)
+        rows = materialise(rows.where(F.col("n") > 0))
+        return cls(preparation, rows, balance, rows.count())
 
     def with_vectors(self) -> TrainingSet:
         """The same set with its ``vectors`` stored: MLlib reads them several times, and fits can share them."""

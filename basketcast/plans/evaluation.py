@@ -12,7 +12,7 @@ from basketcast.models.serving import DEFAULT_LIST_LENGTH
 from basketcast.operators import backtest, metrics
 from basketcast.operators.calendars import HISTORY, GrowingCalendar, PurchaseCalendar
 from basketcast.operators.sales import sales
-from basketcast.plans.scoring import history_offers
+from basketcast.plans.scoring import history_offers, saved_model
 from basketcast.runtime import materialise, small_frame, stack, union_all
 from basketcast.sources.inputs import DataFolder
 from basketcast.sources.pair_files import parse_pair_lines
@@ -53,6 +53,17 @@ def backtest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest(parse_pair_lines(data.submitted_lines), data.batches, data.batch_list)
 
 
+def backtest_own_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Precision, recall and F1 of the pairs that the batch scorer publishes with the saved model.
+
+    The scorer's candidates are a batch's own lines, so precision is close to 1 whatever the model. Recall
+    tells how many of the real purchases the model expected.
+    """
+    data = DataFolder(spark, data_dir)
+    published = predicted(saved_model(data, model_dir).predict_lines(data.batches))
+    return backtest.backtest(published, data.batches, data.batch_list)
+
+
 def pair_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every predicted or realised pair of each batch as a hit, a false alarm or a miss."""
     data = DataFolder(spark, data_dir)

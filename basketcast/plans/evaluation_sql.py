@@ -44,16 +44,15 @@ _OUTCOMES = f"SELECT batch_no, y_true AS truth, y_pred AS guess FROM ({PAIR_OUTC
 
 BATCH_CLASS_REPORTS = f"WITH {sql.class_report(_OUTCOMES, 'batch_no')} SELECT * FROM report"
 
-BATCH_SCORES = f"""
-WITH {_REALISED}, {sql.SUBMITTED_PAIRS},
+_SCORES_OF_CLAIMS = f"""
 counts AS (
     SELECT batch_no,
            (SELECT min(purchase_date)::DATE FROM realised WHERE batch_no = b.batch_no) AS min_date,
            (SELECT max(purchase_date)::DATE FROM realised WHERE batch_no = b.batch_no) AS max_date,
-           (SELECT count(*) FROM submitted_pairs WHERE batch_no = b.batch_no) AS n_predicted,
+           (SELECT count(*) FROM claims WHERE batch_no = b.batch_no) AS n_predicted,
            (SELECT count(*) FROM realised WHERE batch_no = b.batch_no) AS n_realised,
            (SELECT count(*) FROM realised_pairs WHERE batch_no = b.batch_no) AS n_realised_pairs,
-           (SELECT count(*) FROM realised_pairs NATURAL JOIN submitted_pairs WHERE batch_no = b.batch_no) AS n_hits
+           (SELECT count(*) FROM realised_pairs NATURAL JOIN claims WHERE batch_no = b.batch_no) AS n_hits
     FROM batch_list b)
 SELECT *, {sql.ratio("n_hits", "n_predicted")} AS precision, {sql.ratio("n_hits", "n_realised")} AS recall,
        {sql.ratio("n_hits", "n_realised_pairs")} AS recall_pairs,
@@ -61,6 +60,14 @@ SELECT *, {sql.ratio("n_hits", "n_predicted")} AS precision, {sql.ratio("n_hits"
 FROM counts
 """
 
+BATCH_SCORES = f"WITH {_REALISED}, {sql.SUBMITTED_PAIRS}, claims AS (FROM submitted_pairs), {_SCORES_OF_CLAIMS}"
+
+OWN_BATCH_SCORES = f"""
+WITH {_REALISED}, {sql.HISTORY_MODEL},
+claims AS (SELECT DISTINCT batch_no, customer_id, product_id FROM batches JOIN likely USING (customer_id, product_id)),
+{_SCORES_OF_CLAIMS}
+"""
+
 _KNOWN_BEFORE = """
 SELECT -1 AS version, * FROM transactions WHERE batch_no IS NULL
 UNION ALL SELECT b.batch_no, t.* FROM batch_list b JOIN transactions t ON coalesce(t.batch_no, -1) < b.batch_no

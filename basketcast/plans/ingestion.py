@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketcast.functions.dates import calendar_parts, week_start
+from basketcast.functions.dates import week_start
 from basketcast.functions.values import nan_to_null
+from basketcast.models.date_features import DateFeatures
 from basketcast.operators import quality
 from basketcast.operators.dimensions import product_names
 from basketcast.operators.profiling import column_profile
@@ -76,18 +77,7 @@ def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar features of every order line. ``year`` is the calendar's; ``iso_year`` goes with ``week``."""
-    parts = calendar_parts("purchase_date")
-    return DataFolder(spark, data_dir).purchases.select(
-        *PAIR,
-        "order_id",
-        "purchase_date",
-        parts["dayofweek"].alias("dayofweek"),
-        parts["month"].alias("month"),
-        F.year("purchase_date").alias("year"),
-        parts["week"].alias("week"),
-        parts["year"].alias("iso_year"),
-        week_start("purchase_date").alias("week_start"),
-    )
+    return DateFeatures().transform(DataFolder(spark, data_dir).purchases.select(*PAIR, "order_id", "purchase_date"))
 
 
 def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:

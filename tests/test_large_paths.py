@@ -11,14 +11,21 @@ from basketcast.models import categories
 from basketcast.operators import joins, ordering
 from basketcast.plans import features, ingestion, monitoring, panels, serving
 from tests.comparison import assert_same_rows, run_sql, tuples
+from tests.parallel import side_by_side
 from tests.test_sql_agreement import STATEMENTS
 
 
-@pytest.fixture
-def everything_is_large(monkeypatch, no_broadcast):
-    monkeypatch.setattr(joins, "INLINE_KEYS", 3)
-    monkeypatch.setattr(ordering, "SINGLE_WINDOW_ROWS", 0)
-    monkeypatch.setattr(categories, "INLINE_VALUES", 0)
+@pytest.fixture(scope="module")
+def by_large_methods(request, spark, awkward_dir):
+    """The jobs' rows when every table counts as large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "INLINE_KEYS", 3)
+        patch.setattr(ordering, "SINGLE_WINDOW_ROWS", 0)
+        patch.setattr(categories, "INLINE_VALUES", 0)
+        test = test_jobs_give_the_same_rows_by_their_large_methods
+        return side_by_side(request, test, lambda job: job(session, awkward_dir).toArrow())
 
 
 @pytest.mark.parametrize(
@@ -36,8 +43,8 @@ def everything_is_large(monkeypatch, no_broadcast):
         monitoring.items_distribution_drift,
     ],
 )
-def test_jobs_give_the_same_rows_by_their_large_methods(spark, awkward_dir, everything_is_large, job):
-    assert_same_rows(job(spark, awkward_dir), run_sql(STATEMENTS[job], awkward_dir))
+def test_jobs_give_the_same_rows_by_their_large_methods(request, by_large_methods, awkward_dir, job):
+    assert_same_rows(by_large_methods[request.node.nodeid].result(), run_sql(STATEMENTS[job], awkward_dir))
 
 
 def test_a_hot_key_is_joined_in_several_tasks(spark, no_broadcast):
@@ -51,7 +58,8 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, no_broadcast):
     assert n_hot_tasks > 1
 
 
-def test_running_totals_carry_over_from_range_to_range(spark, everything_is_large):
+def test_running_totals_carry_over_from_range_to_range(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(ordering, "SINGLE_WINDOW_ROWS", 0)
     chance = random.Random(5)
     rows = sorted((chance.choice("aaab"), position, chance.randrange(9)) for position in range(500))
     expected = []
@@ -71,6 +79,11 @@ def test_panel_rows_are_never_shuffled(spark, sample_dir, no_broadcast, job):
     assert re.search(r"Generate .*\[week_no", plan).start() < plan.index("Exchange")
 
 
+def test_labels_are_joined_before_customers_meet_the_catalogue(spark, sample_dir, no_broadcast):
+    plan = panels.temporal_split(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Generate .*\[product_id#\d+L\]", plan).start() < plan.index("Exchange")
+
+
 @pytest.mark.parametrize("job", [panels.dense_panel, panels.active_panel, panels.next_week_candidates])
 def test_a_small_input_that_fans_out_is_shared_among_tasks(spark, sample_dir, job):
     assert job(spark, sample_dir).select(F.spark_partition_id()).distinct().count() > 1

@@ -1,13 +1,16 @@
 """Feature preparation against NumPy, and the vectors that it builds."""
 
 import random
+from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from basketcast.models import categories
 from basketcast.models.categories import CategoryCounts
+from basketcast.models.date_features import DateFeatures
 from basketcast.models.numeric import NUMERIC_FILLS, SCALERS, summarise_numbers
 from basketcast.models.preparation import FeaturePreparation, TrainingProfile, read_vectors
 from basketcast.operators.panels import Panel
@@ -63,6 +66,13 @@ def test_a_profile_from_the_factors_equals_one_from_the_rows(spark, awkward_dir)
         assert vars(of_rows.scalings[name]) == pytest.approx(vars(scaling))
 
 
+def test_date_features_are_saved_and_loaded_as_a_pipeline_stage(spark, tmp_path):
+    PipelineModel([DateFeatures("day")]).save(str(tmp_path / "stages"))
+    rows = small_frame(spark, [{"day": "2024-12-31"}, {}], "day date")
+    dated = PipelineModel.load(str(tmp_path / "stages")).transform(rows).drop("day")
+    assert tuples(dated) == [(None,) * 6, (1, 12, 2024, 1, 2025, date(2024, 12, 30))]
+
+
 def test_features_are_chosen_by_type_unless_excluded(spark):
     columns = "customer_id bigint, zone string, rating float, opened date, target int, items double"
     rows = small_frame(spark, [{}], columns)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from basketcast.plans import (
@@ -28,6 +26,7 @@ from basketcast.plans import (
 )
 from basketcast.streaming import jobs, jobs_sql
 from tests.comparison import assert_same_rows, run_sql
+from tests.parallel import side_by_side
 
 STATEMENTS = {
     ingestion.table_profile: ingestion_sql.COLUMN_PROFILES,
@@ -85,6 +84,7 @@ STATEMENTS = {
     evaluation.segment_performance: evaluation_sql.SEGMENT_ERRORS,
     evaluation.realised_purchases: evaluation_sql.REALISED_SALES,
     evaluation.backtest_batches: evaluation_sql.BATCH_SCORES,
+    evaluation.backtest_own_predictions: evaluation_sql.OWN_BATCH_SCORES,
     evaluation.pair_outcomes: evaluation_sql.PAIR_OUTCOMES,
     evaluation.backtest_class_report: evaluation_sql.BATCH_CLASS_REPORTS,
     evaluation.walk_forward_backtest: evaluation_sql.WALK_FORWARD_SCORES,
@@ -106,23 +106,19 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The selected jobs' rows and plans. They run side by side, since each is too small to occupy the machine."""
+    """The selected jobs' rows and plans."""
+    paths = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
 
     def run(job, folder):
-        result = job(spark, folder)
+        result = job(spark, paths[folder])
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        return {
-            (case["job"], case["folder"]): pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
-            for case in selected
-        }
+    return side_by_side(request, test_job_agrees_with_its_sql, run)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_agrees_with_its_sql(request, outcomes, job, folder):
-    rows, plan = outcomes[job, folder].result()
+    rows, plan = outcomes[request.node.nodeid].result()
     assert_same_rows(rows, run_sql(STATEMENTS[job], request.getfixturevalue(folder)))
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]

@@ -8,6 +8,7 @@ from basketcast.sources.schemas import PAIR, PURCHASES
 from basketcast.streaming import jobs
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.folders import STORED_SCHEMAS, awkward_tables, csv_pairs, worked_example, write_folder, write_rows
+from tests.parallel import side_by_side
 from tests.test_sql_agreement import STATEMENTS
 
 STREAMED_TABLES = ("purchase_batches", "service_requests")
@@ -31,18 +32,30 @@ class Arrivals:
                 write_rows(path, STORED_SCHEMAS[name], self.tables[name][part::3])
 
 
+@pytest.fixture(scope="module")
+def after_restarts(request, spark, tmp_path_factory):
+    """Each job's final rows and data folder after three runs, of which the second is cut short."""
+    folder = tmp_path_factory.mktemp("restarts")
+
+    def run(job):
+        arrivals, out = Arrivals(folder / job.__name__ / "data"), folder / job.__name__ / "out"
+        assert job(spark, arrivals.path, out_dir=out).isEmpty() == (job is not jobs.stream_weekly_purchases)
+        arrivals.deliver(0, 1)
+        job(spark, arrivals.path, out_dir=out, files_per_step=1)
+        # Without its commit mark the last step counts as cut short after its writes, and runs again.
+        (commit,) = out.glob("*/checkpoint/commits/1")
+        commit.unlink()
+        commit.with_name(".1.crc").unlink(missing_ok=True)
+        arrivals.deliver(2)
+        return job(spark, arrivals.path, out_dir=out).toArrow(), arrivals.path
+
+    return side_by_side(request, test_rows_in_pieces_with_a_repeated_step_give_the_batch_result, run)
+
+
 @pytest.mark.parametrize("job", STREAMING_JOBS)
-def test_rows_in_pieces_with_a_repeated_step_give_the_batch_result(spark, tmp_path, job):
-    arrivals, out = Arrivals(tmp_path / "data"), tmp_path / "out"
-    assert job(spark, arrivals.path, out_dir=out).isEmpty() == (job is not jobs.stream_weekly_purchases)
-    arrivals.deliver(0, 1)
-    job(spark, arrivals.path, out_dir=out, files_per_step=1)
-    # Without its commit mark the last step counts as cut short after its writes, and runs again.
-    (commit,) = out.glob("*/checkpoint/commits/1")
-    commit.unlink()
-    commit.with_name(".1.crc").unlink(missing_ok=True)
-    arrivals.deliver(2)
-    assert_same_rows(job(spark, arrivals.path, out_dir=out), run_sql(STATEMENTS[job], arrivals.path))
+def test_rows_in_pieces_with_a_repeated_step_give_the_batch_result(request, after_restarts, job):
+    rows, data_dir = after_restarts[request.node.nodeid].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[job], data_dir))
 
 
 def test_each_prediction_file_is_complete_after_its_last_piece(spark, tmp_path):
