@@ -49,7 +49,8 @@ class Panel:
     def dense(cls, calendar: PurchaseCalendar, cuts: tuple[float, float] = DEFAULT_CUTS) -> Panel:
         """The production panel: every buyer by every sold product by every week with a sale."""
         week_sizes = dict.fromkeys(calendar.extent.week_positives, calendar.extent.n_customers)
-        spans = calendar.bitmaps.select("customer_id").distinct().select("customer_id", each_block(week_sizes))
+        buyers = materialise(calendar.bitmaps.select("customer_id").distinct())
+        spans = buyers.select("customer_id", each_block(week_sizes))
         products = KeySet(calendar.bitmaps.select("product_id").distinct())
         return cls(spans, products, calendar.bitmaps, week_sizes, TimeSplit.of_weeks(week_sizes, cuts))
 

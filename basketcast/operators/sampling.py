@@ -10,15 +10,15 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcast.operators.ordering import with_total_before
 from basketcast.runtime import DEFAULT_SEED
 
 TICKET_BITS = 63
 BUCKET_BITS = 12
 RANKED_ROWS = 20_000
+RING_ROWS = 2_000
 
 
 def ticket(keys: Sequence[str], purpose: str, seed: int = DEFAULT_SEED) -> Column:
@@ -67,12 +67,11 @@ def with_donors(
 ) -> DataFrame:
     """Add the struct ``donor``: ``columns`` of another row, under one random permutation of all rows.
 
-    The rows are numbered in two independent random orders and matched by number. ``keys`` must be unique.
+    The rows are dealt at random into rings, and each takes from its neighbour. Every row thus gives exactly
+    once and is as likely to give to one row as to another, after a single shuffle. ``keys`` must be unique.
     """
-
-    def numbered(frame: DataFrame, purpose: str) -> DataFrame:
-        frame = frame.withColumn("_ticket", ticket(keys, purpose, seed))
-        return with_total_before(frame, "_position", F.lit(1), order_by=["_ticket", *keys], n_rows=n_rows)
-
-    donors = numbered(rows.select(*keys, F.struct(*columns).alias("donor")), "give").select("_position", "donor")
-    return numbered(rows, "receive").join(donors, "_position").drop("_position", "_ticket")
+    n_rings = n_rows // RING_ROWS + 1
+    dealt = rows.withColumns({"_ring": ticket(keys, "ring", seed) % n_rings, "donor": F.struct(*columns)})
+    ring = Window.partitionBy("_ring").orderBy(ticket(keys, "seat", seed), *keys)
+    neighbour = F.coalesce(F.lead("donor").over(ring), F.first("donor").over(ring))
+    return dealt.withColumn("donor", neighbour).drop("_ring")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.values import nan_to_null
 from basketcast.operators.dimensions import Dimensions
-from basketcast.runtime import small_frame, union_all
+from basketcast.runtime import concurrently, small_frame, union_all
 from basketcast.sources import files, schemas
 from basketcast.sources.names import BATCH_FILE
 from basketcast.sources.pair_files import read_pair_lines
@@ -56,12 +56,10 @@ class DataFolder:
 
         Stray files that lie loose in the folder are never opened: they may be half written.
         """
-        parts = [self._table("purchase_batches", schemas.DELIVERIES, optional=True)]
-        for name in files.list_names(self.spark, self.path, BATCH_FILE.glob):
-            if BATCH_FILE.parse(name) is not None:
-                lines = schemas.conform(self.spark.read.parquet(f"{self.path}/{name}"), schemas.PURCHASES, name)
-                parts.append(lines.withColumn("file_name", F.lit(name)))
-        return union_all(part.select(*schemas.DELIVERIES) for part in parts)
+        table = self._table("purchase_batches", schemas.DELIVERIES, optional=True)
+        names = files.list_names(self.spark, self.path, BATCH_FILE.glob)
+        loose = concurrently(self.spark, self._loose_batch, [n for n in names if BATCH_FILE.parse(n) is not None])
+        return union_all(part.select(*schemas.DELIVERIES) for part in (table, *loose))
 
     @property
     def batches(self) -> DataFrame:
@@ -115,6 +113,11 @@ class DataFolder:
         row = baseline.where(F.col("feature") == "items").select("mean").first()
         return row["mean"] if row and row["mean"] is not None and math.isfinite(row["mean"]) else None
 
+    def _loose_batch(self, name: str) -> DataFrame:
+        """Each file is opened on its own, because column order and date type may differ from week to week."""
+        lines = schemas.conform(self.spark.read.parquet(f"{self.path}/{name}"), schemas.PURCHASES, name)
+        return lines.withColumn("file_name", F.lit(name))
+
     def _table(self, name: str, schema: Schema, optional: bool = False) -> DataFrame:
         path = f"{self.path}/{name}.parquet"
         if files.exists(self.spark, path):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketcast.operators import ordering, sampling
+from basketcast.operators import sampling
 from basketcast.plans import experiments, features, panels, panels_sql, profiles
 from basketcast.plans import shared_sql as sql
 from basketcast.sources.schemas import PAIR, PANEL_KEY
@@ -29,9 +29,9 @@ def test_a_draw_is_exact_even_if_all_keys_are_equal(spark, monkeypatch):
     assert sampling.draw_exactly(spark.range(50).selectExpr("id div 50 AS key"), ["key"], 20).count() == 20
 
 
-@pytest.mark.parametrize("window_rows", [0, 1000])
-def test_donors_are_a_permutation_of_the_rows(spark, monkeypatch, window_rows):
-    monkeypatch.setattr(ordering, "SINGLE_WINDOW_ROWS", window_rows)
+@pytest.mark.parametrize("ring_rows", [20, 1000])
+def test_donors_are_a_permutation_of_the_rows(spark, monkeypatch, ring_rows):
+    monkeypatch.setattr(sampling, "RING_ROWS", ring_rows)
     rows = spark.range(400).withColumn("value", F.col("id"))
     own, donated = np.array(tuples(sampling.with_donors(rows, ["id"], ["value"], 400), "value", "donor.value")).T
     assert list(own) == sorted(donated) == list(range(400))
