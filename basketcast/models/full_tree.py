@@ -2,8 +2,9 @@
 
 Such a tree has about one node per ten training rows. MLlib keeps a tree in one JVM and gathers statistics
 for every open node from every partition, so its cost would rise with the square of the data. Here MLlib
-grows only the *trunk*, until each leaf's rows fit in a task. The rows are then shuffled once, by leaf, and
-the *branches* are finished side by side. The fitted tree is a table of nodes.
+grows only the *trunk*, on customers and products, until each leaf's rows fit in a task. The rows are then
+shuffled once, by leaf, and the *branches* are finished side by side on all features. The fitted tree is a
+table of nodes.
 """
 
 from __future__ import annotations
@@ -162,16 +163,22 @@ class FullTree:
         half its Gini impurity, so the regressor makes the same splits and keeps them.
         """
         spark, blocks = training.rows.sparkSession, training.preparation.blocks
-        shape = {"maxDepth": MAX_DEPTH, "minInstancesPerNode": leaf_rows, "maxBins": self.trunk_bins}
-        model = DecisionTreeRegressor(**shape, weightCol="weight", seed=self.seed).fit(training.weighted("balanced"))
+        regressor = DecisionTreeRegressor(
+            maxDepth=MAX_DEPTH,
+            minInstancesPerNode=math.ceil(leaf_rows / training.pool_size),
+            maxBins=self.trunk_bins,
+            weightCol="weight",
+            seed=self.seed,
+        )
         # MLlib shows the nodes to Python only in a model's saved form.
         folder = output_folder(spark)
-        model.save(folder)
+        regressor.fit(training.pooled().weighted("balanced")).save(folder)
 
         position, left, right = F.col("split.featureIndex"), F.col("leftChild"), F.col("rightChild")
         is_slot = position >= len(training.preparation.scalings)
         # Sums of weights carry rounding noise, which must not make a pure leaf look mixed.
         share = F.least(F.abs(F.round("prediction", 9)), F.lit(1.0))
+        fits_task = F.col("rawCount") * training.pool_size <= MAX_BRANCH_ROWS
         return spark.read.parquet(f"{folder}/data").select(
             F.lit(TRUNK).alias("branch"),
             F.col("id").alias("node"),
@@ -181,7 +188,7 @@ class FullTree:
             F.when(is_slot, right).otherwise(left).alias("inside"),
             F.when(is_slot, left).otherwise(right).alias("outside"),
             share.alias("probability"),
-            ((left < 0) & ~share.isin(0, 1) & (F.col("rawCount") <= MAX_BRANCH_ROWS)).alias("is_open"),
+            ((left < 0) & ~share.isin(0, 1) & fits_task).alias("is_open"),
         )
 
 

@@ -41,8 +41,8 @@ class ProductionFit:
         n_positive = purchases.extent.n_positive(panel.time_split.weeks("train"))
         balance = ClassBalance(train.n_rows - n_positive, n_positive)
         profile = TrainingProfile.of_panel(train, dimensions, exclude=() if calendar else CALENDAR_FEATURES)
-        training_set = TrainingSet.of_panel if calendar else TrainingSet.of_pooled_weeks
-        classifier = Classifier.fit(tree, training_set(profile.gathered().fit(), train, dimensions, balance))
+        training = TrainingSet.of_panel(profile.gathered().fit(), train, dimensions, balance)
+        classifier = Classifier.fit(tree, training if calendar else training.pooled())
         return cls(LearnedModel(classifier, dimensions, purchases.extent.next_week), tree, panel)
 
     def validation(self) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.models.preparation import FeaturePreparation
+from basketcast.models.preparation import CALENDAR_FEATURES, FeaturePreparation
 from basketcast.operators.dimensions import Dimensions
 from basketcast.operators.panels import GRID_COLUMNS, Panel, unfold
 from basketcast.runtime import materialise, output_folder
@@ -58,13 +58,18 @@ class ClassBalance:
 class TrainingSet:
     """Encoded training rows with their ``target`` and ``n``, the number of panel rows that each stands for.
 
-    ``balance`` counts panel rows, and ``n_rows`` those of ``rows``.
+    Attributes:
+        balance: the panel rows of each class.
+        n_rows: the size of ``rows``.
+        source: the panel and dimensions behind ``rows``, if those are one per panel row.
+        vectors: the rows as MLlib's vectors, once they are stored.
     """
 
     preparation: FeaturePreparation
     rows: DataFrame
     balance: ClassBalance
     n_rows: int
+    source: tuple[Panel, Dimensions] | None = None
     vectors: DataFrame | None = None
 
     @classmethod
@@ -77,19 +82,24 @@ class TrainingSet:
     def of_panel(
         cls, preparation: FeaturePreparation, panel: Panel, dimensions: Dimensions, balance: ClassBalance
     ) -> TrainingSet:
-        rows = encoded_rows(preparation, panel, dimensions)
-        return cls(preparation, rows.withColumn("n", F.lit(1)), balance, balance.n_rows)
+        rows = encoded_rows(preparation, panel, dimensions).withColumn("n", F.lit(1))
+        return cls(preparation, rows, balance, balance.n_rows, (panel, dimensions))
 
-    @classmethod
-    def of_pooled_weeks(
-        cls, preparation: FeaturePreparation, panel: Panel, dimensions: Dimensions, balance: ClassBalance
-    ) -> TrainingSet:
-        """At most two rows per pair. Without calendar features they say all that the panel's rows say."""
-        pairs = preparation.encode_attributes(panel.pair_totals(dimensions))
+    @property
+    def pool_size(self) -> int:
+        """The most rows that ``pooled`` merges into one."""
+        return len(self.source[0].week_sizes) if self.source else 1
+
+    def pooled(self) -> TrainingSet:
+        """The set with each pair's weeks merged into one row per class. Only the calendar is lost."""
+        if not self.source:
+            return self
+        (panel, dimensions), codes = self.source, self.preparation.code_columns
+        pairs = self.preparation.encode_attributes(panel.pair_totals(dimensions))
+        undated = [F.lit(0.0).alias(code) if name in CALENDAR_FEATURES else code for name, code in codes.items()]
         n_by_target = F.array(F.col("n_weeks") - F.col("n_positive"), "n_positive")
-        rows = pairs.select(*preparation.code_columns.values(), F.posexplode(n_by_target).alias("target", "n"))
-        rows = materialise(rows.where(F.col("n") > 0))
-        return cls(preparation, rows, balance, rows.count())
+        rows = materialise(pairs.select(*undated, F.posexplode(n_by_target).alias("target", "n")).where("n > 0"))
+        return TrainingSet(self.preparation, rows, self.balance, rows.count())
 
     def with_vectors(self) -> TrainingSet:
         """The same set with its ``vectors`` stored: MLlib reads them several times, and fits can share them."""
