@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.models.base import PurchaseModel
-from basketcast.models.full_tree import FullTreeModel
 from basketcast.models.preparation import FeaturePreparation
 from basketcast.models.training import TrainingSet
+from basketcast.models.tree_table import TreeTable
 from basketcast.operators.dimensions import Dimensions
 from basketcast.sources import files
 
 
 class Learner(Protocol):
-    def fit(self, training: TrainingSet) -> Model | FullTreeModel: ...
+    def fit(self, training: TrainingSet) -> Model | TreeTable: ...
 
 
 @dataclass(frozen=True)
@@ -28,26 +28,26 @@ class Classifier:
     """An MLlib model or a fully grown tree, with the preparation of its features."""
 
     preparation: FeaturePreparation
-    model: Model | FullTreeModel
+    model: Model | TreeTable
 
     @classmethod
     def fit(cls, learner: Learner, training: TrainingSet) -> Classifier:
         """With fewer than two classes there is nothing to learn, and every row gets the same probability."""
         if training.balance.n_classes < 2:
             probability = float(training.balance.n_positive > 0)
-            return cls(training.preparation, FullTreeModel.single_leaf(training.rows.sparkSession, probability))
+            return cls(training.preparation, TreeTable.single_leaf(training.rows.sparkSession, probability))
         return cls(training.preparation, learner.fit(training))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         preparation = FeaturePreparation.load(spark, path)
         if files.exists(spark, f"{path}/nodes"):
-            return cls(preparation, FullTreeModel.load(spark, f"{path}/nodes"))
+            return cls(preparation, TreeTable.load(spark, f"{path}/nodes"))
         return cls(preparation, PipelineModel.load(f"{path}/mllib").stages[0])
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.preparation.save(spark, path)
-        if isinstance(self.model, FullTreeModel):
+        if isinstance(self.model, TreeTable):
             self.model.save(f"{path}/nodes")
         else:
             PipelineModel([self.model]).save(f"{path}/mllib")
@@ -58,7 +58,7 @@ class Classifier:
 
     def score_encoded(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
         """As ``score``, for rows that the preparation has encoded already."""
-        if isinstance(self.model, FullTreeModel):
+        if isinstance(self.model, TreeTable):
             scored = self.model.transform(encoded.select(*keep, self.preparation.inputs()))
         else:
             scored = self.model.transform(self.preparation.assemble(encoded).select(*keep, "features"))

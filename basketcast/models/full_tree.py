@@ -3,44 +3,27 @@
 Such a tree has about one node per ten training rows. MLlib keeps a tree in one JVM and gathers statistics
 for every open node from every partition, so its cost would rise with the square of the data. Here MLlib
 grows only the *trunk*, on customers and products, until each leaf's rows fit in a task. The rows are then
-shuffled once, by leaf, and the *branches* are finished side by side on all features. The fitted tree is a
-table of nodes.
+shuffled once, by leaf, and the *branches* are finished side by side on all features.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import cached_property
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.models import tree_arrays
 from basketcast.models.learners import MAX_DEPTH
 from basketcast.models.training import TrainingSet
 from basketcast.models.tree_arrays import BranchGrower, TreeArrays, as_lists, as_matrix
-from basketcast.runtime import DEFAULT_SEED, materialise, output_folder, small_frame, task_count
-from basketcast.sources.schemas import Schema, ddl
-
-# ``branch`` is the number of the trunk leaf that a node grows from. Nodes are numbered within their branch.
-NODE_TABLE: Schema = {
-    "branch": "int",
-    "node": "int",
-    "feature": "int",
-    "low": "double",
-    "high": "double",
-    "inside": "int",
-    "outside": "int",
-    "probability": "double",
-}
-TRUNK = -1
+from basketcast.models.tree_table import ARROW_NODES, NODE_TABLE, TRUNK, TreeTable, apply_tree
+from basketcast.runtime import DEFAULT_SEED, materialise, output_folder, task_count
+from basketcast.sources.schemas import ddl
 
 # The fewest rows of a trunk leaf rise with the root of the training rows, within these limits.
 TRUNK_LEAF_ROWS = (16_384, 500_000)
@@ -48,86 +31,6 @@ TRUNK_LEAF_ROWS = (16_384, 500_000)
 # A trunk leaf stays above this size only where MLlib found no split or reached depth 30; it remains a leaf.
 MAX_BRANCH_ROWS = 2_000_000
 
-# A tree up to this size, at 40 bytes per node, is broadcast. The rows of a larger one visit their branches.
-BROADCAST_NODES = 2_500_000
-ROWS_PER_VISIT = 100_000
-
-_ARROW_NODES = pa.schema({name: pa.int32() if kind == "int" else pa.float64() for name, kind in NODE_TABLE.items()})
-_LEAF = {"node": 0, "feature": -1, "low": 0.0, "high": 0.0, "inside": 0, "outside": 0}
-
-TreeFunction = Callable[[TreeArrays, np.ndarray], pa.Array]
-
-# Sends the helper along with the tasks, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tree_arrays)
-
-
-class FullTreeModel:
-    """A fitted tree. It works on rows that have their encoded features in the array ``inputs``."""
-
-    def __init__(self, nodes: DataFrame):
-        self.nodes = nodes
-
-    @classmethod
-    def single_leaf(cls, spark: SparkSession, probability: float) -> FullTreeModel:
-        return cls(_leaves(spark, {TRUNK: 0.0, 0: probability}))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> FullTreeModel:
-        return cls(spark.read.schema(ddl(NODE_TABLE)).parquet(path))
-
-    def save(self, path: str) -> None:
-        self.nodes.write.parquet(path)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace ``inputs`` by the ``probability`` of a purchase."""
-        return self._evaluate(
-            rows,
-            lambda tree, matrix: pa.array(tree.probability[tree.leaves(matrix)]),
-            "double",
-            reach=lambda trunk, matrix: as_lists(trunk.leaves(matrix), np.ones(len(matrix))),
-        ).withColumnRenamed("result", "probability")
-
-    def sum_over_leaves(self, rows: DataFrame, compute: TreeFunction, width: int, reach: TreeFunction) -> DataFrame:
-        """In distinct rows, replace ``inputs`` by ``result``: ``width`` numbers to which every leaf adds its part.
-
-        ``compute`` gives those numbers for a tree, and ``reach`` lists the trunk leaves that can add to them.
-        """
-        parts = self._evaluate(rows, compute, "array<double>", reach)
-        if self._is_small:
-            return parts
-        sums = [F.sum(F.col("result")[position]) for position in range(width)]
-        return parts.groupBy(*parts.drop("result").columns).agg(F.array(*sums).alias("result"))
-
-    @cached_property
-    def _is_small(self) -> bool:
-        return self.nodes.count() <= BROADCAST_NODES
-
-    @cached_property
-    def _shared(self) -> Broadcast:
-        """What every task gets: the whole of a small tree, or else its trunk."""
-        nodes = self.nodes if self._is_small else self.nodes.where(F.col("branch") == TRUNK)
-        return nodes.sparkSession.sparkContext.broadcast(nodes.toArrow().cast(_ARROW_NODES))
-
-    def _evaluate(self, rows: DataFrame, compute: TreeFunction, result_type: str, reach: TreeFunction) -> DataFrame:
-        """Replace ``inputs`` by ``result``. A large tree gives one row for each branch that a row can ``reach``."""
-        shared = self._shared
-        if self._is_small:
-            return rows.withColumn("result", _apply(shared, compute, result_type)).drop("inputs")
-
-        routed = rows.withColumn("branch", F.explode(_apply(shared, reach, "array<int>")))
-        kept = rows.drop("inputs")
-        names = kept.columns
-
-        def visit(group: pa.Table, nodes: pa.Table) -> pa.Table:
-            if not group.num_rows:
-                return pa.table({})
-            tree = TreeArrays.of(pa.concat_tables([shared.value, nodes.select(_ARROW_NODES.names).cast(_ARROW_NODES)]))
-            result = compute(tree, as_matrix(group["inputs"].combine_chunks()))
-            return group.select(names).append_column("result", result)
-
-        schema = kept.withColumn("result", F.lit(None).cast(result_type)).schema
-        return _with_their_branches(materialise(routed), self.nodes).applyInArrow(visit, schema)
-
 
 @dataclass(frozen=True)
 class FullTree:
@@ -142,19 +45,19 @@ class FullTree:
         fixed = {"criterion": "gini", "class_weight": "balanced", "min_samples_split": 2, "min_samples_leaf": 1}
         return fixed | asdict(self)
 
-    def fit(self, training: TrainingSet) -> FullTreeModel:
+    def fit(self, training: TrainingSet) -> TreeTable:
         spark, preparation, balance = training.rows.sparkSession, training.preparation, training.balance
         is_category = tuple(name not in preparation.scalings for name in preparation.blocks)
         grower = BranchGrower((balance.n_positive, balance.n_negative), is_category, self.max_branch_depth)
         rows = training.rows.select(preparation.inputs(), "target", "n")
         leaf_rows = min(max(16 * math.isqrt(training.n_rows), TRUNK_LEAF_ROWS[0]), TRUNK_LEAF_ROWS[1])
         if training.n_rows < 2 * leaf_rows:
-            top, routed = _leaves(spark, {TRUNK: 0.0}), rows.withColumn("branch", F.lit(0))
+            top, routed = TreeTable.single_leaf(spark, 0.0).trunk, rows.withColumn("branch", F.lit(0))
         else:
             trunk = self._trunk(training, leaf_rows)
             top = _with_closed_branches(trunk)
             routed = _to_open_leaves(rows, trunk).repartition(task_count(spark, training.n_rows, leaf_rows), "branch")
-        return FullTreeModel(materialise(top.unionByName(_branches(routed, grower)).hint("rebalance", "branch")))
+        return TreeTable(materialise(top.unionByName(_branches(routed, grower)).hint("rebalance", "branch")))
 
     def _trunk(self, training: TrainingSet, leaf_rows: int) -> DataFrame:
         """The trunk's nodes, with ``is_open`` at the leaves from which a branch is to grow.
@@ -192,13 +95,8 @@ class FullTree:
         )
 
 
-def _leaves(spark: SparkSession, probability_by_branch: dict[int, float]) -> DataFrame:
-    records = [_LEAF | {"branch": branch, "probability": share} for branch, share in probability_by_branch.items()]
-    return small_frame(spark, records, ddl(NODE_TABLE))
-
-
 def _with_closed_branches(trunk: DataFrame) -> DataFrame:
-    """Give each finished leaf a branch of one node, so that all probabilities lie in branches and they add up."""
+    """Move the probability of each finished leaf into a branch of one node."""
     closed = trunk.where((F.col("feature") < 0) & ~F.col("is_open"))
     closed = closed.withColumns({"branch": F.col("node"), "node": F.lit(0)})
     return trunk.withColumn("probability", F.lit(0.0)).unionByName(closed).drop("is_open")
@@ -214,7 +112,7 @@ def _to_open_leaves(rows: DataFrame, trunk: DataFrame) -> DataFrame:
         return as_lists(leaf[is_open[leaf]], is_open[leaf])
 
     shared = rows.sparkSession.sparkContext.broadcast(nodes.drop_columns("is_open"))
-    return rows.withColumn("branch", F.explode(_apply(shared, open_leaf, "array<int>")))
+    return rows.withColumn("branch", F.explode(apply_tree(shared, open_leaf, "array<int>")))
 
 
 def _branches(routed: DataFrame, grower: BranchGrower) -> DataFrame:
@@ -223,31 +121,6 @@ def _branches(routed: DataFrame, grower: BranchGrower) -> DataFrame:
         tree = grower.grow(as_matrix(group["inputs"].combine_chunks()), np.array([n * (1 - target), n * target]))
         n_nodes = len(tree.feature)
         place = {"branch": np.full(n_nodes, group["branch"][0].as_py()), "node": np.arange(n_nodes)}
-        return pa.table(place | vars(tree), _ARROW_NODES)
+        return pa.table(place | vars(tree), ARROW_NODES)
 
     return routed.groupBy("branch").applyInArrow(grow, ddl(NODE_TABLE))
-
-
-def _with_their_branches(routed: DataFrame, nodes: DataFrame) -> PandasCogroupedOps:
-    """Group rows with the nodes of their branch. A branch that many rows visit is copied to several groups."""
-    # One row per trunk leaf, so smaller than the trunk, which every task has already.
-    crowds = F.broadcast(routed.groupBy("branch").agg(F.ceil(F.count("*") / ROWS_PER_VISIT).alias("n_visits")))
-
-    def by_visit(table: DataFrame, visit: Column) -> GroupedData:
-        return table.join(crowds, "branch").withColumn("visit", visit).drop("n_visits").groupBy("branch", "visit")
-
-    one_visit = F.pmod(F.xxhash64(*routed.columns), "n_visits")
-    every_visit = F.explode(F.sequence(F.lit(0), F.col("n_visits") - 1))
-    return by_visit(routed, one_visit).cogroup(by_visit(nodes, every_visit))
-
-
-def _apply(nodes: Broadcast, function: TreeFunction, result_type: str) -> Column:
-    """``function`` of some broadcast nodes and the column ``inputs``."""
-
-    @F.arrow_udf(result_type)
-    def apply_tree(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tree = TreeArrays.of(nodes.value)
-        for inputs in batches:
-            yield function(tree, as_matrix(inputs))
-
-    return apply_tree("inputs")

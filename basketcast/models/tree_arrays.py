@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,16 @@ class TreeArrays:
             values[branch[is_graft]] = values[is_graft]
         return cls(**columns)
 
+    def without_dead_ends(self) -> TreeArrays:
+        """The same tree with each subtree that can only give 0 cut down to a leaf."""
+        feature = self.feature.copy()
+        while True:
+            is_dead, inner = (feature < 0) & (self.probability == 0), np.flatnonzero(feature >= 0)
+            doomed = inner[is_dead[self.inside[inner]] & is_dead[self.outside[inner]]]
+            if not len(doomed):
+                return replace(self, feature=feature)
+            feature[doomed] = -1
+
     def child(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
         return np.where((self.low[node] <= value) & (value <= self.high[node]), self.inside[node], self.outside[node])
 

@@ -1,0 +1,160 @@
+"""A fitted tree kept as a table of nodes, so that it may be larger than any one machine's memory.
+
+The table holds a small *trunk* and one *branch* for each of the trunk's leaves. Rows to evaluate carry their
+encoded features in the array ``inputs``.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
+from pyspark.sql import functions as F
+
+from basketcast.models import tree_arrays
+from basketcast.models.tree_arrays import TreeArrays, as_lists, as_matrix
+from basketcast.runtime import materialise, small_frame
+from basketcast.sources.schemas import Schema, ddl
+
+# ``branch`` is the number of the trunk leaf that a node grows from. Nodes are numbered within their branch.
+NODE_TABLE: Schema = {
+    "branch": "int",
+    "node": "int",
+    "feature": "int",
+    "low": "double",
+    "high": "double",
+    "inside": "int",
+    "outside": "int",
+    "probability": "double",
+}
+ARROW_NODES = pa.schema({name: pa.int32() if kind == "int" else pa.float64() for name, kind in NODE_TABLE.items()})
+TRUNK = -1
+
+# A tree up to this size, at 40 bytes per node, is broadcast.
+BROADCAST_NODES = 2_500_000
+
+# A larger one is cut into bundles of neighbouring branches, and rows visit the bundles that they need.
+BUNDLE_NODES = 500_000
+ROWS_PER_VISIT = 200_000
+ROWS_PER_BATCH = 10_000
+
+TreeFunction = Callable[[TreeArrays, np.ndarray], pa.Array]
+
+# Sends the helper along with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(tree_arrays)
+
+
+class TreeTable:
+    """All probabilities lie in the branches and none in the trunk, so the branches' results add up."""
+
+    def __init__(self, nodes: DataFrame):
+        self.nodes = nodes
+
+    @classmethod
+    def single_leaf(cls, spark: SparkSession, probability: float) -> TreeTable:
+        leaf = {"node": 0, "feature": -1, "low": 0.0, "high": 0.0, "inside": 0, "outside": 0}
+        records = [leaf | {"branch": TRUNK, "probability": 0.0}, leaf | {"branch": 0, "probability": probability}]
+        return cls(small_frame(spark, records, ddl(NODE_TABLE)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TreeTable:
+        return cls(spark.read.schema(ddl(NODE_TABLE)).parquet(path))
+
+    def save(self, path: str) -> None:
+        self.nodes.write.parquet(path)
+
+    @property
+    def trunk(self) -> DataFrame:
+        return self.nodes.where(F.col("branch") == TRUNK)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Replace ``inputs`` by the ``probability`` of a purchase."""
+        return self._evaluate(
+            rows,
+            lambda tree, matrix: pa.array(tree.probability[tree.leaves(matrix)]),
+            "double",
+            reach=lambda trunk, matrix: as_lists(trunk.leaves(matrix), np.ones(len(matrix))),
+        ).withColumnRenamed("result", "probability")
+
+    def sum_over_leaves(self, rows: DataFrame, compute: TreeFunction, width: int, reach: TreeFunction) -> DataFrame:
+        """In distinct rows, replace ``inputs`` by ``result``: ``width`` numbers to which every leaf adds its part.
+
+        ``compute`` gives those numbers for a tree, and ``reach`` lists the trunk leaves that can add to them.
+        """
+        parts = self._evaluate(rows, compute, "array<double>", reach)
+        if self._is_small:
+            return parts
+        sums = [F.sum(F.col("result")[position]) for position in range(width)]
+        return parts.groupBy(*parts.drop("result").columns).agg(F.array(*sums).alias("result"))
+
+    @cached_property
+    def _n_nodes(self) -> int:
+        return self.nodes.count()
+
+    @property
+    def _is_small(self) -> bool:
+        return self._n_nodes <= BROADCAST_NODES
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        """What every task gets: the whole of a small tree, or else its trunk."""
+        nodes = self.nodes if self._is_small else self.trunk
+        return nodes.sparkSession.sparkContext.broadcast(nodes.toArrow().cast(ARROW_NODES))
+
+    def _evaluate(self, rows: DataFrame, compute: TreeFunction, result_type: str, reach: TreeFunction) -> DataFrame:
+        """Replace ``inputs`` by ``result``. A large tree gives one row for each bundle that a row can ``reach``."""
+        shared, names = self._shared, rows.drop("inputs").columns
+        if self._is_small:
+            return rows.select(*names, apply_tree(shared, compute, result_type).alias("result"))
+
+        def visit(group: pa.Table, bundle: pa.Table) -> pa.Table:
+            if not group.num_rows:
+                return pa.table({})
+            nodes = pa.concat_tables([shared.value, bundle.select(ARROW_NODES.names).cast(ARROW_NODES)])
+            tree = TreeArrays.of(nodes).without_dead_ends()
+            results = [compute(tree, as_matrix(batch["inputs"])) for batch in group.to_batches(ROWS_PER_BATCH)]
+            return group.select(names).append_column("result", pa.chunked_array(results))
+
+        span = math.ceil(shared.value.num_rows * BUNDLE_NODES / self._n_nodes)
+        bundles = F.transform(apply_tree(shared, reach, "array<int>"), lambda leaf: F.floor(leaf / span))
+        visitors = rows.withColumn("bundles", F.array_distinct(bundles))
+        hosts = self.nodes.where(F.col("branch") != TRUNK).withColumn("bundle", F.floor(F.col("branch") / span))
+        schema = rows.select(*names, F.lit(None).cast(result_type).alias("result")).schema
+        return _meetings(visitors, hosts).applyInArrow(visit, schema)
+
+
+def apply_tree(nodes: Broadcast, function: TreeFunction, result_type: str) -> Column:
+    """``function`` of some broadcast nodes and the column ``inputs``."""
+
+    @F.arrow_udf(result_type)
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tree = TreeArrays.of(nodes.value)
+        for inputs in batches:
+            yield function(tree, as_matrix(inputs))
+
+    return on_batches("inputs")
+
+
+def _meetings(rows: DataFrame, nodes: DataFrame) -> PandasCogroupedOps:
+    """Group rows with the nodes of each of their ``bundles``. A bundle that many need is copied to several visits.
+
+    Short runs of neighbouring rows stay together, because such rows are often alike and can share their work.
+    """
+    run = F.floor(F.monotonically_increasing_id() / math.ceil(ROWS_PER_VISIT / 100))
+    routed = materialise(rows.withColumn("run", run)).withColumn("bundle", F.explode("bundles")).drop("bundles")
+    # One row per bundle, so smaller than the trunk, which every task has already.
+    crowds = materialise(routed.groupBy("bundle").agg(F.ceil(F.count("*") / ROWS_PER_VISIT).alias("n_visits")))
+    n_tasks = crowds.agg(F.sum("n_visits")).first()[0] or 1
+
+    def by_visit(table: DataFrame, visit: Column) -> GroupedData:
+        numbered = table.join(F.broadcast(crowds), "bundle").withColumn("visit", visit).drop("n_visits", "run")
+        return numbered.repartition(n_tasks, "bundle", "visit").groupBy("bundle", "visit")
+
+    one_visit = F.pmod(F.xxhash64("run"), "n_visits")
+    every_visit = F.explode(F.sequence(F.lit(0), F.col("n_visits") - 1))
+    return by_visit(routed, one_visit).cogroup(by_visit(nodes, every_visit))
