@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.dates import week_start
 from basketcast.operators.joins import KeySet
+from basketcast.operators.panels import Panel
 from basketcast.sources.schemas import BATCH_PAIR, PAIR
 
 
@@ -34,6 +35,10 @@ class PurchaseModel(ABC):
     def save(self, path: str) -> None:
         """Write everything that scoring needs into a new folder."""
 
+    @abstractmethod
+    def forecast(self, panel: Panel) -> DataFrame:
+        """The pairs of a panel that are predicted to buy in the week after its last."""
+
     def likely_partners(self, anchors: DataFrame, candidates: DataFrame) -> DataFrame:
         """Pair rows that hold one id with those of the other ids, ``candidates``, for which a purchase is predicted."""
         return predicted(self.score(KeySet(candidates).spread(anchors)))

@@ -11,12 +11,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.models.base import PurchaseModel
+from basketcast.functions.dates import monday_of
+from basketcast.models.base import PurchaseModel, predicted
 from basketcast.models.preparation import FeaturePreparation
 from basketcast.models.training import TrainingSet
 from basketcast.models.tree_table import TreeTable
 from basketcast.operators.dimensions import Dimensions
+from basketcast.operators.panels import Panel
 from basketcast.sources import files
+from basketcast.sources.schemas import PAIR
 
 
 class Learner(Protocol):
@@ -88,6 +91,10 @@ class LearnedModel(PurchaseModel):
     def score(self, rows: DataFrame) -> DataFrame:
         return self.classifier.score(self.dimensions.enrich(rows), rows.columns)
 
+    def forecast(self, panel: Panel) -> DataFrame:
+        week = monday_of(max(panel.week_sizes, default=0) + 1)
+        return predicted(self.classifier.score(panel.pairs(self.dimensions).withColumn("week_start", week), PAIR))
+
     def save(self, path: str) -> None:
         spark = self.dimensions.customers.sparkSession
         self.classifier.save(spark, path)

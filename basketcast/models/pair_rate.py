@@ -19,6 +19,7 @@ from basketcast.functions.values import bigint, total
 from basketcast.models.base import PurchaseModel, predicted
 from basketcast.operators.calendars import Extent, GrowingCalendar, PurchaseCalendar
 from basketcast.operators.joins import lookup
+from basketcast.operators.panels import Panel
 from basketcast.runtime import constant
 from basketcast.sources import files
 from basketcast.sources.schemas import BATCH_PAIR, PAIR
@@ -108,6 +109,9 @@ class PairRateModel(PurchaseModel):
     def score(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.rates, PAIR).fillna(_UNSEEN).select(*rows.columns, "probability", "prediction")
 
+    def forecast(self, panel: Panel) -> DataFrame:
+        return self.likely_partners(panel.customers(), panel.products.keys).select(*PAIR, "probability")
+
     def likely_partners(self, anchors: DataFrame, candidates: DataFrame) -> DataFrame:
         """No grid is built, because only pairs of the model's table can be predicted."""
         (other,) = candidates.columns

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from basketcast.functions.dates import monday_of
-from basketcast.models.base import PurchaseModel, predicted
 from basketcast.models.classifier import Classifier, LearnedModel
 from basketcast.models.full_tree import FullTree
 from basketcast.models.preparation import CALENDAR_FEATURES, TrainingProfile
@@ -51,9 +49,3 @@ class ProductionFit:
         if self.model.date_keys:
             return classifier.score_encoded(encoded_rows(classifier.preparation, valid, dimensions), LABELLED)
         return unfold(classifier.score_encoded(encoded_grid(classifier.preparation, valid, dimensions), GRID_COLUMNS))
-
-
-def forecast(model: PurchaseModel, panel: Panel) -> DataFrame:
-    """The pairs of a panel that are predicted to buy in the week after its last."""
-    next_week = max(panel.week_sizes, default=0) + 1
-    return predicted(model.score(panel.pairs().withColumn("week_start", monday_of(next_week))))

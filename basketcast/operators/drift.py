@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.values import is_positive, total
@@ -17,14 +17,15 @@ DRIFT_THRESHOLD = 0.1
 MIX_ATTRIBUTES = {"customer_id": ["customer_type"], "product_id": ["brand", "category", "package"]}
 
 
-def quantity_means(lines: DataFrame, *group_by: str) -> DataFrame:
-    """``n_rows`` and ``new_mean`` of the positive quantities, incomplete lines included. Works on streams."""
-    quantity = F.when(is_positive(F.col("items")), F.col("items"))
-    return lines.groupBy(*group_by).agg(F.count(quantity).alias("n_rows"), F.avg(quantity).alias("new_mean"))
+def ordered_quantity() -> Column:
+    """The quantity that drift is measured on: any positive one, even on an incomplete line. Else null."""
+    return F.when(is_positive(F.col("items")), F.col("items"))
 
 
-def mean_quantity(lines: DataFrame) -> float | None:
-    return quantity_means(lines).first()["new_mean"]
+def quantity_means(lines: DataFrame, *group_by: str) -> DataFrame:
+    """``n_rows`` and ``new_mean`` of the ordered quantities. Works on streams."""
+    quantity = ordered_quantity()
+    return lines.groupBy(*group_by).agg(F.count(quantity).alias("n_rows"), F.avg(quantity).alias("new_mean"))
 
 
 def has_drifted(old_mean: float | None, new_mean: float | None, threshold: float = DRIFT_THRESHOLD) -> bool:

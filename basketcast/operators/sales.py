@@ -52,6 +52,6 @@ def weekly_totals(lines: DataFrame, keep_zero: bool = False) -> DataFrame:
     )
 
 
-def last_sale_day(lines: DataFrame) -> int | None:
-    """The day of the latest sale, counted from 1970-01-01; None without sales."""
-    return sales(lines).agg(F.unix_date(F.to_date(F.max("purchase_date")))).first()[0]
+def last_sale_day() -> Column:
+    """Aggregate: the day of the latest sale, counted from 1970-01-01; null without sales."""
+    return F.unix_date(F.to_date(F.max(F.when(is_sale(), F.col("purchase_date")))))

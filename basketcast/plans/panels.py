@@ -49,7 +49,8 @@ def active_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_week_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows to score for the week after the latest sale: every listed customer with every product."""
     data = DataFolder(spark, data_dir)
-    window = next_week_window(F.date_from_unix_date(F.lit(last_sale_day(data.purchases)).cast("int")))
+    (day,) = data.purchases.agg(last_sale_day()).first()
+    window = next_week_window(F.date_from_unix_date(F.lit(day).cast("int")))
     return data.dimensions.all_pairs().withColumns(window).select(*PAIR, *window, *ATTRIBUTES)
 
 

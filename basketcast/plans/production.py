@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.dates import monday_of, week_start
 from basketcast.models.classifier import LearnedModel
-from basketcast.models.production import ProductionFit, forecast
+from basketcast.models.production import ProductionFit
 from basketcast.models.serving import DEFAULT_LIST_LENGTH, top_offers
 from basketcast.models.store import ModelStore, Release, RunLog
 from basketcast.operators import metrics
-from basketcast.operators.drift import mean_quantity
+from basketcast.operators.drift import ordered_quantity
 from basketcast.operators.sales import last_sale_day
 from basketcast.plans.experiments import store_validation
 from basketcast.plans.scoring import FORECASTS, publish_offers
@@ -37,7 +37,7 @@ def train_production_tree(
     fit = ProductionFit.of(data.transactions, data.dimensions, calendar)
     scored = validate_and_release(fit, data, ModelStore(spark, output_folder(spark, model_dir)))
     folder = f"{output_folder(spark, out_dir)}/{FORECASTS}"
-    write_pair_file(forecast(fit.model, fit.panel), folder, data.latest_batch_no or 0)
+    write_pair_file(fit.model.forecast(fit.panel), folder, data.latest_batch_no or 0)
     return scored
 
 
@@ -45,7 +45,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Train and save the tree, load it from its files alone, and score the newest batch with both."""
     data, store = DataFolder(spark, data_dir), ModelStore(spark, output_folder(spark, model_dir))
     fit = ProductionFit.of(data.transactions, data.dimensions)
-    loaded = store.load(store.promote(_stage(fit, data, store)), data)
+    loaded = store.load(_release(fit, data, store), data)
 
     keys = [*PAIR, "purchase_date"]
     rows = data.latest_batch.select(*keys).dropna().distinct().withColumn("week_start", week_start("purchase_date"))
@@ -68,7 +68,7 @@ def learned_priority_list(
     data, store = DataFolder(spark, data_dir), ModelStore(spark, output_folder(spark, model_dir))
     release = store.current()
     if release is None or release.kind != LearnedModel.kind:
-        release = store.promote(_stage(ProductionFit.of(data.transactions, data.dimensions), data, store))
+        release = _release(ProductionFit.of(data.transactions, data.dimensions), data, store)
     model = LearnedModel.load(store.path_of(release.folder), data.dimensions)
     candidates = data.dimensions.all_pairs().withColumn("week_start", monday_of(model.next_week))
     scored = model.classifier.score(candidates, PAIR)
@@ -81,9 +81,9 @@ def validate_and_release(fit: ProductionFit, data: DataFolder, store: ModelStore
 
     The scored validation weeks, which are returned, and their report are kept in the model's folder.
     """
-    release = _stage(fit, data, store)
+    baseline, day = data.transactions.agg(F.avg(ordered_quantity()), last_sale_day()).first()
+    release = store.stage(fit.model, baseline, data.latest_batch_no)
     scored = store_validation(fit.validation(), f"{store.path_of(release.folder)}/validation")
-    day = last_sale_day(data.transactions)
     if day is not None:
         score = metrics.confusion(scored).select(metrics.weighted_f1()).first()[0]
         RunLog(store).log(day, release, score, fit.tree.parameters())
@@ -91,5 +91,6 @@ def validate_and_release(fit: ProductionFit, data: DataFolder, store: ModelStore
     return scored
 
 
-def _stage(fit: ProductionFit, data: DataFolder, store: ModelStore) -> Release:
-    return store.stage(fit.model, mean_quantity(data.transactions), data.latest_batch_no)
+def _release(fit: ProductionFit, data: DataFolder, store: ModelStore) -> Release:
+    (baseline,) = data.transactions.agg(F.avg(ordered_quantity())).first()
+    return store.promote(store.stage(fit.model, baseline, data.latest_batch_no))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketcast.models import pair_rate
 from basketcast.models.base import PurchaseModel, predicted
-from basketcast.models.production import ProductionFit, forecast
+from basketcast.models.production import ProductionFit
 from basketcast.models.store import ModelStore, Release
 from basketcast.operators.calendars import HISTORY, GrowingCalendar, PurchaseCalendar
 from basketcast.operators.drift import DRIFT_THRESHOLD, has_drifted, quantity_means
@@ -82,7 +82,7 @@ def daily_refresh(
 
     scored = materialise(model.predict_lines(data.latest_batch))
     if decision.batch_no is None:
-        write_pair_file(forecast(model, Panel.dense(PurchaseCalendar.of(data.purchases))), folder, 0)
+        write_pair_file(model.forecast(Panel.dense(PurchaseCalendar.of(data.purchases))), folder, 0)
     else:
         write_pair_file(predicted(scored), folder, decision.batch_no)
     return scored.select(

@@ -88,7 +88,8 @@ def forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str | None =
 def log_training_run(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit and validate the pair-rate model and record the run, dated by the latest sale, with its model."""
     data, store = DataFolder(spark, data_dir), ModelStore(spark, output_folder(spark, model_dir))
-    runs, day = RunLog(store), last_sale_day(data.purchases)
+    runs = RunLog(store)
+    (day,) = data.purchases.agg(last_sale_day()).first()
     if day is None:
         logged = runs.read().limit(0)
     else:

@@ -64,7 +64,7 @@ def request_conversion(spark: SparkSession, data_dir: str, model_dir: str | None
     data = DataFolder(spark, data_dir)
     answers = serving.answer_pairs(saved_model(data, model_dir), data.requests)
     asked = materialise(answers.groupBy(*PANEL_KEY, "prediction").agg(F.count("*").alias("n")))
-    # Most of the history predates the first request, and a literal bound lets the scan skip it.
+    # Most of the history predates the first request, and need not be shuffled.
     first_week = asked.agg(F.min("week_start").cast("string")).first()[0]
     recent = data.transactions.where(F.col("purchase_date") >= F.lit(first_week).cast("timestamp_ntz"))
     week = week_number("week_start")

@@ -82,6 +82,7 @@ def test_the_fully_grown_tree_predicts_known_pairs_as_the_pair_rate_model_does(s
     fit = ProductionFit.of(data.purchases, data.dimensions)
     pairs, rates = fit.panel.pairs(), PairRateModel.fit(PurchaseCalendar.of(data.purchases))
     assert_same_rows(fit.model.score(pairs), rates.score(pairs))
+    assert_same_rows(fit.model.forecast(fit.panel), rates.forecast(fit.panel))
 
 
 @pytest.mark.parametrize(
