@@ -17,8 +17,8 @@ IS_SALE = f"{IS_COMPLETE} AND items > 0"
 MONDAY = "date_trunc('week', purchase_date)::DATE"
 
 DIMENSIONS = """
-listed_customers AS (SELECT * REPLACE (nullif(y, 'nan') AS y, nullif(x, 'nan') AS x) FROM customers),
-listed_products AS (SELECT * REPLACE (nullif(size, 'nan') AS size) FROM products)
+listed_customers AS (SELECT * REPLACE (if(isnan(y), NULL, y) AS y, if(isnan(x), NULL, x) AS x) FROM customers),
+listed_products AS (SELECT * REPLACE (if(isnan(size), NULL, size) AS size) FROM products)
 """
 WITH_ATTRIBUTES = "LEFT JOIN listed_customers USING (customer_id) LEFT JOIN listed_products USING (product_id)"
 
@@ -26,8 +26,8 @@ PRODUCT_NAMES = """
 product_names AS (
     SELECT product_id,
            coalesce(brand, 'None') || ' | ' || coalesce(sub_category, 'None') || ' ' || coalesce(segment, 'None')
-           || ' | ' || coalesce(package, 'None') || ' ' || coalesce(printf('%.2f', nullif(size, 'nan')), 'nan') || 'L'
-           AS product_name
+           || ' | ' || coalesce(package, 'None') || ' '
+           || coalesce(printf('%.2f', if(isnan(size), NULL, size)), 'nan') || 'L' AS product_name
     FROM products)
 """
 

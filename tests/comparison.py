@@ -13,12 +13,12 @@ from tests.folders import STORED_SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
-    """Run SQL over a data folder. Tables are loaded whole, because Parquet statistics say nothing about NaN."""
+    """Run SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in STORED_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                connection.execute(f"CREATE TABLE {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 

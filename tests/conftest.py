@@ -51,6 +51,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return folders.write_folder(tmp_path_factory.mktemp("awkward"), folders.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    return folders.write_folder(tmp_path_factory.mktemp("extreme"), folders.extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return folders.write_folder(tmp_path_factory.mktemp("empty"), folders.empty_tables())

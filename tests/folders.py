@@ -215,3 +215,20 @@ def awkward_tables(seed: int = 7) -> Tables:
         "service_requests": requests + requests[::7],
         "drift_baseline": [("items", 4.4), ("Items", 1.0)],
     }
+
+
+def extreme_tables() -> Tables:
+    """Awkward rows together with ids, dates, quantities and a batch number at the ends of their ranges."""
+    tables, lowest, last_batch = awkward_tables(seed=21), -(2**63), "batch_t999999999.parquet"
+    tables["purchases"] += [
+        (1, 10, 1, at("1969-12-28T23:59:59.500"), 1e12),
+        (lowest, 2**63 - 1, 1, at("1500-03-01"), 1.0),
+        (2, lowest, 1, at("2400-02-29"), 1.0),
+    ]
+    tables["purchase_batches"] += [
+        (last_batch, 1, 10, 1, millis("0001-01-01"), 2.0),
+        (last_batch, 2, 11, 1, millis("9999-12-01T23:59:59.999"), 2.0),
+        (last_batch, 3, 11, 1, -1, 5e-324),
+    ]
+    tables["products"].append((lowest, None, None, None, None, None, 1e25))
+    return tables | {"drift_baseline": [("items", NAN)]}

@@ -100,7 +100,7 @@ STATEMENTS = {
     jobs.stream_backtest: jobs_sql.PAIR_SCORES,
     refresh.refresh_replay: refresh_sql.REPLAYED_DECISIONS,
 }
-FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
+FOLDERS = ("sample_dir", "awkward_dir", "extreme_dir", "empty_dir")
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
