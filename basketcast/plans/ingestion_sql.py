@@ -18,15 +18,15 @@ COLUMN_PROFILES = " UNION ALL ".join(
     for table in ("purchases", "customers", "products")
 )
 
-FIRST_LINES = """
+FIRST_LINES = f"""
 SELECT row_number() OVER (ORDER BY purchase_date, order_id, customer_id, product_id, items)::INT AS row_no, *
-FROM (SELECT * REPLACE (if(isnan(items), NULL, items) AS items) FROM purchases)
+FROM (SELECT * REPLACE ({sql.without_nan('items')} AS items) FROM purchases)
 QUALIFY row_no <= 5
 """
 
 CLEAN_SALES = f"WITH {sql.SALES} SELECT * FROM sales"
 
-ALL_LINES = f"WITH {sql.BATCHES} SELECT * REPLACE (if(isnan(items), NULL, items) AS items) FROM transactions"
+ALL_LINES = f"WITH {sql.BATCHES} SELECT * REPLACE ({sql.without_nan('items')} AS items) FROM transactions"
 
 DESCRIBED_LATEST_BATCH = f"""
 WITH {sql.BATCHES}, {sql.DIMENSIONS}

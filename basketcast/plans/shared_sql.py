@@ -16,18 +16,24 @@ IS_COMPLETE = "customer_id IS NOT NULL AND product_id IS NOT NULL AND purchase_d
 IS_SALE = f"{IS_COMPLETE} AND items > 0"
 MONDAY = "date_trunc('week', purchase_date)::DATE"
 
-DIMENSIONS = """
-listed_customers AS (SELECT * REPLACE (if(isnan(y), NULL, y) AS y, if(isnan(x), NULL, x) AS x) FROM customers),
-listed_products AS (SELECT * REPLACE (if(isnan(size), NULL, size) AS size) FROM products)
+
+def without_nan(column: str) -> str:
+    """Tested as text: DuckDB may skip a numeric test on the strength of Parquet statistics, which omit NaN."""
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
+
+
+DIMENSIONS = f"""
+listed_customers AS (SELECT * REPLACE ({without_nan("y")} AS y, {without_nan("x")} AS x) FROM customers),
+listed_products AS (SELECT * REPLACE ({without_nan("size")} AS size) FROM products)
 """
 WITH_ATTRIBUTES = "LEFT JOIN listed_customers USING (customer_id) LEFT JOIN listed_products USING (product_id)"
 
-PRODUCT_NAMES = """
+PRODUCT_NAMES = f"""
 product_names AS (
     SELECT product_id,
            coalesce(brand, 'None') || ' | ' || coalesce(sub_category, 'None') || ' ' || coalesce(segment, 'None')
            || ' | ' || coalesce(package, 'None') || ' '
-           || coalesce(printf('%.2f', if(isnan(size), NULL, size)), 'nan') || 'L' AS product_name
+           || coalesce(printf('%.2f', {without_nan("size")}), 'nan') || 'L' AS product_name
     FROM products)
 """
 
