@@ -23,6 +23,7 @@ from basketcast.plans import (
     serving,
 )
 from basketcast.runtime import build_session
+from basketcast.sources.schemas import InputError
 from basketcast.streaming import jobs as streaming
 
 JOB_MODULES = (
@@ -72,7 +73,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, destination = all_jobs()[options.pop("job")], options.pop("save")
-    result = job(SparkSession.getActiveSession() or build_session(), **options)
+    try:
+        result = job(SparkSession.getActiveSession() or build_session(), **options)
+    except InputError as error:
+        raise SystemExit(f"basketcast: {error}") from error
     if destination:
         result.write.parquet(destination)
     else:

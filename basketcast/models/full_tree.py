@@ -1,4 +1,4 @@
-"""A class-balanced Gini tree with leaves down to one row, for training sets of any size.
+"""A class-balanced Gini tree with leaves down to one row, grown in parallel.
 
 Such a tree has about one node per ten training rows. MLlib keeps a tree in one JVM and gathers statistics
 for every open node from every partition, so its cost would rise with the square of the data. Here MLlib

@@ -23,6 +23,11 @@ def test_options_reach_the_job_with_their_types(spark, example_dir, tmp_path, ca
     assert capsys.readouterr().out.count("false") == 2
 
 
+def test_a_missing_input_ends_the_command_with_its_name(spark, tmp_path):
+    with pytest.raises(SystemExit, match="purchases is missing"):
+        cli.main(["daily_refresh", str(tmp_path)])
+
+
 def session_on(master, setting):
     spark = mock.Mock(**{"conf.get.return_value": setting, "sparkContext.getCheckpointDir.return_value": None})
     spark.sparkContext.master = master
