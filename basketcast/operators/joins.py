@@ -18,11 +18,18 @@ INLINE_KEYS = 10_000
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Left or inner join of raw rows, in which one key may hold any share, to a table with few rows per key.
 
-    The table is broadcast if it is within the session's broadcast limit. Otherwise one pass finds the
-    frequent keys, whose rows are salted over many tasks; only their table rows are copied to match.
+    The table is broadcast if it is within the session's broadcast limit, and joined by ``salted_join`` otherwise.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Left, inner, semi or anti join of two large tables, in the first of which one key may hold any share.
+
+    One pass finds the frequent keys, whose rows are salted over many tasks; only their table rows are copied to match.
+    """
     fingerprint = F.xxhash64(*keys)
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = fingerprint.isin(frequent)

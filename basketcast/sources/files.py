@@ -24,17 +24,23 @@ def list_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
 
 def write_record(spark: SparkSession, path: str, record: Record) -> None:
     """Create a JSON file that appears complete or not at all. Records are never replaced."""
+    write_bytes(spark, path, f"{json.dumps(record)}\n".encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file that appears complete or not at all, and return its path with the file system's scheme."""
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(json.dumps(record) + "\n", "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not file_system.rename(draft, target):
         raise OSError(f"could not create {path}")
+    return file_system.makeQualified(target).toString()
 
 
 def read_record(spark: SparkSession, path: str) -> Record:

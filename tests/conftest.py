@@ -43,7 +43,18 @@ def no_broadcast(spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _supplied("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_sample_dir() -> str:
+    return _supplied("sf0.01")
+
+
+def _supplied(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
 @pytest.fixture(scope="session")
