@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,22 +42,30 @@ JOB_MODULES = (
     streaming,
 )
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name: the public functions that take a session and a data folder."""
+
+def all_jobs() -> Jobs:
+    """The forecasting jobs by name."""
+    return jobs_in(JOB_MODULES)
+
+
+def jobs_in(modules: Sequence[ModuleType]) -> Jobs:
+    """The jobs that some modules define, by name: their functions that take a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(program: str, purpose: str, jobs: Jobs) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's keyword arguments."""
-    parser = argparse.ArgumentParser(prog="basketcast", description="Weekly purchase forecasting on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -71,12 +80,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, destination = all_jobs()[options.pop("job")], options.pop("save")
+    run_command("basketcast", "Weekly purchase forecasting on Spark.", all_jobs(), arguments)
+
+
+def run_command(program: str, purpose: str, jobs: Jobs, arguments: Sequence[str] | None = None) -> None:
+    """Run the one of ``jobs`` that the command line names, and show or save its result."""
+    options = vars(build_parser(program, purpose, jobs).parse_args(arguments))
+    job, destination = jobs[options.pop("job")], options.pop("save")
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **options)
     except InputError as error:
-        raise SystemExit(f"basketcast: {error}") from error
+        raise SystemExit(f"{program}: {error}") from error
     if destination:
         result.write.parquet(destination)
     else:

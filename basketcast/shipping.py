@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from basketcast.runtime import output_folder
-from basketcast.sources.files import write_bytes
+from basketcast.sources.files import qualified, write_bytes
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = "basketcast-sources.zip"
@@ -28,4 +28,5 @@ def ship_package(spark: SparkSession) -> None:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
         path = f"{output_folder(spark)}/{_ARCHIVE}"
-        context.addPyFile(write_bytes(spark, path, content.getvalue()))
+        write_bytes(spark, path, content.getvalue())
+        context.addPyFile(qualified(spark, path))

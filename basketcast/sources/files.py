@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match ``glob``; none if the folder does not exist."""
     file_system, pattern = _locate(spark, f"{folder}/{glob}")
@@ -27,8 +33,8 @@ def write_record(spark: SparkSession, path: str, record: Record) -> None:
     write_bytes(spark, path, f"{json.dumps(record)}\n".encode())
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
-    """Create a small file that appears complete or not at all, and return its path with the file system's scheme."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears complete or not at all."""
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
@@ -40,7 +46,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
         stream.close()
     if not file_system.rename(draft, target):
         raise OSError(f"could not create {path}")
-    return file_system.makeQualified(target).toString()
 
 
 def read_record(spark: SparkSession, path: str) -> Record:
