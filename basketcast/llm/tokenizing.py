@@ -1,14 +1,16 @@
 """Encoding texts of any length with a public tokenizer, with exactly the ids that its library gives.
 
-Texts are cut at safe boundaries, which no token can span: where white space follows other text. The pieces are
-mostly single words and repeat so often that each distinct one is encoded once and then remembered. If a trial shows
-that such cuts would change a tokenizer's ids, it gets whole texts instead.
+Texts are cut at safe boundaries, which no token can span: where white space follows other text, or a full stop or
+comma a letter. The pieces are mostly single words and repeat so often that each distinct one is encoded once and
+then remembered. If a trial shows that such cuts would change a tokenizer's ids, it gets whole texts instead.
 """
 
 from __future__ import annotations
 
+import codecs
 import itertools
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,11 +32,18 @@ CALL_BYTES = 16 << 10
 MEMORY_BYTES = 16 << 20
 
 # Unicode's white space beyond ASCII, with the separators that some engines count as such.
-_OTHER_SPACES = "\x1c\x1d\x1e\x1f\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(
-    map(chr, range(0x2000, 0x200B))
+_OTHER_SPACES = (
+    "\x1c\x1d\x1e\x1f\x85\xa0\u1680\u180e\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 _TRIAL_WORDS = ("of", "the", "It's", "'s", "2024", "7", ".", "?!", "é", "\u0301", "Σ", "語", "🙂")
-_TRIAL_GAPS = (" ", "  ", "\n", "\n\n", " \n ", "\t", "\r\n", "\v", "\f", " \xa0", "\u2003 ")
+_TRIAL_GAPS = (".", ", ", " ", "  ", "\n", "\n\n", " \n ", "\t", "\r\n", "\v", "\f", " \xa0", "\u2003 ")
+
+# Latin, Greek or Cyrillic letters after at most one space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
+# Byte-level vocabularies write a visible byte as itself, and the others in order as the characters from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_NAMES = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def tokenizer_file(name: str) -> str:
@@ -107,19 +116,27 @@ class Encoder:
                 self._known_pieces = self._known_pieces[: len(self._known_pieces) // 2]
                 self._known_ids = self._known_ids.between(0, len(self._known_pieces))
             pieces, first_pieces = _pieces(batch) if self.cuts_texts else (batch, np.arange(len(batch) + 1))
-            numbered = pc.dictionary_encode(pa.concat_arrays([self._known_pieces, pieces.to_binaries()]))
-            n_known = len(self._known_pieces)
-            self._known_ids = self._known_ids.followed_by(self._call(numbered.dictionary[n_known:]))
-            self._known_pieces = numbered.dictionary
-            yield Ragged(numbered.indices.to_numpy()[n_known:], first_pieces), self._known_ids
+            numbered = pc.dictionary_encode(pieces.to_binaries())
+            yield Ragged(numbered.indices.to_numpy(), first_pieces), self._recall(numbered.dictionary)
+
+    def _recall(self, pieces: pa.Array) -> Ragged:
+        """The ids of distinct pieces. Those not yet known are encoded and remembered."""
+        matches = pc.index_in(self._known_pieces, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._known_pieces) + np.arange(len(new))
+        self._known_ids = self._known_ids.followed_by(self._call(new))
+        self._known_pieces = pa.concat_arrays([self._known_pieces, new])
+        return self._known_ids.take(places)
 
     def _call(self, pieces: pa.Array) -> Ragged:
         """The ids of each piece, from calls of the library that are balanced by bytes."""
         values, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for batch in Ragged.from_texts(pieces).batches(CALL_BYTES):
-            ids, counts = self._library.encode(batch.to_binaries().view(pa.large_string()).to_pylist())
-            values.append(np.array(ids, np.uint32))
-            lengths.append(counts)
+            encoded = self._library.encode(batch.to_binaries().view(pa.large_string()).to_pylist())
+            values.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
+            lengths.append(np.fromiter(map(len, encoded), np.int64))
         return Ragged.from_lengths(np.concatenate(values), np.concatenate(lengths))
 
     def _survives_cuts(self) -> bool:
@@ -131,12 +148,13 @@ class Encoder:
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """True at each byte of ASCII white space that comes after a character other than white space."""
+    """True at ASCII white space after any other character, and at a full stop or comma after one of a to z."""
     is_gap = is_space(data)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[2:-1] = is_gap[2:] & ~is_gap[1:-1]
     cuts = np.flatnonzero(is_cut)
     is_cut[cuts[_MAY_END_A_SPACE[data[cuts - 2], data[cuts - 1]]]] = False
+    is_cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - np.uint8(ord("a")) < 26)
     return is_cut
 
 
@@ -166,25 +184,39 @@ class _Tokenizers:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-
-    def encode(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
-        """The ids of all pieces and the count of each. A list of pieces is encoded as if each were a text."""
-        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
+        self._only_maps_words = (
+            self._tokenizer.normalizer is None
+            and isinstance(self._tokenizer.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
+            and not any(token.content.replace(" ", "a").isalpha() for token in self._added)
+        )
+
+    def encode(self, pieces: list[str]) -> list[list[int]]:
+        """Where the steps before the model would only rename a word's bytes, skipping them is three times as fast."""
+        is_word = [self._only_maps_words and _PLAIN_WORD.fullmatch(piece) for piece in pieces]
+        others = [piece for piece, word in zip(pieces, is_word) if not word]
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokenize = self._tokenizer.model.tokenize
+        return [
+            [token.id for token in tokenize(_byte_names(piece))] if word else next(encodings).ids
+            for piece, word in zip(pieces, is_word)
+        ]
 
     def unusual_tokens(self) -> tuple[str, ...]:
-        """The added tokens that hold or swallow white space."""
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return tuple(t.content for t in added if t.lstrip or t.rstrip or any(map(str.isspace, t.content)))
+        """The added tokens that a cut could fall into, or that swallow white space."""
+        return tuple(t.content for t in self._added if t.lstrip or t.rstrip or re.search(r"[\s.,]", t.content))
 
 
 class _SentencePiece:
     def __init__(self, content: bytes):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=content)
 
-    def encode(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
-        encodings = self._processor.encode(pieces, num_threads=1)
-        return list(itertools.chain.from_iterable(encodings)), np.array([len(ids) for ids in encodings], np.int64)
+    def encode(self, pieces: list[str]) -> list[list[int]]:
+        return self._processor.encode(pieces, num_threads=1)
 
     def unusual_tokens(self) -> tuple[str, ...]:
         return ()
+
+
+def _byte_names(word: str) -> str:
+    return codecs.charmap_decode(word.encode(), "strict", _BYTE_NAMES)[0]

@@ -22,7 +22,7 @@ from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 BYTE_LEVEL, WORD_LEVEL, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
-FRAGMENTS = [*"  \n\t\r\v\f\x1c\x85\xa0\u180e \u200b \u3000\u0301'sAΣİ語🙂1.<", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\v\f\x1c\x85\xa0\u180e \u200b \u3000\u0301'sAΣİ語🙂1.,<ßж×", "the", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text()
 
 vocabulary = cache(Vocabulary.read)

@@ -72,7 +72,8 @@ def foreign_record(kind, url, block):
 def test_foreign_archives_are_merged_and_deduplicated(spark, tmp_path):
     payload = bytes(range(256)) * 4
     response = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n" + payload
-    (tmp_path / "a.warc").write_bytes(foreign_record("request", "a", b"GET /") + foreign_record("response", "a", response))
+    request = foreign_record("request", "a", b"GET /")
+    (tmp_path / "a.warc").write_bytes(request + foreign_record("response", "a", response))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(foreign_record("response", "b", response)))
     warc.write_archives(warc.restore_captures(warc.read_records(spark, str(tmp_path))), str(tmp_path / "merged"))
     records = warc.resolve_revisits(warc.read_records(spark, str(tmp_path / "merged"))).orderBy("url").collect()
