@@ -1,8 +1,8 @@
 """Encoding texts of any length with a public tokenizer, with exactly the ids that its library gives.
 
-Texts are cut at safe boundaries, which no token can span: where white space follows other text, or a full stop or
-comma a letter. The pieces are mostly single words and repeat so often that each distinct one is encoded once and
-then remembered. If a trial shows that such cuts would change a tokenizer's ids, it gets whole texts instead.
+Texts are cut at safe boundaries, which no token can span: where white space follows other text, or punctuation
+a letter. The pieces are mostly single words and repeat so often that each distinct one is encoded once and then
+remembered. If a trial shows that such cuts would change a tokenizer's ids, it gets whole texts instead.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from basketcast.llm.words import is_space
 
 # Bytes of text that are cut and looked up together, and bytes in one call of the tokenizer's library.
 BATCH_BYTES = 8 << 20
-CALL_BYTES = 16 << 10
+CALL_BYTES = 4 << 10
 # A worker remembers pieces up to this total size, and then keeps the earlier half, which holds the frequent ones.
 MEMORY_BYTES = 16 << 20
 
@@ -36,11 +36,13 @@ _OTHER_SPACES = (
     "\x1c\x1d\x1e\x1f\x85\xa0\u1680\u180e\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_PUNCTUATION = '.,;:!?)"#$%&*'
+# Latin, Greek and Cyrillic letters.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
+_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(0x500))))
 _TRIAL_WORDS = ("of", "the", "It's", "'s", "2024", "7", ".", "?!", "é", "\u0301", "Σ", "語", "🙂")
-_TRIAL_GAPS = (".", ", ", " ", "  ", "\n", "\n\n", " \n ", "\t", "\r\n", "\v", "\f", " \xa0", "\u2003 ")
+_TRIAL_GAPS = (*_PUNCTUATION, " ", "  ", "\n", "\n\n", " \n ", "\t", "\r\n", "\v", "\f", " \xa0", "\u2003 ")
 
-# Latin, Greek or Cyrillic letters after at most one space.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
 # Byte-level vocabularies write a visible byte as itself, and the others in order as the characters from U+0100 on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_NAMES = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
@@ -91,10 +93,10 @@ class Encoder:
         segments, first_segments = self._segments(texts)
         values, counts = [], []
         for pieces, ids in self._look_up(segments):
-            for part in pieces.batches(CALL_BYTES):
-                spelled = ids.take(part.values)
-                values.append(spelled.values)
-                counts.append(np.diff(spelled.offsets[part.offsets]))
+            # Arrow copies each piece's ids as one run of bytes, where NumPy would gather them one by one.
+            spelled = Ragged.from_texts(ids.to_binaries().take(pieces.values))
+            values.append(spelled.values.view(ids.values.dtype))
+            counts.append(np.diff(spelled.offsets[pieces.offsets]) // ids.values.itemsize)
         return Ragged.from_lengths(np.concatenate(values), np.add.reduceat(np.concatenate(counts), first_segments))
 
     def _segments(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
@@ -134,7 +136,8 @@ class Encoder:
         """The ids of each piece, from calls of the library that are balanced by bytes."""
         values, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for batch in Ragged.from_texts(pieces).batches(CALL_BYTES):
-            encoded = self._library.encode(batch.to_binaries().view(pa.large_string()).to_pylist())
+            strings = batch.to_binaries().view(pa.large_string()).to_numpy(zero_copy_only=False)
+            encoded = self._library.encode(strings.tolist())
             values.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
             lengths.append(np.fromiter(map(len, encoded), np.int64))
         return Ragged.from_lengths(np.concatenate(values), np.concatenate(lengths))
@@ -148,13 +151,13 @@ class Encoder:
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """True at ASCII white space after any other character, and at a full stop or comma after one of a to z."""
-    is_gap = is_space(data)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1] = is_gap[2:] & ~is_gap[1:-1]
-    cuts = np.flatnonzero(is_cut)
-    is_cut[cuts[_MAY_END_A_SPACE[data[cuts - 2], data[cuts - 1]]]] = False
-    is_cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - np.uint8(ord("a")) < 26)
+    """True at ASCII white space after any other character, and at common punctuation after a letter."""
+    is_gap, is_cut = is_space(data), np.zeros(len(data) + 1, bool)
+    last_two = np.ndarray(max(len(data) - 2, 0), ">u2", data, strides=(1,))
+    gaps = np.flatnonzero(is_gap[2:] & ~is_gap[1:-1])
+    is_cut[2:][gaps] = ~_MAY_END_A_SPACE[last_two[gaps]]
+    marks = np.flatnonzero((data[2:] < ord("A")) & ~is_gap[2:])
+    is_cut[2:][marks] = _ENDS_A_LETTER[last_two[marks]] & np.isin(data[2:][marks], list(_PUNCTUATION.encode()))
     return is_cut
 
 
@@ -166,15 +169,15 @@ def _pieces(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(texts.values, bounds), np.searchsorted(bounds, texts.offsets)
 
 
-def _space_endings() -> np.ndarray:
-    """Which pairs of bytes can be the last two of one of the other spaces."""
+def _endings(characters: str) -> np.ndarray:
+    """Which pairs of bytes can be the last two of a text that ends in one of the characters."""
     endings = np.zeros((256, 256), bool)
-    for code in map(str.encode, _OTHER_SPACES):
+    for code in map(str.encode, characters):
         endings[code[-2] if len(code) > 1 else slice(None), code[-1]] = True
-    return endings
+    return endings.ravel()
 
 
-_MAY_END_A_SPACE = _space_endings()
+_MAY_END_A_SPACE, _ENDS_A_LETTER = _endings(_OTHER_SPACES), _endings(_LETTERS)
 
 
 class _Tokenizers:
@@ -196,15 +199,14 @@ class _Tokenizers:
         is_word = [self._only_maps_words and _PLAIN_WORD.fullmatch(piece) for piece in pieces]
         others = [piece for piece, word in zip(pieces, is_word) if not word]
         encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        tokenize = self._tokenizer.model.tokenize
-        return [
-            [token.id for token in tokenize(_byte_names(piece))] if word else next(encodings).ids
-            for piece, word in zip(pieces, is_word)
-        ]
+        words = _byte_names("\n".join(itertools.compress(pieces, is_word))).split(_byte_names("\n"))
+        tokens = map(self._tokenizer.model.tokenize, words)
+        return [[token.id for token in next(tokens)] if word else next(encodings).ids for word in is_word]
 
     def unusual_tokens(self) -> tuple[str, ...]:
         """The added tokens that a cut could fall into, or that swallow white space."""
-        return tuple(t.content for t in self._added if t.lstrip or t.rstrip or re.search(r"[\s.,]", t.content))
+        cuttable = re.compile(rf"[\s{_PUNCTUATION}]")
+        return tuple(t.content for t in self._added if t.lstrip or t.rstrip or cuttable.search(t.content))
 
 
 class _SentencePiece:
@@ -218,5 +220,5 @@ class _SentencePiece:
         return ()
 
 
-def _byte_names(word: str) -> str:
-    return codecs.charmap_decode(word.encode(), "strict", _BYTE_NAMES)[0]
+def _byte_names(text: str) -> str:
+    return codecs.charmap_decode(text.encode(), "strict", _BYTE_NAMES)[0]
