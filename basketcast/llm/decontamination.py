@@ -31,7 +31,7 @@ from basketcast.runtime import materialise
 MAX_WEIGHT = 8
 # A larger benchmark is searched in several passes, with one share of about this size broadcast for each.
 SHARD_BYTES = 16 << 20
-STRIP_WORDS = 4096
+STRIP_WORDS = 16_384
 
 _MATCH = pa.struct({"similarity": pa.float64(), "item_id": pa.int64(), "first_word": pa.int64()})
 _MATCHES = "array<struct<similarity double, item_id bigint, first_word bigint>>"
