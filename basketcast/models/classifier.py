@@ -8,50 +8,52 @@ from typing import Protocol
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.dates import monday_of
 from basketcast.models.base import PurchaseModel, predicted
 from basketcast.models.preparation import FeaturePreparation
 from basketcast.models.training import TrainingSet
-from basketcast.models.tree_table import TreeTable
 from basketcast.operators.dimensions import Dimensions
 from basketcast.operators.panels import Panel
 from basketcast.sources import files
 from basketcast.sources.schemas import PAIR
 
+LEAF_DIGITS = 9
+
 
 class Learner(Protocol):
-    def fit(self, training: TrainingSet) -> Model | TreeTable: ...
+    def fit(self, training: TrainingSet) -> Model: ...
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """An MLlib model or a fully grown tree, with the preparation of its features."""
+    """An MLlib model, or one probability for all rows, with the preparation of its features."""
 
     preparation: FeaturePreparation
-    model: Model | TreeTable
+    model: Model | float
 
     @classmethod
     def fit(cls, learner: Learner, training: TrainingSet) -> Classifier:
         """With fewer than two classes there is nothing to learn, and every row gets the same probability."""
         if training.balance.n_classes < 2:
-            probability = float(training.balance.n_positive > 0)
-            return cls(training.preparation, TreeTable.single_leaf(training.rows.sparkSession, probability))
-        return cls(training.preparation, learner.fit(training))
+            return cls(training.preparation, float(training.balance.n_positive > 0))
+        with training.stored() as stored:
+            return cls(training.preparation, learner.fit(stored))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         preparation = FeaturePreparation.load(spark, path)
-        if files.exists(spark, f"{path}/nodes"):
-            return cls(preparation, TreeTable.load(spark, f"{path}/nodes"))
+        if files.exists(spark, f"{path}/constant.json"):
+            return cls(preparation, files.read_record(spark, f"{path}/constant.json")["probability"])
         return cls(preparation, PipelineModel.load(f"{path}/mllib").stages[0])
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.preparation.save(spark, path)
-        if isinstance(self.model, TreeTable):
-            self.model.save(f"{path}/nodes")
+        if isinstance(self.model, float):
+            files.write_record(spark, f"{path}/constant.json", {"probability": self.model})
         else:
             PipelineModel([self.model]).save(f"{path}/mllib")
 
@@ -61,13 +63,19 @@ class Classifier:
 
     def score_encoded(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
         """As ``score``, for rows that the preparation has encoded already."""
-        if isinstance(self.model, TreeTable):
-            scored = self.model.transform(encoded.select(*keep, self.preparation.inputs()))
+        if isinstance(self.model, float):
+            scored = encoded.withColumn("probability", F.lit(self.model))
         else:
             scored = self.model.transform(self.preparation.assemble(encoded).select(*keep, "features"))
-            scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+            scored = scored.withColumn("probability", self._probability())
         return scored.select(*keep, "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
+    def _probability(self) -> Column:
+        if isinstance(self.model, DecisionTreeRegressionModel):
+            # Sums of weights carry rounding noise, which must not make a pure leaf look mixed.
+            return F.least(F.abs(F.rint(F.col("prediction") * 10**LEAF_DIGITS) / 10**LEAF_DIGITS), F.lit(1.0))
+        return vector_to_array(F.col("probability"))[1]
+
 
 @dataclass(frozen=True)
 class LearnedModel(PurchaseModel):

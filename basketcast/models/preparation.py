@@ -86,10 +86,6 @@ class FeaturePreparation(Transformer):
         parts = {name: part for name, part in calendar_parts(self.date_column).items() if name in self.scalings}
         return rows.select("*", *(self.scalings[name].apply(part).alias(f"z_{name}") for name, part in parts.items()))
 
-    def inputs(self) -> Column:
-        """The codes of an encoded row as the array ``inputs``, with one entry per feature."""
-        return F.array(*self.code_columns.values()).cast("array<double>").alias("inputs")
-
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add the vector ``features`` to encoded rows.
 
@@ -126,6 +122,15 @@ class FeaturePreparation(Transformer):
         encoded.select(*keep, vector.alias("features")).write.mode("overwrite").parquet(path)
         return read_vectors(encoded.sparkSession, path)
 
+    def read_codes(self, spark: SparkSession, path: str) -> DataFrame:
+        """A table of ``write_vectors``, with the columns of ``encode`` in place of the vectors."""
+        indices, values = F.col("features.indices"), F.col("features.values")
+        codes = {f"z_{name}": values[entry] for entry, name in enumerate(self.scalings)}
+        for entry, name in enumerate(self._one_hot_blocks, len(self.scalings)):
+            codes[name] = F.when(values[entry] == 1, indices[entry])
+        columns = (codes.get(name, F.lit(None).cast("int")).alias(name) for name in self.code_columns.values())
+        return spark.read.parquet(path).select("*", *columns).drop("features")
+
     @property
     def _one_hot_blocks(self) -> dict[str, range]:
         return {f"hot_{name}": block for name, block in self.blocks.items() if block and name not in self.scalings}

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from basketcast.models.classifier import Classifier, LearnedModel
-from basketcast.models.full_tree import FullTree
+from basketcast.models.learners import FullTree
 from basketcast.models.preparation import CALENDAR_FEATURES, TrainingProfile
 from basketcast.models.training import ClassBalance, TrainingSet, encoded_grid, encoded_rows
 from basketcast.operators.calendars import PurchaseCalendar
@@ -26,12 +26,18 @@ class ProductionFit:
 
     @classmethod
     def of(
-        cls, lines: DataFrame, dimensions: Dimensions, calendar: bool = False, tree: FullTree = FullTree()
+        cls,
+        lines: DataFrame,
+        dimensions: Dimensions,
+        calendar: bool = False,
+        tree: FullTree = FullTree(),
+        max_train_rows: int | None = None,
     ) -> ProductionFit:
         """Fit on ids and attributes, and on calendar parts too if ``calendar`` is set.
 
         Calendar parts are off by default: the weeks to forecast lie outside the training weeks, where a tree
-        can only repeat its nearest one, and without them the weeks of a pair can be pooled.
+        can only repeat its nearest one, and without them the weeks of a pair can be pooled. The tree sees
+        at most ``max_train_rows`` of the training rows, by default all.
         """
         purchases = PurchaseCalendar.of(lines)
         panel = Panel.dense(purchases)
@@ -39,7 +45,7 @@ class ProductionFit:
         n_positive = purchases.extent.n_positive(panel.time_split.weeks("train"))
         balance = ClassBalance(train.n_rows - n_positive, n_positive)
         profile = TrainingProfile.of_panel(train, dimensions, exclude=() if calendar else CALENDAR_FEATURES)
-        training = TrainingSet.of_panel(profile.gathered().fit(), train, dimensions, balance)
+        training = TrainingSet.of_panel(profile.gathered().fit(), train, dimensions, balance).at_most(max_train_rows)
         classifier = Classifier.fit(tree, training if calendar else training.pooled())
         return cls(LearnedModel(classifier, dimensions, purchases.extent.next_week), tree, panel)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -32,16 +33,20 @@ RUN_TABLE: Schema = {
 
 @dataclass(frozen=True)
 class Release:
-    """A saved model, by its folder within the store, with the drift baseline and newest batch behind it."""
+    """A saved model, by its folder within the store, with the drift baseline and newest batch behind it.
+
+    ``decision`` names the drift decision that called for the model, if one did.
+    """
 
     kind: str
     folder: str
     baseline_mean: float | None = None
     batch_no: int | None = None
+    decision: str | None = None
 
 
 class ModelStore:
-    """Saved models, of which the latest release is in use.
+    """Saved models, of which the latest release of each kind is current.
 
     A model is written to a folder of its own and takes effect only when one small record names it together
     with its baseline. So readers never see half a model, or a new model with an old baseline.
@@ -65,14 +70,21 @@ class ModelStore:
         return release
 
     def promote(self, release: Release) -> Release:
-        """Put a saved model to use in place of the current one."""
+        """Put a saved model to use in place of the current one of its kind."""
         last = max(map(int, self._releases.names()), default=0)
         self._releases.add(f"{last + 1:09d}", asdict(release))
         return release
 
+    def releases(self) -> Iterator[Release]:
+        """All releases, the latest first."""
+        return (Release(**self._releases.read(name)) for name in reversed(self._releases.names()))
+
+    def latest(self, kind: str) -> Release | None:
+        return next((release for release in self.releases() if release.kind == kind), None)
+
     def current(self) -> Release | None:
-        names = self._releases.names()
-        return Release(**self._releases.read(names[-1])) if names else None
+        """The model to score with. A pair-rate model only stands in while there is no learned one."""
+        return self.latest(LearnedModel.kind) or self.latest(PairRateModel.kind)
 
     def load(self, release: Release, data: DataFolder) -> PurchaseModel:
         """A model from its saved files. ``data`` supplies only the attributes that a learned model scores with."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 from basketcast.models.preparation import CALENDAR_FEATURES, FeaturePreparation
 from basketcast.operators.dimensions import Dimensions
 from basketcast.operators.panels import GRID_COLUMNS, Panel, unfold
-from basketcast.runtime import materialise, output_folder
+from basketcast.operators.sampling import draw_exactly
+from basketcast.runtime import DEFAULT_SEED, materialise, scratch_folder
+from basketcast.sources.schemas import PANEL_KEY
 
 ENCODED_ROWS_PER_TASK = 500_000
 
@@ -72,12 +76,6 @@ class TrainingSet:
     source: tuple[Panel, Dimensions] | None = None
     vectors: DataFrame | None = None
 
-    @classmethod
-    def of_rows(cls, preparation: FeaturePreparation, rows: DataFrame) -> TrainingSet:
-        """The training set of any labelled rows that have their attributes, such as a sample of a panel."""
-        balance = ClassBalance(*rows.agg(*(F.count_if(F.col("target") == label) for label in (0, 1))).first())
-        return cls(preparation, preparation.encode(rows).withColumn("n", F.lit(1)), balance, balance.n_rows)
-
     @classmethod
     def of_panel(
         cls, preparation: FeaturePreparation, panel: Panel, dimensions: Dimensions, balance: ClassBalance
@@ -85,10 +83,13 @@ class TrainingSet:
         rows = encoded_rows(preparation, panel, dimensions).withColumn("n", F.lit(1))
         return cls(preparation, rows, balance, balance.n_rows, (panel, dimensions))
 
-    @property
-    def pool_size(self) -> int:
-        """The most rows that ``pooled`` merges into one."""
-        return len(self.source[0].week_sizes) if self.source else 1
+    def at_most(self, max_rows: int | None, seed: int = DEFAULT_SEED) -> TrainingSet:
+        """An exact, repeatable draw of so many panel rows, weighted by its own balance. None stands for all rows."""
+        if max_rows is None or max_rows >= self.n_rows:
+            return self
+        rows = materialise(draw_exactly(self.rows, PANEL_KEY, max_rows, seed))
+        balance = ClassBalance(*rows.agg(*(F.count_if(F.col("target") == label) for label in (0, 1))).first())
+        return TrainingSet(self.preparation, rows, balance, balance.n_rows)
 
     def pooled(self) -> TrainingSet:
         """The set with each pair's weeks merged into one row per class. Only the calendar is lost."""
@@ -101,16 +102,18 @@ class TrainingSet:
         rows = materialise(pairs.select(*undated, F.posexplode(n_by_target).alias("target", "n")).where("n > 0"))
         return TrainingSet(self.preparation, rows, self.balance, rows.count())
 
-    def with_vectors(self) -> TrainingSet:
-        """The same set with its ``vectors`` stored: MLlib reads them several times, and fits can share them."""
+    @contextmanager
+    def stored(self) -> Iterator[TrainingSet]:
+        """The set with its ``vectors`` stored while the block runs: MLlib reads them often, and fits share them."""
         if self.vectors is not None:
-            return self
-        folder = output_folder(self.rows.sparkSession)
-        return replace(self, vectors=self.preparation.write_vectors(self.rows, ["target", "n"], folder))
+            yield self
+            return
+        with scratch_folder(self.rows.sparkSession) as folder:
+            yield replace(self, vectors=self.preparation.write_vectors(self.rows, ["target", "n"], folder))
 
     def weighted(self, scheme: str) -> DataFrame:
-        """``features``, ``label`` and ``weight``, as MLlib's estimators take them."""
-        return self.with_vectors().vectors.select(
+        """``features``, ``label`` and ``weight`` of a stored set, as MLlib's estimators take them."""
+        return self.vectors.select(
             "features",
             F.col("target").cast("double").alias("label", metadata=_TWO_CLASSES),
             (F.col("n") * self.balance.weight(scheme)).alias("weight"),

@@ -1,7 +1,12 @@
-"""Jobs that train the production tree and put it to use."""
+"""Jobs that train the production tree and put it to use.
+
+The tree is fitted on all training rows unless ``max_train_rows`` bounds them.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +32,7 @@ def train_production_tree(
     model_dir: str | None = None,
     out_dir: str | None = None,
     calendar: bool = False,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Train on history and all batches, log and release the model, and write next week's pairs to ``forecasts``.
 
@@ -34,17 +40,19 @@ def train_production_tree(
     """
     data = DataFolder(spark, data_dir)
     data.core_tables()
-    fit = ProductionFit.of(data.transactions, data.dimensions, calendar)
+    fit = ProductionFit.of(data.transactions, data.dimensions, calendar, max_train_rows=max_train_rows)
     scored = validate_and_release(fit, data, ModelStore(spark, output_folder(spark, model_dir)))
     folder = f"{output_folder(spark, out_dir)}/{FORECASTS}"
     write_pair_file(fit.model.forecast(fit.panel), folder, data.latest_batch_no or 0)
     return scored
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def model_roundtrip(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, max_train_rows: int | None = None
+) -> DataFrame:
     """Train and save the tree, load it from its files alone, and score the newest batch with both."""
     data, store = DataFolder(spark, data_dir), ModelStore(spark, output_folder(spark, model_dir))
-    fit = ProductionFit.of(data.transactions, data.dimensions)
+    fit = ProductionFit.of(data.transactions, data.dimensions, max_train_rows=max_train_rows)
     loaded = store.load(_release(fit, data, store), data)
 
     keys = [*PAIR, "purchase_date"]
@@ -60,15 +68,17 @@ def learned_priority_list(
     model_dir: str | None = None,
     out_dir: str | None = None,
     length: int = DEFAULT_LIST_LENGTH,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Rank the whole catalogue for every customer with the saved tree, so that newcomers get offers too.
 
     The tree is trained first if ``model_dir`` has none in use. The list is stored in ``learned_priority_lists``.
     """
     data, store = DataFolder(spark, data_dir), ModelStore(spark, output_folder(spark, model_dir))
-    release = store.current()
-    if release is None or release.kind != LearnedModel.kind:
-        release = _release(ProductionFit.of(data.transactions, data.dimensions), data, store)
+    release = store.latest(LearnedModel.kind)
+    if release is None:
+        fit = ProductionFit.of(data.transactions, data.dimensions, max_train_rows=max_train_rows)
+        release = _release(fit, data, store)
     model = LearnedModel.load(store.path_of(release.folder), data.dimensions)
     candidates = data.dimensions.all_pairs().withColumn("week_start", monday_of(model.next_week))
     scored = model.classifier.score(candidates, PAIR)
@@ -76,7 +86,9 @@ def learned_priority_list(
     return publish_offers(top_offers(scored, data.products, length), model.next_week, table)
 
 
-def validate_and_release(fit: ProductionFit, data: DataFolder, store: ModelStore) -> DataFrame:
+def validate_and_release(
+    fit: ProductionFit, data: DataFolder, store: ModelStore, decision: str | None = None
+) -> DataFrame:
     """Save a fit of all transactions, validate and log it, and only then put it to use.
 
     The scored validation weeks, which are returned, and their report are kept in the model's folder.
@@ -87,7 +99,7 @@ def validate_and_release(fit: ProductionFit, data: DataFolder, store: ModelStore
     if day is not None:
         score = metrics.confusion(scored).select(metrics.weighted_f1()).first()[0]
         RunLog(store).log(day, release, score, fit.tree.parameters())
-    store.promote(release)
+    store.promote(replace(release, decision=decision))
     return scored
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketcast.models import pair_rate
 from basketcast.models.base import PurchaseModel, predicted
+from basketcast.models.classifier import LearnedModel
 from basketcast.models.production import ProductionFit
 from basketcast.models.store import ModelStore, Release
 from basketcast.operators.calendars import HISTORY, GrowingCalendar, PurchaseCalendar
@@ -62,23 +63,25 @@ def daily_refresh(
     model_dir: str | None = None,
     out_dir: str | None = None,
     threshold: float = DRIFT_THRESHOLD,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Test the newest batch for drift, retrain the tree only then, and write the batch's pairs to ``predictions``.
 
-    The baseline is that of the model in use, or else the data folder's. Without a batch, next week's
+    The baseline is that of the tree in use, or else the data folder's. Without a batch, next week's
     forecast is written as number 0. Returns every pair of the batch with the decision and its prediction.
+    A tree is fitted on all training rows unless ``max_train_rows`` bounds them.
     """
     data = DataFolder(spark, data_dir)
     data.core_tables()
     store, folder = ModelStore(spark, output_folder(spark, model_dir)), f"{output_folder(spark, out_dir)}/{PREDICTIONS}"
 
-    decision, is_pending = _decide_once(data, store, threshold)
-    if decision.retrains and is_pending:
-        fit = ProductionFit.of(data.transactions, data.dimensions)
-        validate_and_release(fit, data, store)
+    name, decision = _decide_once(data, store, threshold)
+    if decision.retrains and all(release.decision != name for release in store.releases()):
+        fit = ProductionFit.of(data.transactions, data.dimensions, max_train_rows=max_train_rows)
+        validate_and_release(fit, data, store, name)
         model = fit.model
     else:
-        model = _standing_model(data, store, decision.old_mean)
+        model = _standing_tree(data, store, decision.old_mean, max_train_rows)
 
     scored = materialise(model.predict_lines(data.latest_batch))
     if decision.batch_no is None:
@@ -114,7 +117,7 @@ def refresh_replay(
         models, folder = store.new_folder(), f"{output_folder(spark, out_dir)}/{PREDICTIONS}"
         n_pairs = _fit_and_score(data, pending, store.path_of(models), folder)
         for decision in pending:
-            number, standing = decision.batch_no, store.current()
+            number, standing = decision.batch_no, store.latest(pair_rate.PairRateModel.kind)
             if decision.retrains and not (standing and standing.batch_no == number):
                 model = pair_rate.version_path(models, number)
                 store.promote(Release(pair_rate.PairRateModel.kind, model, baselines[number], number))
@@ -122,30 +125,28 @@ def refresh_replay(
     return small_frame(spark, [finished.read(str(decision.batch_no)) for decision in decisions], _REPLAY_COLUMNS)
 
 
-def _decide_once(data: DataFolder, store: ModelStore, threshold: float) -> tuple[Decision, bool]:
-    """The decision on the newest batch, and whether the model that it was taken against is still in use.
+def _decide_once(data: DataFolder, store: ModelStore, threshold: float) -> tuple[str, Decision]:
+    """The name of the decision on the newest batch, and that decision.
 
     Retraining replaces the baseline, so a rerun must read the recorded decision instead of taking a new one.
     A batch that has grown since is decided afresh.
     """
     n_rows, new_mean = quantity_means(data.latest_batch).first()
     decisions, name = Journal(data.spark, store.path_of("decisions")), f"batch-{data.latest_batch_no}-lines-{n_rows}"
-    standing = store.current() or Release(kind="", folder="")
     if name not in decisions:
+        standing = store.latest(LearnedModel.kind) or Release(kind="", folder="")
         old_mean = data.baseline_mean if standing.baseline_mean is None else standing.baseline_mean
         decision = Decision.take(data.latest_batch_no, old_mean, new_mean, standing.batch_no, threshold)
-        decisions.add(name, asdict(decision) | {"against": standing.folder})
-    record = decisions.read(name)
-    against = record.pop("against")
-    return Decision(**record), against == standing.folder
+        decisions.add(name, asdict(decision))
+    return name, Decision(**decisions.read(name))
 
 
-def _standing_model(data: DataFolder, store: ModelStore, baseline: float | None) -> PurchaseModel:
-    """The model in use. An empty store first gets a tree of the history alone, under the existing baseline."""
-    release = store.current()
+def _standing_tree(data: DataFolder, store: ModelStore, baseline: float | None, max_rows: int | None) -> PurchaseModel:
+    """The tree in use. A store without one first gets a tree of the history alone, under the existing baseline."""
+    release = store.latest(LearnedModel.kind)
     if release is not None:
         return store.load(release, data)
-    model = ProductionFit.of(data.purchases, data.dimensions).model
+    model = ProductionFit.of(data.purchases, data.dimensions, max_train_rows=max_rows).model
     store.promote(store.stage(model, baseline))
     return model
 

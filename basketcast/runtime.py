@@ -6,8 +6,9 @@ import json
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -15,6 +16,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast.sources.files import remove_own
+
 DEFAULT_SEED = 42
 ROWS_PER_TASK = 4_000_000
 CONCURRENT_JOBS = 8
@@ -58,6 +61,16 @@ def output_folder(spark: SparkSession, folder: str | None = None) -> str:
     return str(folder).rstrip("/") if folder else f"{shared_folder(spark)}/basketcast/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared one, which is removed when the block ends."""
+    folder = output_folder(spark)
+    try:
+        yield folder
+    finally:
+        remove_own(spark, folder)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reuse is cheap and survives a lost executor."""
     shared_folder(rows.sparkSession)

@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or [])
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this very run has made. No other path may be passed."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def write_record(spark: SparkSession, path: str, record: Record) -> None:
     """Create a JSON file that appears complete or not at all. Records are never replaced."""
     write_bytes(spark, path, f"{json.dumps(record)}\n".encode())

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.text import ID_DIGITS
-from basketcast.runtime import concurrently, output_folder, stack
+from basketcast.runtime import concurrently, scratch_folder, stack
 from basketcast.sources import files
 from basketcast.sources.names import PAIR_FILE
 from basketcast.sources.schemas import BATCH_PAIR, BATCH_PAIRS, PAIR, PAIRS, SUBMITTED_LINES, ddl, empty_frame
@@ -33,8 +33,9 @@ def write_pair_files(pairs: DataFrame, folder: str, batch_numbers: Sequence[int]
     The pairs are computed once into a table by batch, from which each output reads its own partition.
     """
     spark = pairs.sparkSession
-    by_batch = write_table(pairs.select(*BATCH_PAIR), output_folder(spark), ["batch_no"])
-    concurrently(spark, lambda n: write_pair_file(by_batch.where(F.col("batch_no") == n), folder, n), batch_numbers)
+    with scratch_folder(spark) as scratch:
+        stored = write_table(pairs.select(*BATCH_PAIR), scratch, ["batch_no"])
+        concurrently(spark, lambda n: write_pair_file(stored.where(F.col("batch_no") == n), folder, n), batch_numbers)
 
 
 def read_pair_files(spark: SparkSession, folder: str, batch_numbers: Sequence[int]) -> DataFrame:

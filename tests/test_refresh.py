@@ -3,7 +3,7 @@
 import pytest
 
 from basketcast.models.store import ModelStore, RunLog
-from basketcast.plans import refresh, refresh_sql, scoring
+from basketcast.plans import refresh, refresh_sql, scoring, serving
 from basketcast.sources.files import Journal
 from basketcast.sources.inputs import DataFolder
 from basketcast.sources.schemas import PAIR, InputError
@@ -63,6 +63,25 @@ def test_a_stopped_refresh_is_finished_without_retraining_twice(spark, habit_dir
     assert tuples(spark.read.json(f"{tmp_path}/decisions"), "batch_no", "action") == [(2, "retrain")]
 
 
+def test_a_scoring_job_cannot_stand_in_for_a_retraining_or_displace_it(spark, habit_dir, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    with stopped_at(refresh.ProductionFit, "of"):
+        refresh.daily_refresh(spark, habit_dir, tmp_path, tmp_path)
+    serving.predict_requests(spark, habit_dir, tmp_path)
+    assert set(tuples(refresh.daily_refresh(spark, habit_dir, tmp_path, tmp_path), "action")) == {("retrain",)}
+    scoring.pair_rate_model(spark, habit_dir, tmp_path)
+    assert (store.current().kind, store.current().batch_no) == ("learned", 2)
+    assert 2.0 < store.current().baseline_mean < 2.1
+
+
+def test_a_refresh_without_drift_uses_a_tree_even_after_a_scoring_job(spark, tmp_path):
+    tables = habit_tables() | {"purchase_batches": [("batch_t1.parquet", 13, 101, 1, 0, 2.0)]}
+    folder, store = write_folder(tmp_path / "data", tables), ModelStore(spark, str(tmp_path))
+    serving.predict_requests(spark, folder, tmp_path)
+    assert tuples(refresh.daily_refresh(spark, folder, tmp_path, tmp_path), "action", "prediction") == [("keep", 1)]
+    assert (store.current().kind, store.current().baseline_mean) == ("learned", 2.0)
+
+
 @pytest.mark.parametrize("journal", ["releases", "replayed"])
 def test_a_stopped_replay_resumes_with_the_same_result(spark, sample_dir, tmp_path, journal):
     def is_sixth_batch(self, name, record):
