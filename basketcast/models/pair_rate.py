@@ -61,15 +61,25 @@ class _Rule:
         return cls(train.start, train.stop, n_weeks, float(positives), float(negatives), min_positive)
 
 
-def _rates(counts: DataFrame, rule: Column) -> DataFrame:
+def _scores(rule: Column) -> dict[str, Column]:
+    """``probability`` and ``prediction`` of a pair that bought in ``n_positive`` training weeks."""
     p = F.col("n_positive")
     towards, against = p * rule["negatives"], (rule["n_weeks"] - p) * rule["positives"]
-    return counts.where(p > 0).withColumns(
-        {
-            "probability": F.coalesce(F.try_divide(towards, towards + against), F.lit(1.0)),
-            "prediction": (p >= rule["min_positive"]).cast("int"),
-        }
-    )
+    return {
+        "probability": F.coalesce(F.try_divide(towards, towards + against), (p > 0).cast("double")),
+        "prediction": (p >= rule["min_positive"]).cast("int"),
+    }
+
+
+def _rates(counts: DataFrame, rule: Column) -> DataFrame:
+    return counts.where(F.col("n_positive") > 0).withColumns(_scores(rule))
+
+
+def panel_evidence(calendar: PurchaseCalendar) -> DataFrame:
+    """Every pair of the dense panel with its training counts and the model's verdict; the pairs are not shuffled."""
+    pairs = Panel.dense(calendar).split("train").pair_totals()
+    counts = pairs.select(*PAIR, "n_positive", (F.col("n_weeks") - F.col("n_positive")).alias("n_negative"))
+    return counts.withColumns(_scores(constant(asdict(_Rule.of(calendar.extent)), _RULE_TYPE)))
 
 
 @dataclass(frozen=True)
@@ -100,12 +110,6 @@ class PairRateModel(PurchaseModel):
         """All pairs predicted to buy, with their ``probability``."""
         return predicted(self.rates).select(*PAIR, "probability")
 
-    def evidence(self, pairs: DataFrame) -> DataFrame:
-        """Distinct pairs with their training counts, probability and prediction."""
-        rated = pairs.join(self.rates, PAIR, "left").fillna(_UNSEEN)
-        n_negative = (bigint(self.n_train_weeks) - F.col("n_positive")).alias("n_negative")
-        return rated.select(*pairs.columns, "n_positive", n_negative, "probability", "prediction")
-
     def score(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.rates, PAIR).fillna(_UNSEEN).select(*rows.columns, "probability", "prediction")
 
@@ -116,10 +120,11 @@ class PairRateModel(PurchaseModel):
         """No grid is built, because only pairs of the model's table can be predicted."""
         (other,) = candidates.columns
         (own,) = set(PAIR) - {other}
-        return anchors.join(self.likely_pairs().join(candidates, other, "left_semi"), own)
+        return lookup(lookup(self.likely_pairs(), candidates, [other], "left_semi"), anchors, [own], "inner")
 
     def predict_lines(self, lines: DataFrame) -> DataFrame:
-        return self.evidence(lines.select(*BATCH_PAIR).dropna().distinct()).select(*BATCH_PAIR, "prediction")
+        pairs = lines.select(*BATCH_PAIR).dropna().distinct()
+        return pairs.join(self.rates, PAIR, "left").fillna(_UNSEEN).select(*BATCH_PAIR, "prediction")
 
 
 def fit_versions(calendar: GrowingCalendar, versions: Sequence[int]) -> DataFrame:

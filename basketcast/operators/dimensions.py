@@ -30,8 +30,7 @@ class Dimensions:
         catalogue = KeySet(self.products.select("product_id"))
         n_tasks = task_count(self.customers.sparkSession, self.customers.count() * catalogue.size)
         customers = before_fan_out(self.customers, ["customer_id"], n_tasks)
-        # Spark takes the pairs for as few as the customers, and could broadcast them in an inner join.
-        return catalogue.spread(customers).join(self.products, "product_id", "left")
+        return catalogue.spread(customers, self.products, n_tasks)
 
     def describe(self, rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
         """In rows aggregated by one id, replace the id by each ``attribute`` of it and that ``value`` as text.

@@ -16,7 +16,7 @@ INLINE_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Left or inner join of raw rows, in which one key may hold any share, to a table with few rows per key.
+    """Left, inner or semi join of raw rows, in which one key may hold any share, to a table with few rows per key.
 
     The table is broadcast if it is within the session's broadcast limit, and joined by ``salted_join`` otherwise.
     """
@@ -64,39 +64,62 @@ class KeySet:
     def size(self) -> int:
         return self.keys.count() if self._inline is None else len(self._inline)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """One copy of each row per key.
+    def spread(self, rows: DataFrame, attributes: DataFrame | None = None, n_tasks: int | None = None) -> DataFrame:
+        """One copy of each row per key, with the key's row of ``attributes`` if that table is given.
 
-        A small set becomes a literal that every task unfolds on the spot, with no join or shuffle. A large
-        one is cut into chunks and the rows into stripes, and each task joins one chunk with one stripe.
+        A small set becomes a literal that every task unfolds on the spot, with no join or shuffle. A large one is cut
+        into chunks and the rows into stripes, and each of about ``n_tasks`` tasks joins a chunk with a stripe.
         """
-        if self._inline is not None:
-            return rows.withColumn(self.name, F.explode(constant(self._inline, "array<bigint>")))
-        n_chunks = F.lit(math.ceil(self.size / INLINE_KEYS))
-        n_stripes = F.lit(rows.sparkSession.sparkContext.defaultParallelism)
-        stripes = rows.withColumn("_stripe", F.pmod(F.xxhash64(*rows.columns), n_stripes).cast("int"))
-        chunks = self.keys.withColumn("_chunk", F.pmod(F.xxhash64(self.name), n_chunks).cast("int"))
-        stripes = stripes.withColumn("_chunk", _each_below(n_chunks))
-        chunks = chunks.withColumn("_stripe", _each_below(n_stripes))
-        # Size estimates ignore the copies, so Spark must not choose to broadcast either side.
-        return stripes.join(chunks.hint("merge"), ["_stripe", "_chunk"]).drop("_stripe", "_chunk")
-
-    def fill_grid(self, rows: DataFrame, cells: DataFrame, n_tasks: int) -> DataFrame:
+        if self._inline is None:
+            return self._join_blocks(self._stripes(rows, n_tasks), attributes, n_tasks)
+        grid = rows.withColumn(self.name, F.explode(constant(self._inline, "array<bigint>")))
+        # Spark takes the grid for as small as the rows, and could broadcast it in an inner join.
+        return grid if attributes is None else grid.join(attributes, self.name, "left")
+
+    def fill_grid(
+        self, rows: DataFrame, cells: DataFrame, n_tasks: int, attributes: DataFrame | None = None
+    ) -> DataFrame:
         """As ``spread``, in ``n_tasks`` tasks, with the number that ``cells`` holds for a row and key, or else 0.
 
-        The columns of ``cells`` are those that identify a row, then the key, then the number. With a small set
-        the cells join their row before it multiplies, as a map no larger than the set: the grid is not shuffled.
+        The columns of ``cells`` are those that identify a row, then the key, then the number. The cells join their
+        row before it multiplies, as a map no larger than a small set or one chunk: the grid is never shuffled.
         """
         *owner, _, number = cells.columns
+        by_key = F.map_from_entries(F.collect_list(F.struct(self.name, number))).alias(number)
         if self._inline is None:
-            grid = self.spread(rows).join(cells, [*owner, self.name], "left")
-            return before_fan_out(grid.fillna(0, [number]), [*owner, self.name], n_tasks)
-        members = cells.where(f"{self.name} IN ({', '.join(map(str, self._inline)) or 'NULL'})")
-        by_key = F.map_from_entries(F.collect_list(F.struct(self.name, number)))
-        maps = members.groupBy(*owner).agg(by_key.alias(number))
-        grid = self.spread(before_fan_out(rows.join(maps, owner, "left"), owner, n_tasks))
+            maps = cells.join(self.keys, self.name, "left_semi").groupBy(*owner, self._chunk).agg(by_key)
+            labelled = self._stripes(rows, n_tasks).join(maps, [*owner, "_chunk"], "left")
+            grid = self._join_blocks(labelled, attributes, n_tasks)
+        else:
+            members = cells.where(f"{self.name} IN ({', '.join(map(str, self._inline)) or 'NULL'})")
+            labelled = rows.join(members.groupBy(*owner).agg(by_key), owner, "left")
+            grid = self.spread(before_fan_out(labelled, owner, n_tasks), attributes)
         return grid.withColumn(number, F.coalesce(F.col(number)[F.col(self.name)], F.lit(0)))
 
+    @property
+    def _n_chunks(self) -> int:
+        return math.ceil(self.size / INLINE_KEYS)
+
+    @property
+    def _chunk(self) -> Column:
+        return F.pmod(F.xxhash64(self.name), F.lit(self._n_chunks)).cast("int").alias("_chunk")
+
+    def _n_stripes(self, n_tasks: int | None) -> int:
+        return max(self._source.sparkSession.sparkContext.defaultParallelism, (n_tasks or 0) // self._n_chunks)
+
+    def _stripes(self, rows: DataFrame, n_tasks: int | None) -> DataFrame:
+        """Each row in its stripe, once for every chunk."""
+        stripe = F.pmod(F.xxhash64(*rows.columns), F.lit(self._n_stripes(n_tasks))).cast("int")
+        return rows.withColumn("_stripe", stripe).withColumn("_chunk", _each_below(F.lit(self._n_chunks)))
+
+    def _join_blocks(self, stripes: DataFrame, attributes: DataFrame | None, n_tasks: int | None) -> DataFrame:
+        block, n_stripes = ["_stripe", "_chunk"], self._n_stripes(n_tasks)
+        keys = self.keys if attributes is None else self.keys.join(attributes, self.name, "left")
+        chunks = keys.select("*", self._chunk).withColumn("_stripe", _each_below(F.lit(n_stripes)))
+        # Spark goes by the size of the sides, not of the grid, so it must neither broadcast nor coalesce them.
+        stripes, chunks = (side.repartition(n_stripes * self._n_chunks, *block) for side in (stripes, chunks))
+        return stripes.join(chunks.hint("merge"), block).drop(*block)
+
 
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))

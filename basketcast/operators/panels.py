@@ -148,11 +148,10 @@ class Panel:
         n_tasks = task_count(self.spans.sparkSession, self.n_rows, rows_per_task)
         if dimensions:
             customers = customers.join(dimensions.customers, "customer_id", "left")
+        attributes = dimensions.products if dimensions else None
         if cells is None:
-            pairs = self.products.spread(before_fan_out(customers, ["customer_id"], n_tasks))
-        else:
-            pairs = self.products.fill_grid(customers, cells, n_tasks)
-        return pairs.join(dimensions.products, "product_id", "left") if dimensions else pairs
+            return self.products.spread(before_fan_out(customers, ["customer_id"], n_tasks), attributes, n_tasks)
+        return self.products.fill_grid(customers, cells, n_tasks, attributes)
 
 
 def each_block(weeks: Iterable[int]) -> Column:

@@ -14,9 +14,10 @@ from basketcast.models.numeric import NUMERIC_FILLS, approximate_quantiles
 from basketcast.models.preparation import TrainingProfile
 from basketcast.models.training import ClassBalance, encoded_rows
 from basketcast.operators.panels import Panel
-from basketcast.runtime import output_folder, union_all
+from basketcast.runtime import output_folder, small_frame, union_all
 from basketcast.sources.inputs import DataFolder
 from basketcast.sources.schemas import NUMERIC_ATTRIBUTES, PAIR, PANEL_KEY, TEXT_ATTRIBUTES
+from basketcast.sources.tables import write_table
 
 
 def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,20 +84,21 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     preparation = TrainingProfile.of_panel(panel.split("train"), data.dimensions).gathered().fit()
     rows = encoded_rows(preparation, panel, data.dimensions)
     rows = rows.withColumn("split", panel.time_split.label("week_start"))
-    keys = [*PANEL_KEY, "split", "target"]
-    preparation.write_vectors(rows, keys, f"{out_dir}/feature_matrix")
-    preparation.save(spark, f"{out_dir}/feature_matrix/_preparation")
-    return rows.select(*keys, *preparation.code_columns.values(), F.lit(preparation.width).alias("width"))
+    table = f"{out_dir}/feature_matrix"
+    preparation.write_vectors(rows, [*PANEL_KEY, "split", "target"], table)
+    preparation.save(spark, f"{table}/_preparation")
+    return preparation.read_codes(spark, table).withColumn("width", F.lit(preparation.width))
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight the training rows so as to offset the rarity of purchases, and report the weights by class."""
+def class_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the training rows in ``weighted_rows`` with weights that offset the rarity of purchases, and list those."""
     data = DataFolder(spark, data_dir)
     train = Panel.active(data.purchases, data.products).split("train")
     balance = ClassBalance.of(train)
     weights = {f"{scheme}_weight": balance.weight(scheme) for scheme in ("balanced", "boost")}
-    by_class = train.rows().withColumns(weights).groupBy("target")
-    return by_class.agg(F.count("*").alias("n_rows"), *(F.max(name).alias(name) for name in weights))
+    write_table(train.rows().withColumns(weights), f"{output_folder(spark, out_dir)}/weighted_rows")
+    classes = [{"target": label, "n_rows": n} for label, n in enumerate((balance.n_negative, balance.n_positive)) if n]
+    return small_frame(spark, classes, "target int, n_rows bigint").withColumns(weights)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

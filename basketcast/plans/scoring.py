@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.dates import day_text, first_day_of, monday_of
 from basketcast.models.base import PurchaseModel, predicted
-from basketcast.models.pair_rate import EQUIVALENT_TREE, PairRateModel, holdout_confusion
+from basketcast.models.pair_rate import EQUIVALENT_TREE, PairRateModel, holdout_confusion, panel_evidence
 from basketcast.models.serving import DEFAULT_LIST_LENGTH, top_offers
 from basketcast.models.store import ModelStore, RunLog
 from basketcast.operators.calendars import PurchaseCalendar
 from basketcast.operators.metrics import weighted_f1
-from basketcast.operators.panels import Panel
 from basketcast.operators.sales import last_sale_day
 from basketcast.runtime import materialise, output_folder, small_frame
 from basketcast.sources.inputs import DataFolder
@@ -35,11 +34,11 @@ def weekly_priority_list(
 
 
 def pair_rate_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the pair-rate model on the history, put it to use, and show it for every pair of the dense panel."""
+    """Fit the pair-rate model on the history, release it, and show it for every pair of the dense panel."""
     data, store = DataFolder(spark, data_dir), ModelStore(spark, output_folder(spark, model_dir))
     calendar = PurchaseCalendar.of(data.purchases)
-    release = store.promote(store.stage(PairRateModel.fit(calendar)))
-    return PairRateModel.load(spark, store.path_of(release.folder)).evidence(Panel.dense(calendar).pairs())
+    store.promote(store.stage(PairRateModel.fit(calendar)))
+    return panel_evidence(calendar)
 
 
 def score_latest_batch(

@@ -69,8 +69,8 @@ class DataFolder:
     @cached_property
     def batch_numbers(self) -> list[int]:
         """The number of every delivered batch, ascending. Only the file name column is read."""
-        names = self.deliveries.select("file_name").distinct().collect()
-        return sorted({BATCH_FILE.parse(row.file_name) for row in names} - {None})
+        names = self.deliveries.select("file_name").distinct().where(BATCH_FILE.fits(F.col("file_name")))
+        return sorted({BATCH_FILE.parse(row.file_name) for row in names.collect()})
 
     @property
     def batch_list(self) -> DataFrame:

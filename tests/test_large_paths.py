@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketcast.models import categories
 from basketcast.operators import joins, ordering
-from basketcast.plans import features, ingestion, monitoring, panels, serving
+from basketcast.plans import features, ingestion, monitoring, panels, scoring, serving
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.parallel import side_by_side
 from tests.test_sql_agreement import STATEMENTS
@@ -38,6 +38,7 @@ def by_large_methods(request, spark, awkward_dir):
         features.scale_robust,
         features.one_hot_infrequent,
         features.feature_matrix,
+        scoring.pair_rate_model,
         serving.other_buyers,
         serving.recommend_requests,
         monitoring.items_distribution_drift,
@@ -79,11 +80,22 @@ def test_panel_rows_are_never_shuffled(spark, sample_dir, no_broadcast, job):
     assert re.search(r"Generate .*\[week_no", plan).start() < plan.index("Exchange")
 
 
-def test_labels_are_joined_before_customers_meet_the_catalogue(spark, sample_dir, no_broadcast):
-    plan = panels.temporal_split(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("job", [panels.temporal_split, scoring.pair_rate_model])
+def test_labels_are_joined_before_customers_meet_the_catalogue(spark, sample_dir, no_broadcast, job):
+    plan = job(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"Generate .*\[product_id#\d+L\]", plan).start() < plan.index("Exchange")
 
 
+def test_the_grid_of_a_large_catalogue_is_not_shuffled(spark, sample_dir, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "INLINE_KEYS", 3)
+    plan = panels.dense_panel(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin [_stripe") < plan.index("Exchange")
+
+
+def test_the_feature_matrix_is_unfolded_only_to_be_written(spark, example_dir):
+    assert "Generate" not in features.feature_matrix(spark, example_dir)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job", [panels.dense_panel, panels.active_panel, panels.next_week_candidates])
 def test_a_small_input_that_fans_out_is_shared_among_tasks(spark, sample_dir, job):
     assert job(spark, sample_dir).select(F.spark_partition_id()).distinct().count() > 1

@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from basketcast.models.pair_rate import PairRateModel
+from basketcast.models.learners import MAX_DEPTH
+from basketcast.models.pair_rate import PairRateModel, panel_evidence
 from basketcast.models.production import ProductionFit
 from basketcast.models.store import ModelStore, RunLog
 from basketcast.operators import metrics
@@ -77,8 +78,18 @@ def test_a_loaded_model_scores_exactly_as_the_fitted_one(spark, habit_dir):
     assert len({row.probability_after for row in rows}) > 1
 
 
-def test_the_fully_grown_tree_predicts_known_pairs_as_the_pair_rate_model_does(spark, sample_dir):
+def test_pairs_that_share_a_leaf_at_the_depth_limit_get_their_pooled_rate(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
+    model = ProductionFit.of(data.purchases, data.dimensions).model
+    counts = panel_evidence(PurchaseCalendar.of(data.purchases)).drop("probability", "prediction")
+    leaves = model.score(counts).toArrow().to_pandas().groupby("probability")[["n_positive", "n_negative"]].sum()
+    shares = leaves / leaves.sum()
+    assert model.classifier.model.depth == MAX_DEPTH
+    assert list(shares.n_positive / shares.sum(axis=1)) == pytest.approx(list(leaves.index), abs=1e-8)
+
+
+def test_a_tree_that_ends_above_that_limit_predicts_known_pairs_as_the_pair_rate_model_does(spark, habit_dir):
+    data = DataFolder(spark, habit_dir)
     fit = ProductionFit.of(data.purchases, data.dimensions)
     pairs, rates = fit.panel.pairs(), PairRateModel.fit(PurchaseCalendar.of(data.purchases))
     assert_same_rows(fit.model.score(pairs), rates.score(pairs))

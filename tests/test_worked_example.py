@@ -1,5 +1,6 @@
 """Results worked out by hand for ten order lines."""
 
+import math
 from datetime import date
 
 import pytest
@@ -7,11 +8,13 @@ import pytest
 from basketcast.models.training import ClassBalance
 from basketcast.operators.calendars import PurchaseCalendar
 from basketcast.operators.panels import Panel
-from basketcast.plans import evaluation, ingestion, monitoring, panels, scoring
+from basketcast.plans import evaluation, features, ingestion, monitoring, panels, profiles, scoring, serving
 from basketcast.sources.inputs import DataFolder
 from tests.comparison import tuples
+from tests.folders import at, worked_example, write_folder
 
 FIRST_WEEK, LAST_WEEK = date(2024, 12, 16), date(2024, 12, 30)
+TWO_BRANDS = [(n, brand, "FIZZY", "SODA", "DAILY", "CAN", 0.5) for n, brand in ((10, "Brand"), (20, "Other"))]
 
 
 @pytest.mark.parametrize(
@@ -59,3 +62,47 @@ def test_recall_by_purchase_is_lower_than_recall_by_pair(spark, example_dir):
 def test_drift_needs_a_shift_strictly_above_the_threshold(spark, example_dir, threshold, drifted):
     verdicts = monitoring.detect_drift(spark, example_dir, threshold)
     assert tuples(verdicts, "scope", "delta", "drift") == [("history", 0.0, False), ("latest_batch", 0.5, drifted)]
+
+
+def test_every_training_row_is_stored_with_its_weights(spark, example_dir, tmp_path):
+    assert tuples(features.class_weights(spark, example_dir, tmp_path)) == [(0, 5, 0.6, 1.0), (1, 1, 3.0, 5.0)]
+    stored = spark.read.parquet(f"{tmp_path}/weighted_rows")
+    assert tuples(stored, "target", "balanced_weight") == [(0, 0.6)] * 5 + [(1, 3.0)]
+
+
+def test_the_one_predicted_pair_is_half_of_those_that_bought(spark, example_dir):
+    scores = tuples(evaluation.walk_forward_backtest(spark, example_dir))
+    assert scores == [(1, policy, 1, 2, 1, 1.0, 0.5, 2 / 3) for policy in ("frozen", "retrained")]
+    own = evaluation.backtest_own_predictions(spark, example_dir)
+    assert tuples(own, "n_hits", "precision", "recall", "recall_pairs", "f1") == [(1, 1.0, 1 / 3, 0.5, 2 / 3)]
+
+
+def test_each_brand_has_its_own_errors(spark, tmp_path):
+    sold = [(1, 10, "01-01"), (2, 20, "01-01"), (1, 10, "01-29"), (1, 20, "01-29"), (1, 10, "02-05")]
+    purchases = [(customer, product, 1, at(f"2024-{day}"), 1.0) for customer, product, day in sold]
+    folder = write_folder(tmp_path, worked_example() | {"products": TWO_BRANDS, "purchases": purchases})
+    brands = evaluation.segment_performance(spark, folder).where("attribute = 'brand'")
+    assert tuples(brands, "attribute_value", "tp", "fp", "fn", "tn") == [("Brand", 1, 0, 0, 1), ("Other", 0, 1, 1, 0)]
+
+
+def test_the_batch_has_larger_quantities_and_more_of_one_brand(spark, tmp_path):
+    folder = write_folder(tmp_path, worked_example() | {"products": TWO_BRANDS})
+    quantities = tuples(monitoring.items_distribution_drift(spark, folder))
+    assert quantities == [pytest.approx((1, 3, 3.0, math.sqrt(14 / 3), 2.0, 1 / 3))]
+    distances = dict(tuples(monitoring.category_mix_drift(spark, folder), "attribute", "distance"))
+    assert distances == pytest.approx({"brand": 3 / 4 - 2 / 3, "category": 0, "customer_type": 0, "package": 0})
+
+
+def test_the_density_of_two_values_at_the_first_of_them(spark, example_dir):
+    bandwidth = 1.01 / math.sqrt(2) * 2**-0.2
+    density = (1 + math.exp(-((1.01 / bandwidth) ** 2) / 2)) / (2 * bandwidth * math.sqrt(2 * math.pi))
+    first = profiles.density_curves(spark, example_dir).where("point_no = 1")
+    assert tuples(first) == [("product_activity", 1, pytest.approx(1.01), pytest.approx(density))]
+
+
+def test_requests_are_about_the_next_week_and_count_once(spark, tmp_path):
+    asked = [(1, "predict_single", "1", "10"), (2, "predict_single", "2", "20"), (3, "predict_single", "3", "30")]
+    log = [(number, at("2024-12-24"), *rest, None) for number, *rest in [*asked, (4, "current_week", None, None)] * 2]
+    folder = write_folder(tmp_path, worked_example() | {"service_requests": log})
+    assert tuples(serving.current_week_requests(spark, folder)) == [(4, LAST_WEEK, date(2025, 1, 5))]
+    assert tuples(serving.request_conversion(spark, folder)) == [(LAST_WEEK, 0, 2, 1, 0.5), (LAST_WEEK, 1, 1, 1, 1.0)]
