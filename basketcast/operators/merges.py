@@ -1,7 +1,7 @@
 """Changes that bring a stored table up to date with new order lines.
 
-Each function takes the stored rows and the new lines, never the full history, and returns the new content
-of only those partitions that the lines affect.
+A merge takes the stored rows and the new lines, never the full history, and returns the new content of only
+those partitions that the lines affect. Digests tell when a batch that was merged earlier has changed since.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions import weekbits
-from basketcast.functions.dates import monday_of, week_number
+from basketcast.functions.dates import monday_of, week_number, week_start
 from basketcast.operators.calendars import PurchaseCalendar
 from basketcast.operators.joins import KeySet
 from basketcast.operators.panels import each_block, label_cells, unfold
-from basketcast.operators.sales import weekly_totals
+from basketcast.operators.sales import sales, weekly_totals
 from basketcast.runtime import materialise, task_count, union_all
 from basketcast.sources.schemas import PAIR, PANEL_KEY, Schema
 
@@ -45,6 +45,15 @@ PANEL_PARTITIONS = ["first_load", "week_start"]
 
 INITIAL_LOAD = -1
 
+# A batch's number, a week's number, and the count and checksum of the batch's sales in that week.
+Digest = tuple[int, int, int, int]
+
+
+def sale_digests(batches: DataFrame) -> set[Digest]:
+    checksum = F.sum(F.xxhash64(*PAIR, "purchase_date", "items").cast("decimal(38)"))
+    weeks = sales(batches).groupBy("batch_no", week_number("purchase_date")).agg(F.count("*"), checksum)
+    return {tuple(map(int, row)) for row in weeks.collect()}
+
 
 def loaded(rows: DataFrame, load: int = INITIAL_LOAD) -> DataFrame:
     """Mark rows as inserted by ``load``."""
@@ -69,6 +78,18 @@ def add_to_weekly_totals(stored: DataFrame, lines: DataFrame, load: int) -> Data
     )
 
 
+def recomputed_weekly_totals(lines: DataFrame, weeks: Iterable[int]) -> DataFrame:
+    """Some weeks anew, from the lines of the history and the batches, as if these had been merged in order."""
+    load = F.coalesce("batch_no", F.lit(INITIAL_LOAD)).cast("bigint")
+    sold = sales(lines).where(week_number("purchase_date").isin(sorted(weeks)))
+    return sold.groupBy(*PAIR, week_start("purchase_date").alias("week_start")).agg(
+        F.sum("items").alias("items"),
+        F.count("*").alias("n_lines"),
+        F.min(load).alias("first_load"),
+        F.max(load).alias("last_load"),
+    )
+
+
 def extend_dense_panel(stored: DataFrame, lines: DataFrame, load: int) -> DataFrame:
     """The rows that new buyers, products and weeks bring, and the partitions in which a late sale sets a label."""
     calendar = PurchaseCalendar.of(lines)

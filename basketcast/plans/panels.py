@@ -14,7 +14,8 @@ from basketcast.operators.calendars import PurchaseCalendar
 from basketcast.operators.panels import Panel
 from basketcast.operators.sales import last_sale_day, weekly_totals
 from basketcast.operators.sampling import draw_exactly, share_of
-from basketcast.runtime import DEFAULT_SEED, concurrently, output_folder, stack, union_all
+from basketcast.runtime import DEFAULT_SEED, concurrently, materialise, output_folder, stack, union_all
+from basketcast.sources.files import Record
 from basketcast.sources.inputs import DataFolder
 from basketcast.sources.schemas import ATTRIBUTES, PAIR, PANEL_KEY
 from basketcast.sources.tables import MergedTable
@@ -90,7 +91,7 @@ def merge_weekly_purchases(spark: SparkSession, data_dir: str, out_dir: str | No
     data = DataFolder(spark, data_dir)
     path = f"{output_folder(spark, out_dir)}/weekly_totals"
     table = MergedTable(spark, path, merges.WEEKLY_TABLE, merges.WEEKLY_PARTITIONS)
-    _catch_up(table, data, weekly_totals, merges.add_to_weekly_totals)
+    _catch_up(table, data, weekly_totals, merges.add_to_weekly_totals, merges.recomputed_weekly_totals)
     action = merges.merge_action(data.latest_batch_no, changed="updated")
     return table.read().select(*PANEL_KEY, "items", action.alias("merge_action"))
 
@@ -102,8 +103,8 @@ def update_dense_panel(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = MergedTable(spark, path, merges.PANEL_TABLE, merges.PANEL_PARTITIONS)
     _catch_up(table, data, lambda lines: Panel.dense(PurchaseCalendar.of(lines)).rows(), merges.extend_dense_panel)
     action = merges.merge_action(data.latest_batch_no, changed="relabelled")
-    touched = table.read_change(f"batch-{data.latest_batch_no}")
-    return touched.where(action != "unchanged").select(*PANEL_KEY, "target", action.alias("merge_action"))
+    touched = table.read().where(F.col("last_load") == data.latest_batch_no)
+    return touched.select(*PANEL_KEY, "target", action.alias("merge_action"))
 
 
 def _draw(panel: Panel, size: int, seed: int) -> DataFrame:
@@ -111,12 +112,42 @@ def _draw(panel: Panel, size: int, seed: int) -> DataFrame:
 
 
 def _catch_up(
-    table: MergedTable, data: DataFolder, build: Callable[[DataFrame], DataFrame], merge: Callable[..., DataFrame]
+    table: MergedTable,
+    data: DataFolder,
+    build: Callable[[DataFrame], DataFrame],
+    merge: Callable[..., DataFrame],
+    recompute: Callable[[DataFrame, set[int]], DataFrame] | None = None,
 ) -> None:
-    """Build a missing table from all but the newest batch, then merge in each batch that it does not hold yet."""
-    earlier = data.batch_numbers[:-1]
-    lines = data.transactions.where(F.isnull("batch_no") | F.col("batch_no").isin(earlier))
-    included = table.load_once(lambda: merges.loaded(build(lines)), {"batches": earlier})["batches"]
+    """Build a missing table from all but the newest batch, then merge in each batch that it does not hold yet.
+
+    The table's note has the digests of the batches that it holds. If those have changed since, the weeks that differ
+    are given to ``recompute``. A table without that, or with a week that has lost all its sales, is built anew.
+    """
+    digests, newest = merges.sale_digests(data.batches), data.latest_batch_no or 0
+
+    def lines_through(number: int) -> DataFrame:
+        return data.transactions.where(F.isnull("batch_no") | (F.col("batch_no") <= number))
+
+    def note_through(number: int, version: int) -> Record:
+        return {"version": version, "through": number, "digests": sorted(d for d in digests if d[0] <= number)}
+
+    def first_load() -> DataFrame:
+        return merges.loaded(build(lines_through(newest - 1)))
+
+    def apply(change: Callable[[DataFrame], DataFrame], through: int, is_whole: bool = False) -> None:
+        version = table.last_note()["version"] + 1
+        table.apply_once(f"version-{version:09d}", change, note_through(through, version), is_whole)
+
+    table.load_once(first_load, note_through(newest - 1, 0))
+    held = table.last_note()
+    differing = set(map(tuple, held["digests"])) ^ {digest for digest in digests if digest[0] <= held["through"]}
+    if weeks := {week for _, week, *_ in differing}:
+        anew = materialise(recompute(lines_through(held["through"]), weeks)) if recompute else None
+        if anew is not None and anew.select("week_start").distinct().count() == len(weeks):
+            apply(lambda _: anew, held["through"])
+        else:
+            apply(lambda _: first_load(), newest - 1, is_whole=True)
+    through = table.last_note()["through"]
     for number in data.batch_numbers:
-        if number not in included:
-            table.apply_once(f"batch-{number}", partial(merge, lines=data.batch(number), load=number))
+        if number > through:
+            apply(partial(merge, lines=data.batch(number), load=number), number)

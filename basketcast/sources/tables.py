@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from basketcast.sources.files import Journal, Record, exists
+from basketcast.sources.files import Journal, Record, exists, remove_own
 from basketcast.sources.schemas import Schema, ddl, empty_frame
 
 _FIRST_LOAD = "first-load"
@@ -35,7 +35,7 @@ class MergedTable:
 
     A change is the new content of the partitions that it touches. It is first written beside the table
     and only then copied over those partitions, so a run that stops at any point loses nothing: the next
-    one repeats the copy. The written changes remain as the table's change log.
+    one repeats the copy. A run removes the changes that it wrote once they are copied.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str]):
@@ -46,33 +46,41 @@ class MergedTable:
         self._staged = Journal(spark, f"{path}/journal/staged")
         self._applied = Journal(spark, f"{path}/journal/applied")
 
-    def load_once(self, rows: Callable[[], DataFrame], note: Record | None = None) -> Record:
-        """Fill the table unless an earlier run did, and return the note that was kept with that first load."""
+    def load_once(self, rows: Callable[[], DataFrame], note: Record | None = None) -> None:
+        """Fill the table unless an earlier run did."""
         if _FIRST_LOAD not in self._applied:
             write_table(rows().select(*self.schema), f"{self.path}/data", self.partition_by)
             self._applied.add(_FIRST_LOAD, note)
-        return self._applied.read(_FIRST_LOAD)
 
-    def apply_once(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``change`` returns when it is given the stored rows."""
-        staged = set(self._staged.names())
-        for unfinished in staged - set(self._applied.names()):
-            self._publish(unfinished)
-        if name not in staged:
+    def apply_once(
+        self, name: str, change: Callable[[DataFrame], DataFrame], note: Record | None = None, is_whole: bool = False
+    ) -> None:
+        """Replace the partitions that ``change`` returns when it is given the stored rows, or all if ``is_whole``."""
+        self._finish()
+        if name not in self._applied:
             write_table(change(self.read()).select(*self.schema), f"{self.path}/changes/{name}")
-            self._staged.add(name)
+            self._staged.add(name, {"note": note, "is_whole": is_whole})
             self._publish(name)
+            remove_own(self.spark, f"{self.path}/changes/{name}")
+
+    def last_note(self) -> Record:
+        """The note of the change whose name sorts last, or else that of the first load."""
+        self._finish()
+        return self._applied.read(max(self._staged.names(), default=_FIRST_LOAD))
 
     def read(self) -> DataFrame:
         return read_table(self.spark, f"{self.path}/data", self.schema)
 
-    def read_change(self, name: str) -> DataFrame:
-        """The partitions that a change touched, as it left them."""
-        return read_table(self.spark, f"{self.path}/changes/{name}", self.schema)
+    def _finish(self) -> None:
+        for unfinished in set(self._staged.names()) - set(self._applied.names()):
+            self._publish(unfinished)
 
     def _publish(self, name: str) -> None:
-        replace_partitions(self.read_change(name), f"{self.path}/data", self.partition_by)
-        self._applied.add(name)
+        record = self._staged.read(name)
+        write = write_table if record.get("is_whole") else replace_partitions
+        change = read_table(self.spark, f"{self.path}/changes/{name}", self.schema)
+        write(change, f"{self.path}/data", self.partition_by)
+        self._applied.add(name, record.get("note"))
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> DataFrameWriter:

@@ -8,7 +8,7 @@ from basketcast.sources import tables
 from basketcast.sources.files import Journal
 from basketcast.sources.schemas import PANEL_KEY
 from tests.comparison import assert_same_rows, run_sql
-from tests.folders import awkward_tables, data_files, write_folder
+from tests.folders import awkward_tables, data_files, millis, worked_example, write_folder
 from tests.stops import stopped_at
 
 MERGES = {
@@ -37,6 +37,20 @@ def test_a_table_catches_up_and_leaves_other_weeks_alone(spark, awkward_dir, tmp
     assert data_files(out) == merged
 
 
+@pytest.mark.parametrize("job", MERGES)
+def test_batches_that_change_after_their_merge_are_merged_again(spark, tmp_path, job):
+    newest = ("batch_t2.parquet", 3, 10, 300, millis("2025-01-08"), 7.0)
+    late = [
+        ("batch_t1.parquet", 3, 30, 204, millis("2024-12-24"), 100.0),
+        ("batch_t2.parquet", 2, 10, 301, millis("2024-12-17"), 5.0),
+    ]
+    for day, added in enumerate(([newest], [newest, *late], [newest, late[1]])):
+        rows = worked_example()
+        folder = write_folder(tmp_path / f"day{day}", rows | {"purchase_batches": rows["purchase_batches"] + added})
+        assert_same_rows(job(spark, folder, tmp_path / "out"), run_sql(MERGES[job], folder))
+    assert not list(tmp_path.glob("out/*/changes/*"))
+
+
 def test_the_stored_panel_equals_a_rebuild(spark, awkward_dir, tmp_path):
     changes = panels.update_dense_panel(spark, awkward_dir, tmp_path)
     assert {row.merge_action for row in changes.collect()} == {"inserted", "relabelled"}
@@ -47,7 +61,7 @@ def test_the_stored_panel_equals_a_rebuild(spark, awkward_dir, tmp_path):
 
 def test_a_merge_survives_a_stop_at_each_of_its_steps(spark, example_dir, tmp_path):
     def journal_entry(folder):
-        return stopped_at(Journal, "add", lambda self, name, *_: self.folder.endswith(folder) and name == "batch-1")
+        return stopped_at(Journal, "add", lambda self, name, *_: self.folder.endswith(folder) and "version" in name)
 
     for stop in (journal_entry("staged"), stopped_at(tables, "replace_partitions"), journal_entry("applied")):
         with stop:
