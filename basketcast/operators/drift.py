@@ -23,7 +23,7 @@ def ordered_quantity() -> Column:
 
 
 def quantity_means(lines: DataFrame, *group_by: str) -> DataFrame:
-    """``n_rows`` and ``new_mean`` of the ordered quantities. Works on streams."""
+    """``n_rows`` and ``new_mean`` of the ordered quantities."""
     quantity = ordered_quantity()
     return lines.groupBy(*group_by).agg(F.count(quantity).alias("n_rows"), F.avg(quantity).alias("new_mean"))
 

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from basketcast.sources import schemas
+from basketcast.runtime import concurrently, union_all
+from basketcast.sources import files, schemas
 from basketcast.sources.inputs import DataFolder
 from basketcast.sources.names import BATCH_FILE
-from basketcast.sources.schemas import Schema
 
-# A stream cannot look at a file before reading it, so it takes batch dates as epoch milliseconds only.
-_IN_MILLISECONDS = {"purchase_date": "bigint"}
+_BATCH_TABLE = "purchase_batches.parquet"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Takes the rows of a micro-batch and its number. After a stop it may get the same ones again.
+Step = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -28,32 +34,54 @@ class Feed:
     every: str | None = None
     files_per_step: int | None = None
 
-    def deliveries(self) -> DataFrame:
-        """As ``DataFolder.deliveries``: new parts of the table ``purchase_batches`` and new loose batch files."""
-        table = self._read("{purchase_batches.parquet}", schemas.DELIVERIES | _IN_MILLISECONDS)
-        loose = self._read(BATCH_FILE.glob, schemas.PURCHASES | _IN_MILLISECONDS)
-        loose = loose.withColumn("file_name", BATCH_FILE.in_path("_metadata.file_path"))
-        return schemas.conform(table.unionByName(loose), schemas.DELIVERIES, "purchase_batches")
+    def __post_init__(self) -> None:
+        if not files.exists(self.data.spark, self.data.path):
+            raise schemas.InputError(f"the data folder is missing: {self.data.path}")
+
+    def on_deliveries(self, handle: Step, folder: str) -> None:
+        """Handle new parts of the table ``purchase_batches`` and new loose batch files, as ``DataFolder.deliveries``.
+
+        The stream carries only the files' names. Each delivery is then read with its own schema, since its dates may
+        be timestamps or milliseconds, and a stray file, which may be half written, is never opened.
+        """
+        listing = self._reader(_FILE_LISTING).format("binaryFile")
+        paths = listing.load(f"{self.data.path}/{{{_BATCH_TABLE},{BATCH_FILE.glob}}}").select("path")
+        self._run(paths, lambda new, step: handle(self._lines([row.path for row in new.collect()]), step), folder)
+
+    def on_batches(self, handle: Step, folder: str) -> None:
+        """As ``on_deliveries``, for the lines of batches only and with their ``batch_no``."""
+        self.on_deliveries(lambda lines, step: handle(BATCH_FILE.numbered(lines), step), folder)
+
+    def on_requests(self, handle: Step, folder: str) -> None:
+        # A pattern, unlike a plain path, may name a single file or something that does not exist yet.
+        log = f"{self.data.path}/{{service_requests.parquet}}"
+        self._run(self._reader(schemas.ddl(schemas.SERVICE_REQUESTS)).parquet(log), handle, folder)
+
+    def _lines(self, paths: list[str]) -> DataFrame:
+        spark, by_name = self.data.spark, defaultdict(list)
+        root = files.qualified(spark, self.data.path)
+        for path in paths:
+            by_name[files.qualified(spark, path).removeprefix(root).split("/")[1]].append(path)
 
-    def batches(self) -> DataFrame:
-        return BATCH_FILE.numbered(self.deliveries())
+        def read(name: str) -> DataFrame:
+            lines = spark.read.parquet(*by_name[name])
+            lines = lines if name == _BATCH_TABLE else lines.withColumn("file_name", F.lit(name))
+            return schemas.conform(lines, schemas.DELIVERIES, name).select(*schemas.DELIVERIES)
 
-    def requests(self) -> DataFrame:
-        return self._read("{service_requests.parquet}", schemas.SERVICE_REQUESTS)
+        names = [name for name in by_name if name == _BATCH_TABLE or BATCH_FILE.parse(name) is not None]
+        return union_all([schemas.empty_frame(spark, schemas.DELIVERIES), *concurrently(spark, read, names)])
 
-    def run(self, writer: DataStreamWriter, folder: str) -> None:
+    def _run(self, stream: DataFrame, handle: Step, folder: str) -> None:
         """Run a query that keeps its progress in ``folder``, next to the tables that it has written so far."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+        query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def _read(self, glob: str, schema: Schema) -> DataFrame:
-        """A pattern, unlike a plain path, may name a single file or something that does not exist yet."""
+    def _reader(self, schema: str) -> DataStreamReader:
         # Without a maximum age, a file stamped over a week before the newest one would be passed over.
-        reader = self.data.spark.readStream.schema(schemas.ddl(schema)).option("maxFileAge", "36500d")
-        if self.files_per_step:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_step)
-        return reader.parquet(f"{self.data.path}/{glob}")
+        reader = self.data.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_step) if self.files_per_step else reader

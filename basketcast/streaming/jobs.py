@@ -29,6 +29,8 @@ from basketcast.streaming.sinks import DistinctTable, distinct_values
 
 ACCEPTED = "accepted"
 
+_LANDED: Schema = PURCHASES | {"week_start": "date", "outcome": "string", "batch_no": "int"}
+_MEANS: Schema = {"batch_no": "int", "n_rows": "bigint", "new_mean": "double"}
 _REQUEST: Schema = {"request_id": "bigint", "week_no": "int"}
 _ANSWERS: Schema = _REQUEST | PAIRS | {"prediction": "int", "week_start": "date", "week_end": "date"}
 _REFUSALS: Schema = _REQUEST | {"status": "int"}
@@ -48,16 +50,19 @@ def stream_ingest_batches(
 ) -> DataFrame:
     """Land arriving lines exactly once, and return those that were accepted.
 
-    The table is partitioned by ``outcome`` and batch. The outcome is ``accepted`` or the reason why a line
-    was set aside, so one commit covers both kinds.
+    The table is partitioned by step, ``outcome`` and batch, so a repeated step replaces its own lines. The outcome
+    is ``accepted`` or the reason why a line was set aside.
     """
     feed, folder = Feed(DataFolder(spark, data_dir), every, files_per_step), f"{output_folder(spark, out_dir)}/ingest"
     outcome = F.when(F.isnull("batch_no"), "stray_file").otherwise(F.coalesce(incomplete_reason(), F.lit(ACCEPTED)))
-    lines = feed.deliveries().withColumn("batch_no", BATCH_FILE.number_or_null(F.col("file_name")))
-    lines = lines.withColumns({"week_start": week_start("purchase_date"), "outcome": outcome})
-    table = f"{folder}/lines"
-    feed.run(lines.writeStream.format("parquet").option("path", table).partitionBy("outcome", "batch_no"), folder)
-    landed = read_table(spark, table, dict(lines.dtypes))
+
+    def land(lines: DataFrame, step: int) -> None:
+        lines = lines.withColumn("batch_no", BATCH_FILE.number_or_null(F.col("file_name")))
+        lines = lines.withColumns({"week_start": week_start("purchase_date"), "outcome": outcome})
+        write_table(lines, f"{folder}/lines/step={step}", ["outcome", "batch_no"])
+
+    feed.on_deliveries(land, folder)
+    landed = read_table(spark, f"{folder}/lines", _LANDED)
     return landed.where(F.col("outcome") == ACCEPTED).select("batch_no", *PURCHASES, "week_start")
 
 
@@ -80,7 +85,7 @@ def stream_score_batches(
         stored, files = pairs.read(), f"{folder}/{PREDICTIONS}"
         concurrently(spark, lambda n: write_pair_file(stored.where(F.col("batch_no") == n), files, n), touched)
 
-    feed.run(feed.batches().writeStream.foreachBatch(score), folder)
+    feed.on_batches(score, folder)
     return pairs.read()
 
 
@@ -100,7 +105,7 @@ def stream_weekly_purchases(
     def upsert(lines: DataFrame, step: int) -> None:
         totals.apply_once(f"step-{step}", partial(merges.add_to_weekly_totals, lines=lines, load=step))
 
-    feed.run(sales(feed.batches()).writeStream.foreachBatch(upsert), folder)
+    feed.on_batches(upsert, folder)
     return totals.read().select(*PANEL_KEY, "items", "n_lines")
 
 
@@ -112,16 +117,22 @@ def stream_drift_monitor(
     files_per_step: int | None = None,
     threshold: float = drift.DRIFT_THRESHOLD,
 ) -> DataFrame:
-    """Keep a verdict per batch on whether its mean quantity has left the baseline. State is one row per batch."""
+    """Keep a verdict per batch on whether its mean quantity has left the baseline. Lines are read only once."""
     data, folder = DataFolder(spark, data_dir), f"{output_folder(spark, out_dir)}/drift"
     feed, table = Feed(data, every, files_per_step), f"{folder}/verdicts"
-    verdicts = drift.with_verdict(drift.quantity_means(feed.batches(), "batch_no"), data.baseline_mean, threshold)
 
-    def store(current: DataFrame, step: int) -> None:
-        write_table(current, table)
+    def verdicts() -> DataFrame:
+        mean = F.try_divide(F.sum(F.col("n_rows") * F.col("new_mean")), F.sum("n_rows"))
+        by_batch = read_table(spark, f"{folder}/means", _MEANS).groupBy("batch_no")
+        means = by_batch.agg(F.sum("n_rows").alias("n_rows"), mean.alias("new_mean"))
+        return drift.with_verdict(means, data.baseline_mean, threshold)
+
+    def update(lines: DataFrame, step: int) -> None:
+        write_table(drift.quantity_means(lines, "batch_no"), f"{folder}/means/step={step}")
+        write_table(verdicts(), table)
 
-    feed.run(verdicts.writeStream.outputMode("complete").foreachBatch(store), folder)
-    return read_table(spark, table, dict(verdicts.dtypes))
+    feed.on_batches(update, folder)
+    return read_table(spark, table, dict(verdicts().dtypes))
 
 
 def stream_predict_requests(
@@ -144,7 +155,7 @@ def stream_predict_requests(
         answers.add(model.score(requests.where("complete")), weeks, step)
         refusals.add(requests.where("not complete"), weeks, step)
 
-    feed.run(feed.requests().writeStream.foreachBatch(answer), folder)
+    feed.on_requests(answer, folder)
     return answers.read().drop("week_no")
 
 
@@ -168,5 +179,5 @@ def stream_backtest(
         counts = batch_frame(spark, touched).join(backtest.count_pairs(matched), "batch_no", "left").fillna(0)
         replace_partitions(counts.withColumns(backtest.pair_scores()), table, ["batch_no"])
 
-    feed.run(feed.batches().writeStream.foreachBatch(rescore), folder)
+    feed.on_batches(rescore, folder)
     return read_table(spark, table, _SCORES)

@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from basketcast.sources.schemas import PAIR, PURCHASES
+from basketcast.sources.schemas import PAIR, PURCHASES, InputError
 from basketcast.streaming import jobs
 from tests.comparison import assert_same_rows, run_sql, tuples
-from tests.folders import STORED_SCHEMAS, awkward_tables, csv_pairs, worked_example, write_folder, write_rows
+from tests.folders import STORED_SCHEMAS, at, awkward_tables, csv_pairs, worked_example, write_folder, write_rows
 from tests.parallel import side_by_side
 from tests.test_sql_agreement import STATEMENTS
 
@@ -89,3 +89,20 @@ def test_loose_batch_files_are_streamed_too(spark, tmp_path):
         write_rows(tmp_path / name, PURCHASES | {"purchase_date": "bigint"}, lines)
     verdicts = jobs.stream_drift_monitor(spark, str(tmp_path))
     assert tuples(verdicts, "batch_no", "new_mean", "drift") == [(1, 3.0, True), (2, 3.0, True)]
+
+
+def test_a_file_with_timestamp_dates_counts_and_a_half_written_stray_is_skipped(spark, tmp_path):
+    folder = tmp_path / "weekly data"
+    write_folder(folder, worked_example())
+    write_rows(folder / "batch_t2.parquet", PURCHASES, [(1, 10, 300, at("2025-01-08T09:30"), 12.0)])
+    # A file that is cut short on purpose.
+    (folder / "batch_t2_copy.parquet").write_bytes(b"PAR1 half")
+    accepted = jobs.stream_ingest_batches(spark, str(folder)).where("batch_no = 2")
+    assert tuples(accepted, "purchase_date", "items") == [(at("2025-01-08T09:30"), 12.0)]
+    assert sum(row["items"] for row in jobs.stream_weekly_purchases(spark, str(folder)).collect()) == 10 + 9 + 12
+
+
+@pytest.mark.parametrize("job", STREAMING_JOBS)
+def test_a_missing_data_folder_is_an_error(spark, tmp_path, job):
+    with pytest.raises(InputError, match="misspelt"):
+        job(spark, str(tmp_path / "misspelt"))
