@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from basketcast.llm.memory import release_unused, small_arrow_batches
 from basketcast.shipping import ship_package
 from basketcast.sources import files
 from basketcast.sources.files import Record
@@ -46,10 +47,12 @@ def write_shards(rows: DataFrame, folder: str, suffix: str, write: ShardWriter)
         with file_system.open_output_stream(draft, buffer_size=1 << 20) as stream:
             counts = write(itertools.chain([first], batches), stream)
         file_system.move(draft, f"{path}/{name}")
+        release_unused()
         yield pa.record_batch({"name": [name], "counts": pa.array([counts], pa.map_(pa.string(), pa.int64()))})
 
     ship_package(spark)
-    written = rows.mapInArrow(write_partition, "name string, counts map<string, bigint>").collect()
+    with small_arrow_batches(spark):
+        written = rows.mapInArrow(write_partition, "name string, counts map<string, bigint>").collect()
     shards = [{"name": name} | counts for name, counts in sorted(written, key=lambda shard: shard.name)]
     files.write_record(spark, f"{folder}/{_MANIFEST}", {"shards": shards})
     return shards

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast.llm.memory import release_unused
 from basketcast.llm.ragged import Ragged, ranges, runs
 from basketcast.shipping import ship_package
 
@@ -32,7 +33,9 @@ def text_function(
     """An Arrow function of a text column. ``compute`` gets the UTF-8 bytes of whole texts, with nulls as empty."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(batch) for batch in Ragged.from_texts(texts).batches(batch_bytes)])
+        results = pa.concat_arrays([compute(batch) for batch in Ragged.from_texts(texts).batches(batch_bytes)])
+        release_unused()
+        return results
 
     ship_package(spark)
     return F.arrow_udf(over_texts, return_type)

@@ -7,7 +7,7 @@ import pytest
 
 from basketcast.llm import jobs, jobs_sql, warc
 from basketcast.llm.warc_format import WarcError, parse_captures
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import run_sql, with_clashing_columns
 
 # A made-up page that looks like the end of one record and the start of another.
