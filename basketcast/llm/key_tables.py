@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +25,9 @@ from basketcast.shipping import ship_package
 HEAD_KEYS = 1_000_000
 # A rarer key costs less to join than to send to every executor.
 MIN_HEAD_COUNT = 8
-# Bytes of text whose keys are counted together before the shuffle.
-COUNTED_BYTES = 8 << 20
+SLOT_BITS = 21
+# Bytes of text whose keys are sorted together.
+COUNTED_BYTES = 4 << 20
 
 HEAD_SUM = "struct<n_keys bigint, total double, others array<bigint>>"
 
@@ -39,10 +40,8 @@ def count_keys(docs: DataFrame, kinds: Mapping[str, KeysOf]) -> dict[str, DataFr
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for kind, keys_of in enumerate(kinds.values()):
-                parts = [_counts(texts, keys_of) for texts in Ragged.from_texts(batch["text"]).batches(COUNTED_BYTES)]
-                totals = pa.Table.from_batches(parts).group_by("key", use_threads=False).aggregate([("count", "sum")])
-                columns = np.full(len(totals), kind, np.int8), totals["key"], totals["count_sum"]
-                yield from pa.table(list(columns), ["kind", "key", "count"]).to_batches()
+                keys, counts = _counts(Ragged.from_texts(batch["text"]), keys_of)
+                yield pa.record_batch([np.full(len(keys), kind, np.int8), keys, counts], ["kind", "key", "count"])
 
     ship_package(docs.sparkSession)
     partial = docs.select("text").mapInArrow(count_partition, "kind tinyint, key bigint, count bigint")
@@ -52,9 +51,9 @@ def count_keys(docs: DataFrame, kinds: Mapping[str, KeysOf]) -> dict[str, DataFr
 
 @dataclass(frozen=True)
 class Head:
-    """The values of at most ``HEAD_KEYS`` frequent keys."""
+    """The values of at most ``HEAD_KEYS`` frequent keys, the most frequent first."""
 
-    keys: pd.Index
+    keys: np.ndarray
     values: np.ndarray
 
     @classmethod
@@ -63,15 +62,33 @@ class Head:
         frequent = table.where(F.col("count") >= MIN_HEAD_COUNT).withColumn("digits", F.length(F.bin("count")))
         sizes = dict(frequent.groupBy("digits").agg(F.count("*")).collect())
         fitting = [digits for digits in sizes if sum(n for more, n in sizes.items() if more >= digits) <= HEAD_KEYS]
-        head = frequent.where(F.col("digits").isin(fitting)).select("key", "value").toArrow()
-        return cls(pd.Index(_scattered(head["key"].to_numpy())), np.append(head["value"].to_numpy(), 0.0))
+        head = frequent.where(F.col("digits").isin(fitting)).select("key", "value", "count").toArrow()
+        head = head.sort_by([("count", "descending")])
+        return cls(head["key"].to_numpy().view(np.uint64), head["value"].to_numpy())
 
     def sums(self, keys: Ragged) -> pa.StructArray:
         """Per row a ``HEAD_SUM``: its number of keys, the total of those in the head, and the others."""
-        places = self.keys.get_indexer(_scattered(keys.values))
-        missing = np.flatnonzero(places < 0)
+        entries = self._slots.take(_slot_of(keys.values), axis=0)
+        values, displaced = entries[:, 1].view(np.float64), np.flatnonzero(entries[:, 0] != keys.values)
+        places = self._index.get_indexer(keys.values[displaced] * GOLDEN)
+        missing = displaced[places < 0]
+        values[displaced[places >= 0]], values[missing] = self.values[places[places >= 0]], 0.0
         others = Ragged(keys.values[missing], np.searchsorted(missing, keys.offsets))
-        return struct_array(n_keys=keys.lengths, total=keys.totals(self.values[places]), others=others.to_lists())
+        return struct_array(n_keys=keys.lengths, total=keys.totals(values), others=others.to_lists())
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """The most frequent key of each slot beside its value. An unused slot holds a key that belongs elsewhere."""
+        slots = np.zeros((1 << SLOT_BITS, 2), np.uint64)
+        slots[0, 0] = 1
+        used, first = np.unique(_slot_of(self.keys), return_index=True)
+        slots[used] = np.column_stack([self.keys[first], self.values[first].view(np.uint64)])
+        return slots
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        """All keys, for the few occurrences whose slot another key has taken; scrambled, or pandas would crowd them."""
+        return pd.Index(self.keys * GOLDEN)
 
 
 def sum_others(rows: DataFrame, head_sum: str, values_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -84,11 +101,17 @@ def sum_others(rows: DataFrame, head_sum: str, values_of: Callable[[DataFrame],
     return valued.groupBy("row_no").agg(F.sum("value").alias("total"), F.count_if(F.isnull("value")).alias("n_missing"))
 
 
-def _counts(texts: Ragged, keys_of: KeysOf) -> pa.RecordBatch:
-    keys = pa.chunked_array([keys_of(batch).values.view(np.int64) for batch in texts.batches(BATCH_BYTES)])
-    return pa.record_batch(pc.value_counts(keys).flatten(), ["key", "count"])
+def _counts(texts: Ragged, keys_of: KeysOf) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and their counts. Sorting is several times as fast as a hash table of this size."""
+    parts = [
+        np.unique(np.concatenate([keys_of(batch).values for batch in part.batches(BATCH_BYTES)]), return_counts=True)
+        for part in texts.batches(COUNTED_BYTES)
+    ]
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, firsts = np.unique(keys[order], return_index=True)
+    return keys.view(np.int64), np.add.reduceat(counts[order], firsts)
 
 
-def _scattered(keys: np.ndarray) -> np.ndarray:
-    """Byte sequences differ in few bits, which pandas' hash function would map to few slots."""
-    return keys.view(np.uint64) * GOLDEN
+def _slot_of(keys: np.ndarray) -> np.ndarray:
+    return (keys * GOLDEN >> np.uint64(64 - SLOT_BITS)).view(np.int64)
