@@ -11,7 +11,7 @@ from tests.test_sql_agreement import STATEMENTS
 
 def test_every_job_is_a_documented_command():
     assert set(STATEMENTS) <= set(cli.all_jobs().values())
-    help_text = cli.build_parser().format_help()
+    help_text = cli.build_parser("basketcast", "", cli.all_jobs()).format_help()
     assert all(name in help_text for name in cli.all_jobs())
 
 
