@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm.ragged import Ragged, offsets_of, ranges
-from basketcast.llm.simhash import MAX_WINDOW_WEIGHT, HammingIndex, RunningVotes
+from basketcast.llm.simhash import MAX_WINDOW_WEIGHT, HammingIndex, RunningVotes, sliding_fingerprints
 from basketcast.llm.tables import Stored, packed
 from basketcast.llm.words import text_function, window_hashes, word_hashes
 from basketcast.runtime import materialise
@@ -31,7 +31,7 @@ from basketcast.runtime import materialise
 MAX_WEIGHT = 8
 # A larger benchmark is searched in several passes, with one share of about this size broadcast for each.
 SHARD_BYTES = 16 << 20
-STRIP_WORDS = 16_384
+STRIP_WORDS = 65_536
 
 _MATCH = pa.struct({"similarity": pa.float64(), "item_id": pa.int64(), "first_word": pa.int64()})
 _MATCHES = "array<struct<similarity double, item_id bigint, first_word bigint>>"
@@ -151,9 +151,9 @@ class _ItemSearch:
         weights = self.weigh(docs.values)
         for first in range(0, len(docs.values), STRIP_WORDS):
             strip = slice(first, first + STRIP_WORDS + longest)
-            votes = RunningVotes(docs.values[strip], weights[strip])
+            prints = sliding_fingerprints(docs.values[strip], weights[strip], self._windows)
             for size, windows in self._windows.items():
-                places, found = windows.index.search(votes.fingerprints(size)[:STRIP_WORDS])
+                places, found = windows.index.search(prints[size][:STRIP_WORDS])
                 if not len(found):
                     continue
                 owners = docs.owners[first + places]

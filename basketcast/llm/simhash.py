@@ -6,6 +6,8 @@ See Charikar, "Similarity estimation techniques from rounding algorithms" (2002)
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 
 from basketcast.llm.ragged import Ragged
@@ -13,6 +15,8 @@ from basketcast.llm.ragged import Ragged
 # The votes on a bit are counted in 16 bits, which bounds the total weight of a window.
 MAX_WINDOW_WEIGHT = (1 << 15) - 1
 N_BLOCKS = 4
+# The running votes of so many hashes stay in the processor's cache.
+VOTED_HASHES = 2048
 
 _BLOCK_VALUES = np.arange(1 << 16, dtype=np.uint16)
 _SIGNS = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64) - 1
@@ -38,31 +42,47 @@ class RunningVotes:
         return np.packbits(counters.ravel() < 0, bitorder="little").view(np.uint64)
 
 
+def sliding_fingerprints(hashes: np.ndarray, weights: np.ndarray, widths: Collection[int]) -> dict[int, np.ndarray]:
+    """For each width, the fingerprints of all windows of that many hashes. The widths share their running votes."""
+    prints = {width: np.empty(max(len(hashes) - width + 1, 0), np.uint64) for width in widths}
+    longest = max(widths, default=0)
+    step = max(VOTED_HASHES, 2 * longest)
+    for first in range(0, len(hashes), step):
+        part = slice(first, first + step + longest)
+        votes = RunningVotes(hashes[part], weights[part])
+        for width in widths:
+            prints[width][first : first + step] = votes.fingerprints(width)[:step]
+    return prints
+
+
 class HammingIndex:
     """Finds every indexed fingerprint within ``radius`` bits of a query.
 
     Such a pair differs in at most ``radius // 4`` bits in one of its four 16-bit blocks. So each block has a table
     that lists a fingerprint under every value that close to its own, and a query needs four lookups.
+
+    Most queries end sooner: their blocks' distances to the nearest indexed blocks already add up beyond the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints = fingerprints
         self._radius = radius
         flips = _BLOCK_VALUES[np.bitwise_count(_BLOCK_VALUES) <= radius // N_BLOCKS]
+        self._nearest = [_distances_to(block) for block in _blocks(fingerprints)]
         self._tables = []
         for block in _blocks(fingerprints):
             keys = (block[:, None] ^ flips).ravel()
             entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            table = Ragged.from_lengths(entries, np.bincount(keys, minlength=len(_BLOCK_VALUES)))
-            self._tables.append((table, table.lengths > 0))
+            self._tables.append(Ragged.from_lengths(entries, np.bincount(keys, minlength=len(_BLOCK_VALUES))))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the query and that of the indexed fingerprint, once for each close pair."""
+        least_distances = sum(nearest.take(block) for nearest, block in zip(self._nearest, _blocks(queries)))
+        in_reach = np.flatnonzero(least_distances <= self._radius)
         pairs = []
-        for block, (table, is_used) in zip(_blocks(queries), self._tables):
-            asking = np.flatnonzero(is_used.take(block))
-            listed = table.take(block[asking])
-            asking = np.repeat(asking, listed.lengths)
+        for block, table in zip(_blocks(queries[in_reach]), self._tables):
+            listed = table.take(block)
+            asking = np.repeat(in_reach, listed.lengths)
             is_close = np.bitwise_count(queries[asking] ^ self._fingerprints[listed.values]) <= self._radius
             pairs.append(asking[is_close] * len(self._fingerprints) + listed.values[is_close])
         return np.divmod(np.unique(np.concatenate(pairs)), len(self._fingerprints))
@@ -70,3 +90,12 @@ class HammingIndex:
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, N_BLOCKS).T
+
+
+def _distances_to(blocks: np.ndarray) -> np.ndarray:
+    """For every 16-bit value, the fewest bits in which it differs from one of the blocks, found bit by bit."""
+    distances = np.full(len(_BLOCK_VALUES), 16, np.uint8)
+    distances[blocks] = 0
+    for bit in range(16):
+        distances = np.minimum(distances, distances[_BLOCK_VALUES ^ (1 << bit)] + 1)
+    return distances

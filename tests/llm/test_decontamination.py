@@ -5,7 +5,7 @@ import pytest
 
 from basketcast.llm import decontamination, jobs
 from basketcast.llm.decontamination import drop_contaminated, find_contamination
-from basketcast.llm.simhash import HammingIndex, RunningVotes
+from basketcast.llm.simhash import VOTED_HASHES, HammingIndex, RunningVotes, sliding_fingerprints
 from basketcast.llm.tables import read_table
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
@@ -26,6 +26,14 @@ def test_sliding_fingerprints_are_the_weighted_majorities(width):
     assert RunningVotes(hashes, weights).fingerprints(width).tolist() == expected
 
 
+@pytest.mark.parametrize("n_hashes", [0, 3, VOTED_HASHES, VOTED_HASHES + 1, 3 * VOTED_HASHES + 40])
+def test_fingerprints_do_not_depend_on_where_the_votes_are_cut(n_hashes):
+    rng = np.random.default_rng(n_hashes)
+    hashes, weights = rng.integers(2**64, size=n_hashes, dtype=np.uint64), rng.integers(9, size=n_hashes)
+    for width, prints in sliding_fingerprints(hashes, weights, [1, 5, 56]).items():
+        assert prints.tolist() == RunningVotes(hashes, weights).fingerprints(width).tolist()
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
 def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     rng = np.random.default_rng(radius)
