@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from basketcast.models.classifier import Classifier, LearnedModel
 from basketcast.models.learners import FullTree
 from basketcast.models.preparation import CALENDAR_FEATURES, TrainingProfile
-from basketcast.models.training import ClassBalance, TrainingSet, encoded_grid, encoded_rows
+from basketcast.models.training import ClassBalance, TrainingSet, encoded_grid, encoded_rows, labelled_grid
 from basketcast.operators.calendars import PurchaseCalendar
 from basketcast.operators.dimensions import Dimensions
 from basketcast.operators.panels import GRID_COLUMNS, Panel, unfold
@@ -52,6 +52,7 @@ class ProductionFit:
     def validation(self) -> DataFrame:
         """The scored rows of the validation weeks. A model that ignores the week scores before they unfold."""
         classifier, valid, dimensions = self.model.classifier, self.panel.split("valid"), self.model.dimensions
+        grid = labelled_grid(valid, dimensions)
         if self.model.date_keys:
-            return classifier.score_encoded(encoded_rows(classifier.preparation, valid, dimensions), LABELLED)
-        return unfold(classifier.score_encoded(encoded_grid(classifier.preparation, valid, dimensions), GRID_COLUMNS))
+            return classifier.score_encoded(encoded_rows(classifier.preparation, grid), LABELLED)
+        return unfold(classifier.score_encoded(encoded_grid(classifier.preparation, grid), GRID_COLUMNS))

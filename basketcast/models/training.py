@@ -78,9 +78,16 @@ class TrainingSet:
 
     @classmethod
     def of_panel(
-        cls, preparation: FeaturePreparation, panel: Panel, dimensions: Dimensions, balance: ClassBalance
+        cls,
+        preparation: FeaturePreparation,
+        panel: Panel,
+        dimensions: Dimensions,
+        balance: ClassBalance,
+        grid: DataFrame | None = None,
     ) -> TrainingSet:
-        rows = encoded_rows(preparation, panel, dimensions).withColumn("n", F.lit(1))
+        """All rows of the panel. ``grid`` is its ``labelled_grid``, if that is at hand already."""
+        grid = labelled_grid(panel, dimensions) if grid is None else grid
+        rows = encoded_rows(preparation, grid).withColumn("n", F.lit(1))
         return cls(preparation, rows, balance, balance.n_rows, (panel, dimensions))
 
     def at_most(self, max_rows: int | None, seed: int = DEFAULT_SEED) -> TrainingSet:
@@ -120,12 +127,16 @@ class TrainingSet:
         )
 
 
-def encoded_grid(preparation: FeaturePreparation, panel: Panel, dimensions: Dimensions) -> DataFrame:
-    """A panel's grid with codes in place of its attributes, which are thus encoded per pair and not per week."""
-    grid = panel.grid(dimensions, ENCODED_ROWS_PER_TASK)
+def labelled_grid(panel: Panel, dimensions: Dimensions) -> DataFrame:
+    """A panel's grid with its attributes, in tasks sized for the encoded rows that it unfolds into."""
+    return panel.grid(dimensions, ENCODED_ROWS_PER_TASK)
+
+
+def encoded_grid(preparation: FeaturePreparation, grid: DataFrame) -> DataFrame:
+    """A labelled grid with codes in place of its attributes, which are thus encoded per pair and not per week."""
     return preparation.encode_attributes(grid).drop(*(name for name in grid.columns if name not in GRID_COLUMNS))
 
 
-def encoded_rows(preparation: FeaturePreparation, panel: Panel, dimensions: Dimensions) -> DataFrame:
-    """A panel's keys, target and codes."""
-    return preparation.encode_calendar(unfold(encoded_grid(preparation, panel, dimensions)))
+def encoded_rows(preparation: FeaturePreparation, grid: DataFrame) -> DataFrame:
+    """The keys, target and codes of all rows of a labelled grid."""
+    return preparation.encode_calendar(unfold(encoded_grid(preparation, grid)))

@@ -12,7 +12,7 @@ from basketcast.functions import weekbits
 from basketcast.models.categories import CATEGORY_FILLS
 from basketcast.models.numeric import NUMERIC_FILLS, approximate_quantiles
 from basketcast.models.preparation import TrainingProfile
-from basketcast.models.training import ClassBalance, encoded_rows
+from basketcast.models.training import ClassBalance, encoded_rows, labelled_grid
 from basketcast.operators.panels import Panel
 from basketcast.runtime import output_folder, small_frame, union_all
 from basketcast.sources.inputs import DataFolder
@@ -82,7 +82,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     data, out_dir = DataFolder(spark, data_dir), output_folder(spark, out_dir)
     panel = Panel.active(data.purchases, data.products)
     preparation = TrainingProfile.of_panel(panel.split("train"), data.dimensions).gathered().fit()
-    rows = encoded_rows(preparation, panel, data.dimensions)
+    rows = encoded_rows(preparation, labelled_grid(panel, data.dimensions))
     rows = rows.withColumn("split", panel.time_split.label("week_start"))
     table = f"{out_dir}/feature_matrix"
     preparation.write_vectors(rows, [*PANEL_KEY, "split", "target"], table)
