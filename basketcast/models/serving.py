@@ -83,15 +83,15 @@ def recommend(model: PurchaseModel, log: DataFrame, products: DataFrame, order:
     likely = model.likely_partners(requests.select(*asker).distinct(), products.select("product_id"))
     ranked = likely.select(*asker, "product_id", _rank(asker, order))
     offers = lookup(requests, ranked, asker, "inner").where(F.col("rank") <= F.col("top_k"))
-    named = offers.join(product_names(products), "product_id")
+    named = lookup(offers, product_names(products), ["product_id"], "inner")
     return named.select("request_id", "rank", *PAIR, "product_name", "week_start")
 
 
 def top_offers(scored: DataFrame, products: DataFrame, length: int = DEFAULT_LIST_LENGTH) -> DataFrame:
     """Each customer's likeliest catalogue products by name. Every task cuts its lists before the shuffle."""
-    listed = scored.select(*PAIR, "probability").join(products, "product_id", "left_semi")
+    listed = lookup(scored.select(*PAIR, "probability"), products.select("product_id"), ["product_id"], "left_semi")
     best = listed.select("*", _rank(["customer_id"], "probability")).where(F.col("rank") <= length)
-    named = best.join(product_names(products), "product_id")
+    named = lookup(best, product_names(products), ["product_id"], "inner")
     return named.select("customer_id", "rank", "product_id", "product_name", "probability")
 
 

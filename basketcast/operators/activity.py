@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketcast.functions import weekbits
 from basketcast.functions.dates import iso_year_week, monday_of, week_start
 from basketcast.operators.calendars import bought_weeks
+from basketcast.operators.joins import lookup
 from basketcast.operators.sales import sales
 from basketcast.sources.schemas import PAIR
 
@@ -20,7 +21,7 @@ SKETCH_BITS = 15
 
 def catalogue_purchases(bought: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The bitmaps of catalogue products as one row per ``week_start`` with a sale."""
-    weeks = weekbits.unpack(bought.join(catalogue.select("product_id"), "product_id"), "bought")
+    weeks = weekbits.unpack(lookup(bought, catalogue.select("product_id"), ["product_id"], "inner"), "bought")
     return weeks.withColumn("week_start", monday_of(F.col("week_no"))).drop("block", "bought", "week_no")
 
 

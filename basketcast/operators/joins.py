@@ -30,7 +30,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     One pass finds the frequent keys, whose rows are salted over many tasks; only their table rows are copied to match.
     """
-    fingerprint = F.xxhash64(*keys)
+    fingerprint = key_hash(table, keys)
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = fingerprint.isin(frequent)
     n_salts = rows.sparkSession.sparkContext.defaultParallelism
@@ -39,6 +39,11 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def key_hash(table: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the table's types. An ``int`` joins an equal ``bigint``, but would not hash like it."""
+    return F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
+
+
 class KeySet:
     """Distinct ``bigint`` keys that form one side of a grid, such as the catalogue."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketcast.functions.dates import week_start
 from basketcast.functions.values import finite_or_null, total
 from basketcast.operators.dimensions import Dimensions
+from basketcast.operators.joins import lookup
 from basketcast.operators.sales import incomplete_reason
 from basketcast.sources.names import BATCH_FILE
 from basketcast.sources.schemas import PAIR, PURCHASES
@@ -75,6 +76,6 @@ def _flag_unknown(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add ``unknown_customer`` and ``unknown_product``: the id is given but its dimension lacks it."""
     for entity, listed in (("customer", dimensions.customers), ("product", dimensions.products)):
         key, flag = f"{entity}_id", f"unknown_{entity}"
-        rows = rows.join(listed.select(key, F.lit(False).alias(flag)), key, "left")
+        rows = lookup(rows, listed.select(key, F.lit(False).alias(flag)), [key])
         rows = rows.withColumn(flag, F.coalesce(flag, F.isnotnull(key)))
     return rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketcast.models import categories
 from basketcast.operators import joins, ordering
-from basketcast.plans import features, ingestion, monitoring, panels, scoring, serving
+from basketcast.plans import features, ingestion, monitoring, panels, profiles, scoring, serving
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.parallel import side_by_side
 from tests.test_sql_agreement import STATEMENTS
@@ -35,10 +35,13 @@ def by_large_methods(request, spark, awkward_dir):
         panels.next_week_candidates,
         panels.update_dense_panel,
         ingestion.enrich_latest_batch,
+        ingestion.history_quality_checks,
+        profiles.product_activity,
         features.scale_robust,
         features.one_hot_infrequent,
         features.feature_matrix,
         scoring.pair_rate_model,
+        scoring.weekly_priority_list,
         serving.other_buyers,
         serving.recommend_requests,
         monitoring.items_distribution_drift,
@@ -99,3 +102,9 @@ def test_the_feature_matrix_is_unfolded_only_to_be_written(spark, example_dir):
 @pytest.mark.parametrize("job", [panels.dense_panel, panels.active_panel, panels.next_week_candidates])
 def test_a_small_input_that_fans_out_is_shared_among_tasks(spark, sample_dir, job):
     assert job(spark, sample_dir).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_salted_join_matches_hot_keys_of_a_narrower_type(spark, no_broadcast):
+    rows = spark.range(400, numPartitions=4).select((F.col("id") % 2).cast("int").alias("key"))
+    table = spark.range(2).select(F.col("id").alias("key"))
+    assert joins.salted_join(rows, table, ["key"], "inner").count() == 400
