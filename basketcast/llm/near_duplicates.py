@@ -53,7 +53,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
     groups = near_duplicate_groups(docs, threshold, shingle_words)
     ids = groups.groupBy("doc_id", "kept").agg(F.count("*").alias("n_rows"))
     exceptions = Stored.of(ids.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept"))
-    rows = exceptions.join_to(packed(docs, "doc_id"), ["doc_id"])
+    rows = exceptions.join_to_wide(packed(docs, "doc_id"), ["doc_id"])
     if exceptions.rows.where("kept").isEmpty():
         return rows.where(F.col("kept").isNull()).select("row.*")
     single = rows.where(F.col("kept").isNull() & F.col("doc_id").isNotNull())
@@ -80,7 +80,7 @@ class _Search:
         originals = copied.join_to(linkable, ["digest"]).where(F.col("doc_id") == F.coalesce("first", "doc_id"))
 
         members = _neighbourhoods(originals.where(self._reaches(F.col("n_shingles"), F.col("n_shingles") + 1)))
-        candidates = Stored.of(members.select("doc_id").distinct()).join_to(docs, ["doc_id"], "semi").distinct()
+        candidates = Stored.of(members.select("doc_id").distinct()).join_to_wide(docs, ["doc_id"], "semi").distinct()
         profile = text_function(docs.sparkSession, self._profile, "registers binary, shingles array<bigint>")
         profiles = candidates.select("doc_id", profile("text").alias("profile")).select("doc_id", "profile.*")
         return sketches, connected_components(self._links(members, materialise(profiles)).union(copy_links))

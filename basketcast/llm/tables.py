@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketcast.llm import bloom
 from basketcast.operators.joins import salted_join
 from basketcast.runtime import materialise, task_count
 from basketcast.sources import files
@@ -52,6 +53,17 @@ class Stored:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         return salted_join(rows, self.rows.hint("merge"), keys, how)
 
+    def join_to_wide(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """As ``join_to``, for rows that carry whole texts and mostly have no partner.
+
+        While a Bloom filter of bounded size can hold the keys, only the rows that pass it are shuffled.
+        """
+        if self.n_bytes <= BROADCAST_BYTES or self.n_rows > bloom.MAX_KEYS:
+            return self.join_to(rows, keys, how)
+        likely, unmatched = bloom.split_by_keys(rows, self.rows, keys, self.n_rows)
+        joined = self.join_to(likely, keys, how)
+        return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "anti") else joined
+
 
 def packed(rows: DataFrame, *keys: str) -> DataFrame:
     """The ``keys`` beside the whole row as the struct ``row``, so that no other column can clash with a working one."""
