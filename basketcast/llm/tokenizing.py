@@ -39,7 +39,8 @@ _OTHER_SPACES = (
 _PUNCTUATION = '.,;:!?)"#$%&*'
 # Latin, Greek and Cyrillic letters.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
-_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(0x500))))
+# Those that stay letters in lower case. İ then ends in a combining dot, which joins the punctuation after it.
+_LETTERS = "".join(sign for sign in map(chr, range(0x500)) if _PLAIN_WORD.fullmatch(sign) and sign.lower().isalpha())
 _TRIAL_WORDS = ("of", "the", "It's", "'s", "2024", "7", ".", "?!", "é", "\u0301", "Σ", "語", "🙂")
 _TRIAL_GAPS = (*_PUNCTUATION, " ", "  ", "\n", "\n\n", " \n ", "\t", "\r\n", "\v", "\f", " \xa0", "\u2003 ")
 

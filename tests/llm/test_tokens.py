@@ -48,6 +48,13 @@ def test_cutting_and_remembering_change_no_id(name, texts):
     assert encoder.lengths(batch).tolist() == [len(ids) for ids in expected]
 
 
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+def test_no_letter_is_cut_from_punctuation_that_shares_a_token_with_it(name):
+    texts = [f"a{chr(code)}{mark}b" for code in range(0x500) for mark in ".)* "]
+    encoded = vocabulary(name).encoder.encode(Ragged.from_texts(pa.array(texts)))
+    assert [text for text, ids in zip(texts, encoded) if ids.tolist() != library(name)(text)] == []
+
+
 def test_texts_longer_than_a_batch_and_a_full_memory_change_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "BATCH_BYTES", 200)
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 1000)
