@@ -1,4 +1,4 @@
-"""Finding benchmark items inside training documents, wherever they stand and even when lightly edited.
+"""Finding benchmark items inside training documents, wherever they stand and even when edited or cut short.
 
 Windows of the items' sizes slide over every document, word by word. A window whose SimHash fingerprint lies within
 a Hamming radius of an item's is a candidate, and the exact weighted similarity of their shingles decides. Sizes
@@ -9,7 +9,7 @@ own windows of that size. The corpus is scanned in place and never shuffled.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm.ragged import Ragged, offsets_of, ranges
-from basketcast.llm.simhash import MAX_WINDOW_WEIGHT, HammingIndex, RunningVotes, sliding_fingerprints
+from basketcast.llm.simhash import HammingIndex, RunningVotes, sliding_fingerprints
 from basketcast.llm.tables import Stored, packed
 from basketcast.llm.words import text_function, window_hashes, word_hashes
 from basketcast.runtime import materialise
@@ -32,6 +32,8 @@ MAX_WEIGHT = 8
 # A larger benchmark is searched in several passes, with one share of about this size broadcast for each.
 SHARD_BYTES = 16 << 20
 STRIP_WORDS = 65_536
+# A longer item is indexed by all its windows of this size.
+MAX_WINDOW_WORDS = 4096
 
 _MATCH = pa.struct({"similarity": pa.float64(), "item_id": pa.int64(), "first_word": pa.int64()})
 _MATCHES = "array<struct<similarity double, item_id bigint, first_word bigint>>"
@@ -44,12 +46,21 @@ class Matching:
 
     ``radius`` is in bits of 64. ``threshold`` is the least weighted Jaccard similarity of the shingles. Items with
     fewer than ``min_item_words`` words are not looked for, since any text may hold them by chance.
+
+    An item that was cut short has a far fingerprint, however similar its shingles are. So its windows of
+    ``quote_share`` of its length are indexed too, and every unchanged quote of that length becomes a candidate.
     """
 
     radius: int = 7
     threshold: float = 0.5
     shingle_words: int = 3
     min_item_words: int = 5
+    quote_share: float = 2 / 3
+
+    def window_sizes(self, n_words: int) -> tuple[int, int]:
+        """The sizes of the windows by which an item is looked for, whole and in part."""
+        n_quoted = min(max(math.ceil(n_words * self.quote_share), self.min_item_words, 1), n_words)
+        return _window_size(n_words), _window_size(n_quoted)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -131,10 +142,10 @@ class _ItemSearch:
 
     @cached_property
     def _windows(self) -> dict[int, _Windows]:
-        sizes = np.array([_window_size(n_words) for n_words in self.items.lengths.tolist()])
+        sizes = np.array([self.matching.window_sizes(n_words) for n_words in self.items.lengths.tolist()])
         windows = {}
         for size in np.unique(sizes).tolist():
-            items = np.flatnonzero(sizes == size)
+            items = np.flatnonzero((sizes == size).any(axis=1))
             prints = [RunningVotes(words, self.weigh(words)).fingerprints(size) for words in self.items.take(items)]
             counts = self.items.lengths[items] - size + 1
             index = HammingIndex(np.concatenate(prints), self.matching.radius)
@@ -152,6 +163,7 @@ class _ItemSearch:
         for first in range(0, len(docs.values), STRIP_WORDS):
             strip = slice(first, first + STRIP_WORDS + longest)
             prints = sliding_fingerprints(docs.values[strip], weights[strip], self._windows)
+            item_starts = defaultdict(list)
             for size, windows in self._windows.items():
                 places, found = windows.index.search(prints[size][:STRIP_WORDS])
                 if not len(found):
@@ -162,7 +174,9 @@ class _ItemSearch:
                 pairs = np.where(is_inside, owners * len(self.items) + windows.items[found], -1)
                 for pair in np.unique(pairs[pairs >= 0]).tolist():
                     own = pairs == pair
-                    yield *divmod(pair, len(self.items)), np.unique(starts[own] - windows.starts[found[own]])
+                    item_starts[pair].append(np.unique(starts[own] - windows.starts[found[own]]))
+            for pair, parts in item_starts.items():
+                yield *divmod(pair, len(self.items)), np.unique(np.concatenate(parts))
 
     def _verify(self, item: np.ndarray, doc: np.ndarray, starts: np.ndarray) -> tuple[float, int]:
         """The best weighted Jaccard similarity of the item to an equally long window at ``starts``, and its first word.
@@ -201,7 +215,7 @@ def _bag(shingles: np.ndarray, weights: np.ndarray) -> Counter:
 
 def _window_size(n_words: int) -> int:
     """The length rounded down to its first three binary digits: ..., 14, 16, 20, 24, 28, 32, 40, ..."""
-    n_words = min(n_words, MAX_WINDOW_WEIGHT // MAX_WEIGHT)
+    n_words = min(n_words, MAX_WINDOW_WORDS)
     dropped = max(n_words.bit_length() - 3, 0)
     return n_words >> dropped << dropped
 

@@ -12,34 +12,33 @@ import numpy as np
 
 from basketcast.llm.ragged import Ragged
 
-# The votes on a bit are counted in 16 bits, which bounds the total weight of a window.
-MAX_WINDOW_WEIGHT = (1 << 15) - 1
 N_BLOCKS = 4
 # The running votes of so many hashes stay in the processor's cache.
 VOTED_HASHES = 2048
 
 _BLOCK_VALUES = np.arange(1 << 16, dtype=np.uint16)
 _SIGNS = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64) - 1
-# The votes, +1 or -1, of each byte value on its eight bits, as two numbers with four counters each.
-_VOTES = (_SIGNS.reshape(256, 2, 4) << np.arange(0, 64, 16)).sum(axis=2)
-# Added to four counters, this leaves them non-negative, with the top bit set in those that were above zero.
-_BIAS = sum(MAX_WINDOW_WEIGHT << shift for shift in range(0, 64, 16))
+# The votes, +1 or -1, of each byte value on its eight bits, packed into 64-bit numbers as counters of 16 or 32 bits.
+_VOTES = {bits: (_SIGNS.reshape(256, -1, 64 // bits) << np.arange(0, 64, bits)).sum(axis=2) for bits in (16, 32)}
 
 
 class RunningVotes:
-    """Running totals of the weighted votes of a sequence of hashes: any window's fingerprint is one subtraction."""
+    """Running totals of the weighted votes of a sequence of hashes: any window's fingerprint is one comparison.
+
+    The counters start halfway up their range and are wide enough never to leave it, so several are added as one number.
+    """
 
     def __init__(self, hashes: np.ndarray, weights: np.ndarray):
-        votes = _VOTES.take(hashes.view(np.uint8), axis=0).reshape(-1, 16)
-        votes *= weights[:, None]
-        self._before = np.zeros((len(hashes) + 1, 16), np.int64)
-        np.cumsum(votes, axis=0, out=self._before[1:])
-        self._biased = self._before + _BIAS
+        bits = 16 if weights.sum() < 1 << 15 else 32
+        self._before = np.empty((len(hashes) + 1, 64), f"u{bits // 8}")
+        self._before[0] = 1 << (bits - 1)
+        packed = self._before.view(np.int64)
+        np.multiply(_VOTES[bits].take(hashes.view(np.uint8), axis=0).reshape(-1, bits), weights[:, None], packed[1:])
+        np.cumsum(packed, axis=0, out=packed)
 
     def fingerprints(self, width: int) -> np.ndarray:
         """The fingerprint of every window of ``width`` hashes: a bit is set if its weighted majority is."""
-        counters = (self._biased[width:] - self._before[:-width]).view(np.int16)
-        return np.packbits(counters.ravel() < 0, bitorder="little").view(np.uint64)
+        return np.packbits((self._before[width:] > self._before[:-width]).ravel(), bitorder="little").view(np.uint64)
 
 
 def sliding_fingerprints(hashes: np.ndarray, weights: np.ndarray, widths: Collection[int]) -> dict[int, np.ndarray]:
@@ -77,12 +76,13 @@ class HammingIndex:
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the query and that of the indexed fingerprint, once for each close pair."""
-        least_distances = sum(nearest.take(block) for nearest, block in zip(self._nearest, _blocks(queries)))
-        in_reach = np.flatnonzero(least_distances <= self._radius)
+        distances = [nearest.take(block) for nearest, block in zip(self._nearest, _blocks(queries))]
+        in_reach = np.flatnonzero(sum(distances) <= self._radius)
         pairs = []
-        for block, table in zip(_blocks(queries[in_reach]), self._tables):
-            listed = table.take(block)
-            asking = np.repeat(in_reach, listed.lengths)
+        for block, distance, table in zip(_blocks(queries), distances, self._tables):
+            has_entries = in_reach[distance[in_reach] <= self._radius // N_BLOCKS]
+            listed = table.take(block[has_entries])
+            asking = np.repeat(has_entries, listed.lengths)
             is_close = np.bitwise_count(queries[asking] ^ self._fingerprints[listed.values]) <= self._radius
             pairs.append(asking[is_close] * len(self._fingerprints) + listed.values[is_close])
         return np.divmod(np.unique(np.concatenate(pairs)), len(self._fingerprints))

@@ -71,10 +71,25 @@ def test_most_lightly_edited_copies_are_found(spark):
     items = [prose(rng, rng.randint(30, 80)) for _ in range(200)]
     texts = [f"{prose(rng, 30)} {edited(rng, item, 1)} {prose(rng, 30)}" for item in items]
     found = find_contamination(documents(spark, texts), benchmark(spark, items)).where("contaminated").collect()
-    assert len(found) >= 180
+    assert len(found) >= 198
     assert all(row.item_id == row.doc_id and 0.5 <= row.similarity < 1 for row in found)
 
 
+def test_a_quote_of_most_of_an_item_is_found_and_a_short_one_is_not(spark):
+    rng = random.Random(7)
+    items = [prose(rng, rng.randint(30, 120)) for _ in range(100)]
+
+    def quoting(item, share):
+        words = words_of(item)
+        n_quoted = round(share * len(words))
+        first = rng.randint(0, len(words) - n_quoted)
+        return f"{prose(rng, 40)} {' '.join(words[first : first + n_quoted])} {prose(rng, 40)}"
+
+    docs = documents(spark, [quoting(item, share) for share in (0.8, 0.4) for item in items])
+    found = find_contamination(docs, benchmark(spark, items)).where("contaminated")
+    assert tuples(found, "doc_id", "item_id") == [(n, n) for n in range(100)]
+
+
 def test_a_large_benchmark_is_searched_in_passes_and_rows_keep_their_columns(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SHARD_BYTES", 1000)
     rng = random.Random(6)
