@@ -134,6 +134,12 @@ _IBAN = "|".join(
 )
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 _ADDRESS_WORDS = "address client host ip login server"
+_CARD_WORDS = "amex card carte credit debit kreditkarte mastercard tarjeta visa"
+# A card number in one piece, or in the groups that cards show unless these go on like a row of years.
+_CARD_LAYOUTS = (
+    r"(?<![\w.])[2-6][0-9]{13,18}(?!\w)|(?<![\w.])(?<![0-9]{4}[ -])"
+    r"[2-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})(?!\w|[ -][0-9]{4})"
+)
 
 # The e-mail and IPv4 patterns never start again within a run that has failed, so no text makes them quadratic. For
 # that, the first also takes runs without a domain, and leaves it to the test to refuse them.
@@ -162,7 +168,7 @@ RECOGNISERS = (
         pattern=r"[0-9](?:[ -]?[0-9])+",
         is_valid=_has_digits(14, 19, passes_luhn),
         score=0.7,
-        context="amex card carte credit debit kreditkarte mastercard tarjeta visa",
+        context=_CARD_WORDS,
         certain=True,
     ),
     Recogniser(
@@ -174,6 +180,23 @@ RECOGNISERS = (
         context=_PHONE_WORDS,
         certain=True,
     ),
+    # The two patterns above run on into a neighbouring number, such as an expiry date, and then fail their test.
+    Recogniser(
+        kind="adjoined_card",
+        hint=r"[0-9](?:[ -]?[0-9]){14}",
+        pattern=_CARD_LAYOUTS,
+        is_valid=_has_digits(14, 19, passes_luhn),
+        score=0.55,
+        context=_CARD_WORDS,
+    ),
+    Recogniser(
+        kind="adjoined_phone",
+        hint=r"\+[0-9]",
+        pattern=r"\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}(?=\.? \(?[0-9])",
+        is_valid=_has_digits(10, 15),
+        score=0.55,
+        context=_PHONE_WORDS,
+    ),
     Recogniser(
         kind="iban",
         hint="[A-Z]{2}[0-9]{2}",

@@ -45,7 +45,9 @@ def test_the_certain_kinds_are_exactly_those_of_the_plain_patterns(text):
     assert [span[:3] for span in find_spans(text, RECOGNISERS, MIN_SCORE) if span.kind in PLAIN] == plain_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "+1", "+1(", "=", "=a", "abcd:", "DE00", "(", "1-"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "a@", "+1", "+1(", "=", "=a", "abcd:", "DE00", "(", "1-", "4", "4111 "]
+)
 def test_no_repetition_makes_the_search_quadratic(unit):
     started = time.process_time()
     find_spans(unit * 100_000 + " 1.2.3.4 @", RECOGNISERS, MIN_SCORE)
@@ -75,6 +77,22 @@ def test_checksums_confirm_and_context_decides(spark):
     assert [[(span.kind, span.score) for span in spans] for _, spans in found] == list(cases.values())
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("4111 1111 1111 1111 12/27", {"adjoined_card": "4111 1111 1111 1111"}),
+        ("line 17 378282246310005", {"adjoined_card": "378282246310005"}),
+        ("3782-822463-10005 123", {"adjoined_card": "3782-822463-10005"}),
+        ("+1 (555) 010-9999 192.168.0.1", {"adjoined_phone": "+1 (555) 010-9999", "ip": "192.168.0.1"}),
+        ("4111 1111 1111 1112 12/27", {}),
+        ("serial 4111 1111 1111 1111 12/27", {}),
+        (" ".join(map(str, range(1990, 2040))), {}),
+    ],
+)
+def test_a_neighbouring_number_does_not_hide_a_card_or_phone(text, expected):
+    assert {span.kind: text[span.start : span.end] for span in find_spans(text, RECOGNISERS, MIN_SCORE)} == expected
+
+
 def test_masking_merges_overlaps_and_leaves_the_rest(spark):
     docs = with_clashing_columns(documents(spark, ["🙂 me@10.0.0.1 or +1 555 010 9999!", *ODD_TEXTS]))
     masked = mask_personal_data(docs)
