@@ -69,7 +69,7 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = MI
 
     is_revisit = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
     roles = {"original": F.when(is_revisit, F.col("original")), "payload": F.when(~is_revisit, F.col("payload"))}
-    records = originals.join_to(rows, ["payload_digest"]).withColumns(roles)
+    records = originals.join_to_wide(rows, ["payload_digest"]).withColumns(roles)
     return shards.write_shards(records, folder, ".warc.gz", _write_archive)
 
 
