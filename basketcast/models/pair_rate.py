@@ -20,7 +20,7 @@ from basketcast.models.base import PurchaseModel, predicted
 from basketcast.operators.calendars import Extent, GrowingCalendar, PurchaseCalendar
 from basketcast.operators.joins import lookup
 from basketcast.operators.panels import Panel
-from basketcast.runtime import constant
+from basketcast.runtime import constant, task_count
 from basketcast.sources import files
 from basketcast.sources.schemas import BATCH_PAIR, PAIR
 from basketcast.sources.tables import write_table
@@ -34,6 +34,8 @@ EQUIVALENT_TREE = {
     "min_samples_leaf": 1,
 }
 
+VERSION_ROWS_PER_TASK = 2_000_000
+
 _RATE_COLUMNS = "customer_id bigint, product_id bigint, n_positive bigint, probability double, prediction int"
 _RULE_TYPE = "struct<start int, stop int, n_weeks bigint, positives double, negatives double, min_positive bigint>"
 _RECORD = "_model.json"
@@ -127,15 +129,22 @@ class PairRateModel(PurchaseModel):
         return pairs.join(self.rates, PAIR, "left").fillna(_UNSEEN).select(*BATCH_PAIR, "prediction")
 
 
+def version_tasks(calendar: GrowingCalendar, versions: Sequence[int]) -> int:
+    """How many tasks should share one copy of the calendar per version."""
+    return task_count(calendar.bitmaps.sparkSession, calendar.n_rows * len(versions), VERSION_ROWS_PER_TASK)
+
+
 def fit_versions(calendar: GrowingCalendar, versions: Sequence[int]) -> DataFrame:
     """The rates of several models at once. Model ``version`` knows the history and the batches up to that number.
 
     The calendar is shuffled by pair before it is repeated per version, so the copies stay in their task.
+    The tasks are sized for the copies; Spark would go by the rows that it shuffles.
     """
     rules = constant([asdict(_Rule.of(calendar.extent_through(v))) for v in versions], f"array<{_RULE_TYPE}>")
     rule = rules[F.col("position")]
     each_version = F.posexplode(constant(list(versions), "array<int>")).alias("position", "version")
-    known = calendar.bitmaps.repartition(*PAIR).select("*", each_version).where(F.col("arrival") <= F.col("version"))
+    by_pair = calendar.bitmaps.repartition(version_tasks(calendar, versions), *PAIR)
+    known = by_pair.select("*", each_version).where(F.col("arrival") <= F.col("version"))
     n_positive = F.sum(F.bit_count(weekbits.between("bought", rule["start"], rule["stop"])))
     counts = known.groupBy(*PAIR, "position", "version").agg(n_positive.alias("n_positive"))
     return _rates(counts, rule).drop("position")

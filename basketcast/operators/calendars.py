@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -106,6 +107,10 @@ class GrowingCalendar:
         bitmaps = materialise(delivered.withColumn("bought", F.col("bought").bitwiseAND(unseen)))
         return cls(bitmaps, _measure_growth(bitmaps))
 
+    @cached_property
+    def n_rows(self) -> int:
+        return self.bitmaps.count()
+
     def extent_through(self, batch_no: int) -> Extent:
         return _extent_through(self.growth, batch_no)
 

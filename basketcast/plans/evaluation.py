@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.values import ratio
 from basketcast.models.base import predicted
-from basketcast.models.pair_rate import fit_versions, holdout_confusion
+from basketcast.models.pair_rate import fit_versions, holdout_confusion, version_tasks
 from basketcast.models.serving import DEFAULT_LIST_LENGTH
 from basketcast.operators import backtest, metrics
 from basketcast.operators.calendars import HISTORY, GrowingCalendar, PurchaseCalendar
@@ -87,11 +87,14 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         for policy, version in (("frozen", HISTORY), ("retrained", previous))
     ]
     cases = small_frame(spark, cases, "batch_no int, policy string, version int")
-    forecasts = predicted(fit_versions(GrowingCalendar.of(data.transactions), versions))
+    calendar = GrowingCalendar.of(data.transactions)
+    forecasts = predicted(fit_versions(calendar, versions))
     forecasts = materialise(forecasts.select("version", *PAIR, F.lit(True).alias("forecast")))
 
     realised = sales(data.batches).select(*BATCH_PAIR).distinct().join(cases, "batch_no")
-    by_case = realised.join(forecasts, ["version", *PAIR], "left").groupBy("batch_no", "policy")
+    keys, n_tasks = ["version", *PAIR], version_tasks(calendar, versions)
+    matched = realised.repartition(n_tasks, *keys).join(forecasts.repartition(n_tasks, *keys), keys, "left")
+    by_case = matched.groupBy("batch_no", "policy")
     hits = by_case.agg(F.count("*").alias("n_realised_pairs"), F.count("forecast").alias("n_hits"))
     sizes = forecasts.groupBy("version").agg(F.count("*").alias("n_predicted"))
     counts = cases.join(sizes, "version", "left").join(hits, ["batch_no", "policy"], "left").fillna(0)
