@@ -30,6 +30,8 @@ CALENDAR_FEATURES = ("year", "week", "month", "dayofweek")
 # The label, the quantity that gives it away, and bookkeeping columns.
 NEVER_FEATURES = ("target", "items", "split", "weight")
 
+_BLOCK_BOUNDS = "one_hot_blocks"
+
 
 @dataclass(frozen=True)
 class PreparationSettings:
@@ -87,49 +89,23 @@ class FeaturePreparation(Transformer):
         return rows.select("*", *(self.scalings[name].apply(part).alias(f"z_{name}") for name, part in parts.items()))
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
-        """Add the vector ``features`` to encoded rows.
-
-        An unseen value takes one extra slot, which the encoder drops. Declared sizes spare it a pass.
-        """
-        numbers, blocks = [f"z_{name}" for name in self.scalings], self._one_hot_blocks
-        slots, vectors = [f"_slot_{name}" for name in blocks], [f"_vector_{name}" for name in blocks]
-        if blocks:
-            indices = [
-                F.coalesce(F.col(name) - block.start, F.lit(len(block))).alias(
-                    slot, metadata={"ml_attr": {"type": "nominal", "num_vals": len(block) + 1}}
-                )
-                for slot, (name, block) in zip(slots, blocks.items())
-            ]
-            encoded = encoded.select("*", *indices)
-            encoded = OneHotEncoder(inputCols=slots, outputCols=vectors, dropLast=True).fit(encoded).transform(encoded)
-        assembler = VectorAssembler(inputCols=numbers + vectors, outputCol="features")
-        return assembler.transform(encoded).drop(*slots, *vectors)
+        """Add the vector ``features`` to encoded rows."""
+        return _assemble(encoded, [f"z_{name}" for name in self.scalings], self._one_hot_blocks)
 
     def write_vectors(self, encoded: DataFrame, keep: Sequence[str], path: str) -> DataFrame:
         """Store the columns ``keep`` and the vectors of ``assemble`` as a table, and return it.
 
-        A sparse vector is stored as a plain struct, which is several times faster to build than the vector.
+        A vector is stored as a struct of its numbers and the positions of its ones, with the bounds of the one-hot
+        blocks in the schema. Parquet writes and reads such plain fields several times faster than lists.
         """
-        blocks = self._one_hot_blocks
-        positions = [F.coalesce(name, F.lit(block.start)) for name, block in blocks.items()]
-        ones = [F.isnotnull(name).cast("double") for name in blocks]
-        vector = F.struct(
-            F.lit(0).cast("tinyint").alias("type"),
-            F.lit(self.width).alias("size"),
-            F.array(*map(F.lit, range(len(self.scalings))), *positions).alias("indices"),
-            F.array(*(f"z_{name}" for name in self.scalings), *ones).alias("values"),
-        )
-        encoded.select(*keep, vector.alias("features")).write.mode("overwrite").parquet(path)
+        bounds = {name: [block.start, block.stop] for name, block in self._one_hot_blocks.items()}
+        vector = F.struct(*self.code_columns.values()).alias("features", metadata={_BLOCK_BOUNDS: bounds})
+        encoded.select(*keep, vector).write.mode("overwrite").parquet(path)
         return read_vectors(encoded.sparkSession, path)
 
     def read_codes(self, spark: SparkSession, path: str) -> DataFrame:
         """A table of ``write_vectors``, with the columns of ``encode`` in place of the vectors."""
-        indices, values = F.col("features.indices"), F.col("features.values")
-        codes = {f"z_{name}": values[entry] for entry, name in enumerate(self.scalings)}
-        for entry, name in enumerate(self._one_hot_blocks, len(self.scalings)):
-            codes[name] = F.when(values[entry] == 1, indices[entry])
-        columns = (codes.get(name, F.lit(None).cast("int")).alias(name) for name in self.code_columns.values())
-        return spark.read.parquet(path).select("*", *columns).drop("features")
+        return spark.read.parquet(path).select("*", "features.*").drop("features")
 
     @property
     def _one_hot_blocks(self) -> dict[str, range]:
@@ -212,6 +188,28 @@ class TrainingProfile:
 
 
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:
-    """A table of ``FeaturePreparation.write_vectors``, with ``features`` as MLlib vectors."""
-    others = spark.read.parquet(path).drop("features").schema
-    return spark.read.schema(T.StructType([*others, T.StructField("features", VectorUDT())])).parquet(path)
+    """A table of ``FeaturePreparation.write_vectors``, or one in MLlib's own layout, with ``features`` as vectors."""
+    stored = spark.read.parquet(path)
+    others, vector = stored.drop("features").schema, stored.schema["features"]
+    if (bounds := vector.metadata.get(_BLOCK_BOUNDS)) is None:
+        return spark.read.schema(T.StructType([*others, T.StructField("features", VectorUDT())])).parquet(path)
+    codes = vector.dataType.names
+    blocks = {code: range(*bounds[code]) for code in codes if code in bounds}
+    numbers = [code for code in codes if code.startswith("z_")]
+    return _assemble(stored.select(*others.names, "features.*"), numbers, blocks).drop(*codes)
+
+
+def _assemble(encoded: DataFrame, numbers: list[str], blocks: dict[str, range]) -> DataFrame:
+    """An unseen value takes one extra slot, which the encoder drops. Declared sizes spare it a pass."""
+    slots, vectors = [f"_slot_{name}" for name in blocks], [f"_vector_{name}" for name in blocks]
+    if blocks:
+        indices = [
+            F.coalesce(F.col(name) - block.start, F.lit(len(block))).alias(
+                slot, metadata={"ml_attr": {"type": "nominal", "num_vals": len(block) + 1}}
+            )
+            for slot, (name, block) in zip(slots, blocks.items())
+        ]
+        encoded = encoded.select("*", *indices)
+        encoded = OneHotEncoder(inputCols=slots, outputCols=vectors, dropLast=True).fit(encoded).transform(encoded)
+    assembler = VectorAssembler(inputCols=numbers + vectors, outputCol="features")
+    return assembler.transform(encoded).drop(*slots, *vectors)

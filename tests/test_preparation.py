@@ -96,3 +96,12 @@ def test_stored_vectors_match_their_description_and_the_saved_preparation(
     reloaded = FeaturePreparation.load(spark, f"{tmp_path}/feature_matrix/_preparation")
     again = reloaded.transform(DataFolder(spark, awkward_dir).dimensions.enrich(stored.select(*PANEL_KEY)))
     assert {row[:3]: list(row[3].toArray()) for row in tuples(again, *PANEL_KEY, "features")} == vectors
+
+
+def test_vectors_are_stored_without_lists_and_come_back_whole(spark, tmp_path):
+    rows = small_frame(spark, [{"x": 1.0, "kind": "a"}, {"x": 3.0, "kind": "b"}], "x double, kind string")
+    preparation = TrainingProfile.of_rows(rows).fit()
+    rows = rows.union(small_frame(spark, [{"x": 5.0, "kind": "unseen"}], "x double, kind string"))
+    stored = preparation.write_vectors(preparation.encode(rows), ["x"], str(tmp_path)).orderBy("x").collect()
+    assert "array" not in spark.read.parquet(str(tmp_path)).schema.simpleString()
+    assert [row.features.toArray().tolist() for row in stored] == [[-1, 1, 0], [1, 0, 1], [3, 0, 0]]
