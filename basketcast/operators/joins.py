@@ -82,12 +82,13 @@ class KeySet:
         return grid if attributes is None else grid.join(attributes, self.name, "left")
 
     def fill_grid(
-        self, rows: DataFrame, cells: DataFrame, n_tasks: int, attributes: DataFrame | None = None
+        self, rows: DataFrame, cells: DataFrame, n_tasks: int, attributes: DataFrame | None = None, ranged: bool = False
     ) -> DataFrame:
         """As ``spread``, in ``n_tasks`` tasks, with the number that ``cells`` holds for a row and key, or else 0.
 
         The columns of ``cells`` are those that identify a row, then the key, then the number. The cells join their
         row before it multiplies, as a map no larger than a small set or one chunk: the grid is never shuffled.
+        If ``ranged``, each task of a small set gets one range of the rows, in order.
         """
         *owner, _, number = cells.columns
         by_key = F.map_from_entries(F.collect_list(F.struct(self.name, number))).alias(number)
@@ -98,7 +99,11 @@ class KeySet:
         else:
             members = cells.where(f"{self.name} IN ({', '.join(map(str, self._inline)) or 'NULL'})")
             labelled = rows.join(members.groupBy(*owner).agg(by_key), owner, "left")
-            grid = self.spread(before_fan_out(labelled, owner, n_tasks), attributes)
+            if ranged:
+                dealt = labelled.repartitionByRange(n_tasks, *owner).sortWithinPartitions(*owner)
+            else:
+                dealt = before_fan_out(labelled, owner, n_tasks)
+            grid = self.spread(dealt, attributes)
         return grid.withColumn(number, F.coalesce(F.col(number)[F.col(self.name)], F.lit(0)))
 
     @property

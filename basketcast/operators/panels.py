@@ -138,6 +138,13 @@ class Panel:
         """``customer_id``, ``product_id``, ``week_start`` and ``target``, then any attributes."""
         return unfold(self.grid(dimensions))
 
+    def rows_by_week(self) -> DataFrame:
+        """The same as ``rows``, arranged before the products unfold so that a task holds only a few weeks."""
+        spans = weekbits.unpack(self.spans, "weeks").select("week_no", "customer_id")
+        labels = weekbits.unpack(self.bought, "bought").select("week_no", *PAIR, F.lit(1).alias("target"))
+        grid = self.products.fill_grid(spans, labels, task_count(spans.sparkSession, self.n_rows), ranged=True)
+        return grid.select(*PAIR, monday_of(F.col("week_no")).alias("week_start"), "target")
+
     def _by_product(
         self,
         customers: DataFrame,

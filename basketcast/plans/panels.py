@@ -101,12 +101,16 @@ def update_dense_panel(spark: SparkSession, data_dir: str, out_dir: str | None =
     data = DataFolder(spark, data_dir)
     path = f"{output_folder(spark, out_dir)}/dense_panel"
     table = MergedTable(spark, path, merges.PANEL_TABLE, merges.PANEL_PARTITIONS)
-    _catch_up(table, data, lambda lines: Panel.dense(PurchaseCalendar.of(lines)).rows(), merges.extend_dense_panel)
+    _catch_up(table, data, _dense_rows_by_week, merges.extend_dense_panel, is_arranged=True)
     action = merges.merge_action(data.latest_batch_no, changed="relabelled")
     touched = table.read().where(F.col("last_load") == data.latest_batch_no)
     return touched.select(*PANEL_KEY, "target", action.alias("merge_action"))
 
 
+def _dense_rows_by_week(lines: DataFrame) -> DataFrame:
+    return Panel.dense(PurchaseCalendar.of(lines)).rows_by_week()
+
+
 def _draw(panel: Panel, size: int, seed: int) -> DataFrame:
     return panel.rows() if size >= panel.n_rows else draw_exactly(panel.rows(), PANEL_KEY, size, seed)
 
@@ -117,11 +121,13 @@ def _catch_up(
     build: Callable[[DataFrame], DataFrame],
     merge: Callable[..., DataFrame],
     recompute: Callable[[DataFrame, set[int]], DataFrame] | None = None,
+    is_arranged: bool = False,
 ) -> None:
     """Build a missing table from all but the newest batch, then merge in each batch that it does not hold yet.
 
     The table's note has the digests of the batches that it holds. If those have changed since, the weeks that differ
     are given to ``recompute``. A table without that, or with a week that has lost all its sales, is built anew.
+    ``is_arranged`` says that ``build`` gives its rows by week.
     """
     digests, newest = merges.sale_digests(data.batches), data.latest_batch_no or 0
 
@@ -138,7 +144,7 @@ def _catch_up(
         version = table.last_note()["version"] + 1
         table.apply_once(f"version-{version:09d}", change, note_through(through, version), is_whole)
 
-    table.load_once(first_load, note_through(newest - 1, 0))
+    table.load_once(first_load, note_through(newest - 1, 0), is_arranged)
     held = table.last_note()
     differing = set(map(tuple, held["digests"])) ^ {digest for digest in digests if digest[0] <= held["through"]}
     if weeks := {week for _, week, *_ in differing}:

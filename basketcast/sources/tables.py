@@ -12,9 +12,12 @@ from basketcast.sources.schemas import Schema, ddl, empty_frame
 _FIRST_LOAD = "first-load"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` in place of the table at ``path`` and return what was written."""
-    _writer(rows, partition_by, "static").parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), is_arranged: bool = False) -> DataFrame:
+    """Write ``rows`` in place of the table at ``path`` and return what was written.
+
+    ``is_arranged`` says that each task holds few partitions already, so that the rows need no shuffle.
+    """
+    _writer(rows, partition_by, "static", is_arranged).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -46,10 +49,10 @@ class MergedTable:
         self._staged = Journal(spark, f"{path}/journal/staged")
         self._applied = Journal(spark, f"{path}/journal/applied")
 
-    def load_once(self, rows: Callable[[], DataFrame], note: Record | None = None) -> None:
-        """Fill the table unless an earlier run did."""
+    def load_once(self, rows: Callable[[], DataFrame], note: Record | None = None, is_arranged: bool = False) -> None:
+        """Fill the table unless an earlier run did. ``is_arranged`` is as in ``write_table``."""
         if _FIRST_LOAD not in self._applied:
-            write_table(rows().select(*self.schema), f"{self.path}/data", self.partition_by)
+            write_table(rows().select(*self.schema), f"{self.path}/data", self.partition_by, is_arranged)
             self._applied.add(_FIRST_LOAD, note)
 
     def apply_once(
@@ -83,8 +86,8 @@ class MergedTable:
         self._applied.add(name, record.get("note"))
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite: str, is_arranged: bool = False) -> DataFrameWriter:
     """Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs."""
-    if partition_by:
+    if partition_by and not is_arranged:
         rows = rows.hint("rebalance", *partition_by)
     return rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(*partition_by)

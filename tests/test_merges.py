@@ -1,6 +1,7 @@
 """Stored tables that are kept current batch by batch must equal a rebuild."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from basketcast.plans import panels, panels_sql
 from basketcast.plans import shared_sql as sql
@@ -71,3 +72,18 @@ def test_a_merge_survives_a_stop_at_each_of_its_steps(spark, example_dir, tmp_pa
         part.unlink()
     merged = panels.merge_weekly_purchases(spark, example_dir, tmp_path)
     assert_same_rows(merged, run_sql(panels_sql.MERGED_WEEKLY_SALES, example_dir))
+
+
+def test_the_first_panel_is_written_in_few_files_without_shuffling_its_rows(spark, habit_dir, tmp_path, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.setdefault(path, writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    changes = panels.update_dense_panel(spark, habit_dir, tmp_path)
+    assert_same_rows(changes, run_sql(panels_sql.DENSE_PANEL_CHANGES, habit_dir))
+    assert "Exchange" not in plans[f"{tmp_path}/dense_panel/data"].partition("Generate")[0]
+    written = list(tmp_path.glob("dense_panel/data/first_load=-1/*/*.parquet"))
+    assert 0 < len(written) < len({path.parent for path in written}) + spark.sparkContext.defaultParallelism
