@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm import shards
+from basketcast.llm.memory import release_unused
 from basketcast.llm.ragged import Ragged, offsets_of
 from basketcast.llm.simple8b import PackedIds
 from basketcast.llm.tokenizing import BATCH_BYTES, Vocabulary
@@ -84,6 +85,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     start += len(ids.values)
             if start != starts[file_no + 1]:
                 raise ValueError(f"{names[file_no]} does not hold as many ids as the manifest says")
+        release_unused()
 
     ship_package(spark)
     file_numbers = spark.range(len(names), numPartitions=max(len(names), 1))

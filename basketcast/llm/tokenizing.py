@@ -26,10 +26,10 @@ from basketcast.llm.ragged import Ragged
 from basketcast.llm.words import is_space
 
 # Bytes of text that are cut and looked up together, and bytes in one call of the tokenizer's library.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 CALL_BYTES = 4 << 10
-# A worker remembers pieces up to this total size, and then keeps the earlier half, which holds the frequent ones.
-MEMORY_BYTES = 16 << 20
+# A worker remembers pieces and their ids up to this size in all, and then keeps the earlier half: the frequent ones.
+MEMORY_BYTES = 12 << 20
 
 # Unicode's white space beyond ASCII, with the separators that some engines count as such.
 _OTHER_SPACES = (
@@ -83,6 +83,10 @@ class Encoder:
         self._known_ids = self._call(self._known_pieces)
         self.cuts_texts = self._survives_cuts()
 
+    @property
+    def remembered_bytes(self) -> int:
+        return self._known_pieces.nbytes + self._known_ids.values.nbytes + self._known_ids.offsets.nbytes
+
     def lengths(self, texts: Ragged) -> np.ndarray:
         """The number of tokens in each text; the ids of the texts are never put together."""
         segments, first_segments = self._segments(texts)
@@ -115,7 +119,7 @@ class Encoder:
     def _look_up(self, segments: Ragged) -> Iterator[tuple[Ragged, Ragged]]:
         """For each batch of segments, the numbers of their pieces, and the ids of the pieces by number."""
         for batch in segments.batches(BATCH_BYTES):
-            if self._known_pieces.nbytes > MEMORY_BYTES:
+            if self.remembered_bytes > MEMORY_BYTES:
                 self._known_pieces = self._known_pieces[: len(self._known_pieces) // 2]
                 self._known_ids = self._known_ids.between(0, len(self._known_pieces))
             pieces, first_pieces = _pieces(batch) if self.cuts_texts else (batch, np.arange(len(batch) + 1))

@@ -64,6 +64,17 @@ def test_texts_longer_than_a_batch_and_a_full_memory_change_no_id(monkeypatch):
     assert [ids.tolist() for ids in encoded] == [library(BYTE_LEVEL)(text) for text in texts]
 
 
+def test_the_ids_of_remembered_pieces_count_towards_the_memory_limit(monkeypatch):
+    monkeypatch.setattr(tokenizing, "BATCH_BYTES", 200)
+    monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 20_000)
+    rng, encoder = random.Random(3), Vocabulary.read(BYTE_LEVEL).encoder
+    for _ in range(100):
+        # Random letters, made up for the test, so that no word repeats.
+        text = " ".join("".join(rng.choices("qxzjkvw", k=15)) for _ in range(10))
+        assert encoder.encode(Ragged.from_texts(pa.array([text]))).values.tolist() == library(BYTE_LEVEL)(text)
+        assert encoder._known_pieces.nbytes + encoder._known_ids.values.nbytes < 21_000
+
+
 def test_counts_of_odd_rows(spark):
     texts = [*ODD_TEXTS, "a " * 2048, "a " * 2049, "a<|endoftext|> b", *[prose(random.Random(9), 50_000)] * 2]
     ids = [*range(len(texts) - 3), None, 99, 99]
