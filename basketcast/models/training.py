@@ -69,7 +69,7 @@ class TrainingSet:
 
     Attributes:
         balance: the panel rows of each class.
-        n_rows: the size of ``rows``.
+        n_rows: the size of ``rows``, or for a pooled set a bound of at most twice that.
         source: the panel and dimensions behind ``rows``, if those are one per panel row.
         of_customer: the columns that describe a customer.
         blocks: the packed rows, once they are stored.
@@ -113,8 +113,9 @@ class TrainingSet:
         pairs = self.preparation.encode_attributes(panel.pair_totals(dimensions))
         undated = [F.lit(0.0).alias(code) if name in CALENDAR_FEATURES else code for name, code in codes.items()]
         n_by_target = F.array(F.col("n_weeks") - F.col("n_positive"), "n_positive")
-        rows = materialise(pairs.select(*undated, F.posexplode(n_by_target).alias("target", "n")).where("n > 0"))
-        return TrainingSet(self.preparation, rows, self.balance, rows.count(), of_customer=self.of_customer)
+        rows = pairs.select(*undated, F.posexplode(n_by_target).alias("target", "n")).where("n > 0")
+        n_rows = panel.n_pairs + min(panel.positives().count(), panel.n_pairs)
+        return TrainingSet(self.preparation, rows, self.balance, n_rows, of_customer=self.of_customer)
 
     @contextmanager
     def stored(self) -> Iterator[TrainingSet]:

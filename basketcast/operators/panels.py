@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from basketcast.runtime import ROWS_PER_TASK, before_fan_out, constant, material
 from basketcast.sources.schemas import PAIR
 
 GRID_COLUMNS = [*PAIR, "block", "weeks", "bought"]
+PAIRS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,10 @@ class Panel:
     def n_rows(self) -> int:
         return self.n_customer_weeks * self.products.size
 
+    @cached_property
+    def n_pairs(self) -> int:
+        return self.customers().count() * self.products.size
+
     def split(self, *names: str) -> Panel:
         """The part of the panel in one period, or in several consecutive ones."""
         weeks = range(self.time_split.weeks(names[0]).start, self.time_split.weeks(names[-1]).stop)
@@ -132,7 +138,8 @@ class Panel:
 
     def grid(self, dimensions: Dimensions | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
         """One row per pair and block, with the bitmaps ``weeks`` and ``bought``, in tasks sized for ``unfold``."""
-        return self._by_product(self.spans, dimensions, label_cells(self.bought), rows_per_task)
+        n_tasks = task_count(self.spans.sparkSession, self.n_rows, rows_per_task)
+        return self._by_product(self.spans, dimensions, label_cells(self.bought), n_tasks)
 
     def rows(self, dimensions: Dimensions | None = None) -> DataFrame:
         """``customer_id``, ``product_id``, ``week_start`` and ``target``, then any attributes."""
@@ -150,9 +157,10 @@ class Panel:
         customers: DataFrame,
         dimensions: Dimensions | None,
         cells: DataFrame | None = None,
-        rows_per_task: int = ROWS_PER_TASK,
+        n_tasks: int | None = None,
     ) -> DataFrame:
-        n_tasks = task_count(self.spans.sparkSession, self.n_rows, rows_per_task)
+        """Without ``n_tasks``, the tasks are sized for pairs that do not unfold into weeks."""
+        n_tasks = n_tasks or task_count(self.spans.sparkSession, self.n_pairs, PAIRS_PER_TASK)
         if dimensions:
             customers = customers.join(dimensions.customers, "customer_id", "left")
         attributes = dimensions.products if dimensions else None
