@@ -20,7 +20,7 @@ from basketcast.operators.drift import ordered_quantity
 from basketcast.operators.sales import last_sale_day
 from basketcast.plans.experiments import store_validation
 from basketcast.plans.scoring import FORECASTS, publish_offers
-from basketcast.runtime import output_folder
+from basketcast.runtime import concurrently, materialise, output_folder
 from basketcast.sources.inputs import DataFolder
 from basketcast.sources.pair_files import write_pair_file
 from basketcast.sources.schemas import PAIR
@@ -56,7 +56,9 @@ def model_roundtrip(
     loaded = store.load(_release(fit, data, store), data)
 
     keys = [*PAIR, "purchase_date"]
-    rows = data.latest_batch.select(*keys).dropna().distinct().withColumn("week_start", week_start("purchase_date"))
+    # Joining a long customer list reads the rows once more for each model.
+    rows = materialise(data.latest_batch.select(*keys).dropna().distinct())
+    rows = rows.withColumn("week_start", week_start("purchase_date"))
     for name, model in (("probability_before", fit.model), ("probability_after", loaded)):
         rows = model.score(rows).withColumnRenamed("probability", name).drop("prediction")
     return rows.drop("week_start").withColumn("identical", F.col("probability_before") == F.col("probability_after"))
@@ -93,8 +95,7 @@ def validate_and_release(
 
     The scored validation weeks, which are returned, and their report are kept in the model's folder.
     """
-    baseline, day = data.transactions.agg(F.avg(ordered_quantity()), last_sale_day()).first()
-    release = store.stage(fit.model, baseline, data.latest_batch_no)
+    release, day = _stage(fit, data, store)
     scored = store_validation(fit.validation(), f"{store.path_of(release.folder)}/validation")
     if day is not None:
         score = metrics.confusion(scored).select(metrics.weighted_f1()).first()[0]
@@ -104,5 +105,12 @@ def validate_and_release(
 
 
 def _release(fit: ProductionFit, data: DataFolder, store: ModelStore) -> Release:
-    (baseline,) = data.transactions.agg(F.avg(ordered_quantity())).first()
-    return store.promote(store.stage(fit.model, baseline, data.latest_batch_no))
+    return store.promote(_stage(fit, data, store)[0])
+
+
+def _stage(fit: ProductionFit, data: DataFolder, store: ModelStore) -> tuple[Release, int | None]:
+    """The saved model and the day of the last sale. Saving leaves most cores idle, so the lines are read meanwhile."""
+    totals = data.transactions.agg(F.avg(ordered_quantity()), last_sale_day())
+    steps = lambda: store.stage(fit.model), totals.first, lambda: data.latest_batch_no
+    release, (baseline, day), batch_no = concurrently(data.spark, lambda step: step(), steps)
+    return replace(release, baseline_mean=baseline, batch_no=batch_no), day

@@ -1,6 +1,7 @@
 """Training, saving and using the production tree."""
 
 from datetime import date
+from threading import Event
 
 import pytest
 
@@ -77,6 +78,21 @@ def test_a_loaded_model_scores_exactly_as_the_fitted_one(spark, habit_dir):
     assert len({row.probability_after for row in rows}) > 1
 
 
+def test_the_inputs_are_read_while_the_model_is_saved_and_the_batch_only_once(spark, habit_dir, tmp_path, monkeypatch):
+    asked, stage, latest = Event(), ModelStore.stage, DataFolder.latest_batch_no.fget
+
+    def stage_once_asked(*given):
+        assert asked.wait(30)
+        return stage(*given)
+
+    monkeypatch.setattr(ModelStore, "stage", stage_once_asked)
+    monkeypatch.setattr(DataFolder, "latest_batch_no", property(lambda data: asked.set() or latest(data)))
+    rows = production.model_roundtrip(spark, habit_dir, tmp_path)
+    release = ModelStore(spark, str(tmp_path)).current()
+    assert release.batch_no == 2 and release.baseline_mean > 0
+    assert not any("purchase_batches" in name for name in rows.inputFiles())
+
+
 def test_the_fully_grown_tree_predicts_known_pairs_as_the_pair_rate_model_does(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     fit = ProductionFit.of(data.purchases, data.dimensions)
