@@ -52,7 +52,8 @@ class ProductionFit:
     def validation(self) -> DataFrame:
         """The scored rows of the validation weeks. A model that ignores the week scores before they unfold."""
         classifier, valid, dimensions = self.model.classifier, self.panel.split("valid"), self.model.dimensions
-        grid = labelled_grid(valid, dimensions)
         if self.model.date_keys:
-            return classifier.score_encoded(encoded_rows(classifier.preparation, grid), LABELLED)
+            rows = encoded_rows(classifier.preparation, labelled_grid(valid, dimensions))
+            return classifier.score_encoded(rows, LABELLED)
+        grid = valid.grid(dimensions)
         return unfold(classifier.score_encoded(encoded_grid(classifier.preparation, grid), GRID_COLUMNS))

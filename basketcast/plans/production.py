@@ -96,9 +96,9 @@ def validate_and_release(
     The scored validation weeks, which are returned, and their report are kept in the model's folder.
     """
     release, day = _stage(fit, data, store)
-    scored = store_validation(fit.validation(), f"{store.path_of(release.folder)}/validation")
+    scored, counts = store_validation(fit.validation(), f"{store.path_of(release.folder)}/validation")
     if day is not None:
-        score = metrics.confusion(scored).select(metrics.weighted_f1()).first()[0]
+        score = counts.select(metrics.weighted_f1()).first()[0]
         RunLog(store).log(day, release, score, fit.tree.parameters())
     store.promote(replace(release, decision=decision))
     return scored

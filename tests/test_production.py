@@ -1,5 +1,6 @@
 """Training, saving and using the production tree."""
 
+from dataclasses import replace
 from datetime import date
 from threading import Event
 
@@ -93,6 +94,13 @@ def test_the_inputs_are_read_while_the_model_is_saved_and_the_batch_only_once(sp
     assert not any("purchase_batches" in name for name in rows.inputFiles())
 
 
+def test_validation_without_calendar_features_gets_tasks_for_narrow_rows(spark, habit_dir):
+    data = DataFolder(spark, habit_dir)
+    fit = ProductionFit.of(data.transactions, data.dimensions)
+    large = replace(fit.panel, week_sizes=dict.fromkeys(fit.panel.week_sizes, 200_000))
+    assert replace(fit, panel=large).validation().rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_the_fully_grown_tree_predicts_known_pairs_as_the_pair_rate_model_does(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     fit = ProductionFit.of(data.purchases, data.dimensions)
